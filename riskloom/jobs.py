@@ -13,7 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.asof import AS_OF
+from riskloom.plans import applications as app
+from riskloom.plans import events as ev
+from riskloom.plans import loans as ln
 from riskloom.plans import payments as pay
+from riskloom.plans import profile as prof
 from riskloom.plans.context import DEFAULT_AS_OF, Context
 from riskloom.sources.tables import Sources
 
@@ -150,3 +154,199 @@ def month_end_history(spark, path, year: int = 2024):
     ctx = Context.at_dates(Sources(spark, path), dates)
     return pay.inflow_health_slice(ctx).select(
         "store_id", AS_OF, "zero_days", "best_7d", "worst_7d")
+
+
+# -- applications -------------------------------------------------------------
+
+def industry_applicants(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.industry_applicants, as_of)
+
+
+def applicant_count(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.applicant_count, as_of)
+
+
+def older_share(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.older_share, as_of)
+
+
+def younger_share(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.younger_share, as_of)
+
+
+def applied_amount(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.applied_amount, as_of)
+
+
+def applicant_growth(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.applicant_growth, as_of)
+
+
+def applied_growth(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.applied_growth, as_of)
+
+
+def days_since_first(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.days_since_first, as_of)
+
+
+def modal_amount_share(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.modal_amount_share, as_of)
+
+
+def out_of_town(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.out_of_town, as_of)
+
+
+def segment_share(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.segment_share, as_of)
+
+
+def keyword_high_ticket_share(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.keyword_high_ticket_share, as_of)
+
+
+def distant_share(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.distant_share, as_of)
+
+
+def receipt_failure_share(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.receipt_failure_share, as_of)
+
+
+def approx_applicant_count(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.approx_applicant_count, as_of)
+
+
+def approval_rate(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.approval_rate, as_of)
+
+
+def rejection_mix(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.rejection_mix, as_of)
+
+
+def industry_score_mean(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, app.industry_score_mean, as_of)
+
+
+def latest_score(spark, path):
+    """Newest score row per application, with the application's store and time."""
+    return app.latest_score(Sources(spark, path))
+
+
+def failed_receipts(spark, path):
+    """Decided applications whose receipt upload failed."""
+    return app.failed_receipts(Sources(spark, path))
+
+
+# -- loans and repayment ------------------------------------------------------
+
+def loan_count(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ln.loan_count, as_of)
+
+
+def loan_amount(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ln.loan_amount, as_of)
+
+
+def loan_growth(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ln.loan_growth, as_of)
+
+
+def open_loans(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ln.open_loans, as_of)
+
+
+def visible_instalments(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ln.visible_instalments, as_of)
+
+
+def principal_due(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ln.principal_due, as_of)
+
+
+def delinquency_rate(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ln.delinquency_rate, as_of)
+
+
+def cure_rate(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ln.cure_rate, as_of)
+
+
+def billed_principal(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ln.billed_principal, as_of)
+
+
+def vintage_bad_rate(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ln.vintage_bad_rate, as_of)
+
+
+# -- operational events -------------------------------------------------------
+
+def attribute_complaints(spark, path):
+    """Qualifying complaints with the store of their application."""
+    src = Sources(spark, path)
+    from riskloom.sources.vocabulary import DEFAULT
+    return ev.counting_complaints(src, DEFAULT)
+
+
+def complaint_count(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ev.complaint_count, as_of)
+
+
+def complaint_rate(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ev.complaint_rate, as_of)
+
+
+def store_freeze_count(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ev.store_freeze_count, as_of)
+
+
+def order_freeze_count(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ev.order_freeze_count, as_of)
+
+
+def lost_contact_amount(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ev.lost_contact_amount, as_of)
+
+
+def lost_contact_rate(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ev.lost_contact_rate, as_of)
+
+
+def fraud_case_count(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, ev.fraud_case_count, as_of)
+
+
+# -- profile, gates and anchors ---------------------------------------------
+
+def store_profile(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, prof.store_profile, as_of)
+
+
+def family_flags(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, prof.family_flags, as_of)
+
+
+def point_in_time_counts(spark, path, as_of=DEFAULT_AS_OF):
+    return store_features(spark, path, prof.point_in_time_counts, as_of)
+
+
+def first_bad_month(spark, path, threshold: float = 0.2):
+    """Backtest anchors: each store's first bad month end."""
+    return prof.first_bad_month(Sources(spark, path)["performance"], threshold)
+
+
+def first_fraud_verdict(spark, path):
+    """Backtest anchors: each store's earliest concluded fraud verdict date."""
+    from riskloom.sources.vocabulary import DEFAULT
+    return prof.first_fraud_verdict(Sources(spark, path)["investigations"], DEFAULT)
+
+
+def backtest_payment_snapshot(spark, path, threshold: float = 0.2):
+    """Three-month payment features of each store at its own first bad month end."""
+    src = Sources(spark, path)
+    anchors = prof.first_bad_month(src["performance"], threshold)
+    ctx = Context.at_anchors(src, anchors)
+    return pay.payment_snapshot_3m(ctx)
