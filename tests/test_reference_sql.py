@@ -12,6 +12,8 @@ KEYS = {
     "month_end_history": ["store_id", "as_of"],
     "net_of_refunds": ["order_no", "store_id", "created_at", "amount"],
     "industry_peer_summary": ["industry_l2"],
+    "latest_score": ["app_id"],
+    "failed_receipts": ["app_id"],
 }
 
 
