@@ -23,7 +23,7 @@ def duck(path: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)

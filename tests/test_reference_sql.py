@@ -14,6 +14,8 @@ KEYS = {
     "industry_peer_summary": ["industry_l2"],
     "latest_score": ["app_id"],
     "failed_receipts": ["app_id"],
+    "visible_instalments": ["store_id", "loan_id", "tenor", "due_at", "finished_at", "principal"],
+    "attribute_complaints": ["app_id", "created_at", "type"],
 }
 
 
