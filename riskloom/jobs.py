@@ -350,3 +350,48 @@ def backtest_payment_snapshot(spark, path, threshold: float = 0.2):
     anchors = prof.first_bad_month(src["performance"], threshold)
     ctx = Context.at_anchors(src, anchors)
     return pay.payment_snapshot_3m(ctx)
+
+
+# -- profiling and cleaning ---------------------------------------------------
+
+def missing_profile(spark, path):
+    """Missing-value profile of the applications table, most missing first."""
+    from riskloom.plans import quality
+    return quality.missing_profile(Sources(spark, path)["applications"])
+
+
+def cardinality_profile(spark, path, ratio: float = 0.05):
+    """Text columns of applications with few distinct values, as categorical candidates."""
+    from riskloom.plans import quality
+    return quality.cardinality_profile(Sources(spark, path)["applications"], ratio)
+
+
+def narrow_types(spark, path):
+    """Smallest numeric type per numeric column of instalments."""
+    from riskloom.plans import quality
+    return quality.narrow_types(Sources(spark, path)["instalments"])
+
+
+def normalize_dates(spark, path):
+    """Period texts of performance parsed into timestamps, with a reject flag."""
+    from riskloom.plans import quality
+    return quality.normalize_dates(Sources(spark, path)["performance"], "month")
+
+
+def date_gaps(spark, path):
+    """Gaps between due and finish times of every instalment row."""
+    from riskloom.plans import quality
+    return quality.date_gaps(Sources(spark, path)["instalments"], "due_at", "finished_at",
+                             keep=("loan_id", "tenor"))
+
+
+def shift_periods(spark, path):
+    """Monthly period keys of performance shifted and snapped to month and quarter ends."""
+    from riskloom.plans import quality
+    return quality.shift_periods(Sources(spark, path)["performance"], "month")
+
+
+def keep_script(spark, path):
+    """Store names reduced to their common CJK ideographs."""
+    from riskloom.plans import quality
+    return quality.keep_script(Sources(spark, path)["stores"], "store_id", "name")

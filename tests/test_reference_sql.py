@@ -16,6 +16,10 @@ KEYS = {
     "failed_receipts": ["app_id"],
     "visible_instalments": ["store_id", "loan_id", "tenor", "due_at", "finished_at", "principal"],
     "attribute_complaints": ["app_id", "created_at", "type"],
+    "missing_profile": ["column_name"],
+    "cardinality_profile": ["column_name"],
+    "date_gaps": ["loan_id", "tenor", "due_at", "finished_at"],
+    "shift_periods": ["month"],
 }
 
 
