@@ -19,12 +19,19 @@ from riskloom.plans import loans as ln
 from riskloom.plans import payments as pay
 from riskloom.plans import profile as prof
 from riskloom.plans.context import DEFAULT_AS_OF, Context
+from riskloom.plans.parts import run
 from riskloom.sources.tables import Sources
 
 
-def store_features(spark: SparkSession, path: str, fn: Callable[[Context], DataFrame],
-                   as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run one feature function for all stores at one date; ``as_of`` is dropped."""
+def store_features(spark: SparkSession, path: str, fn, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Evaluate one feature function for all stores at one date; ``as_of`` is dropped."""
+    ctx = Context.at(Sources(spark, path), as_of)
+    return run(ctx, fn).drop(AS_OF)
+
+
+def store_frame(spark: SparkSession, path: str, fn: Callable[[Context], DataFrame],
+                as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run a frame-producing function at one date; ``as_of`` is dropped."""
     ctx = Context.at(Sources(spark, path), as_of)
     return fn(ctx).drop(AS_OF)
 
@@ -33,8 +40,7 @@ def store_features(spark: SparkSession, path: str, fn: Callable[[Context], DataF
 
 def daily_inflow_series(spark, path, as_of=DEFAULT_AS_OF):
     """Gap-filled daily successful payment totals per store."""
-    ctx = Context.at(Sources(spark, path), as_of)
-    return pay.daily_inflow_series(ctx).drop(AS_OF)
+    return store_frame(spark, path, pay.daily_inflow_series, as_of)
 
 
 def inactive_days(spark, path, as_of=DEFAULT_AS_OF):
@@ -62,7 +68,7 @@ def monthly_coverage(spark, path, as_of=DEFAULT_AS_OF):
 
 
 def net_of_refunds(spark, path, as_of=DEFAULT_AS_OF):
-    return store_features(spark, path, pay.net_of_refunds, as_of)
+    return store_frame(spark, path, pay.net_of_refunds, as_of)
 
 
 def net_inflow(spark, path, as_of=DEFAULT_AS_OF):
@@ -134,11 +140,11 @@ def active_period_means(spark, path, as_of=DEFAULT_AS_OF):
 
 
 def peer_deviation(spark, path, as_of=DEFAULT_AS_OF):
-    return store_features(spark, path, pay.peer_deviation, as_of)
+    return store_frame(spark, path, pay.peer_deviation, as_of)
 
 
 def industry_peer_summary(spark, path, as_of=DEFAULT_AS_OF):
-    return store_features(spark, path, pay.industry_peer_summary, as_of)
+    return store_frame(spark, path, pay.industry_peer_summary, as_of)
 
 
 def inflow_health_slice(spark, path, as_of=DEFAULT_AS_OF):
@@ -152,8 +158,7 @@ def month_end_history(spark, path, year: int = 2024):
     import datetime as dt
     dates = [dt.date(year, m, calendar.monthrange(year, m)[1]) for m in range(1, 13)]
     ctx = Context.at_dates(Sources(spark, path), dates)
-    return pay.inflow_health_slice(ctx).select(
-        "store_id", AS_OF, "zero_days", "best_7d", "worst_7d")
+    return run(ctx, pay.inflow_health_slice)
 
 
 # -- applications -------------------------------------------------------------
@@ -259,7 +264,7 @@ def open_loans(spark, path, as_of=DEFAULT_AS_OF):
 
 
 def visible_instalments(spark, path, as_of=DEFAULT_AS_OF):
-    return store_features(spark, path, ln.visible_instalments, as_of)
+    return store_frame(spark, path, ln.visible_instalments, as_of)
 
 
 def principal_due(spark, path, as_of=DEFAULT_AS_OF):
@@ -322,7 +327,7 @@ def fraud_case_count(spark, path, as_of=DEFAULT_AS_OF):
 # -- profile, gates and anchors ---------------------------------------------
 
 def store_profile(spark, path, as_of=DEFAULT_AS_OF):
-    return store_features(spark, path, prof.store_profile, as_of)
+    return store_frame(spark, path, prof.store_profile, as_of)
 
 
 def family_flags(spark, path, as_of=DEFAULT_AS_OF):
@@ -330,7 +335,7 @@ def family_flags(spark, path, as_of=DEFAULT_AS_OF):
 
 
 def point_in_time_counts(spark, path, as_of=DEFAULT_AS_OF):
-    return store_features(spark, path, prof.point_in_time_counts, as_of)
+    return store_frame(spark, path, prof.point_in_time_counts, as_of)
 
 
 def first_bad_month(spark, path, threshold: float = 0.2):
@@ -349,7 +354,7 @@ def backtest_payment_snapshot(spark, path, threshold: float = 0.2):
     src = Sources(spark, path)
     anchors = prof.first_bad_month(src["performance"], threshold)
     ctx = Context.at_anchors(src, anchors)
-    return pay.payment_snapshot_3m(ctx)
+    return run(ctx, pay.payment_snapshot_3m)
 
 
 # -- profiling and cleaning ---------------------------------------------------

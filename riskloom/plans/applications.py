@@ -23,6 +23,7 @@ from riskloom.functions.windows import Span, closed, half_open, midnight, prior_
 from riskloom.operators.asof import AS_OF
 from riskloom.operators.rollups import entity_flags
 from riskloom.plans.context import KEY, K, Context
+from riskloom.plans.parts import Parts
 
 D5 = (7, 14, 30, 60, 90)
 D3 = (7, 14, 30)
@@ -86,7 +87,6 @@ def application_rows(ctx: Context) -> DataFrame:
         F.coalesce(_any_prefix(F.col("item"), v.item_keywords) & (amount >= v.high_ticket_floor),
                    F.lit(False)).alias("keyword"),
         F.coalesce(far, F.lit(False)).alias("far"),
-        valid_position(F.col("s_lat"), F.col("s_lon")).alias("store_pos"),
         F.coalesce(F.col("upload_status").isin(*v.failed_upload_states), F.lit(False)).alias("failed"),
         (F.pmod(amount, F.lit(5000)) == 0).alias("round5k"),
     )
@@ -129,221 +129,213 @@ def customer_rollup(ctx: Context) -> DataFrame:
     for ind in ctx.v.recent_industries:
         for n in (1, 3, 7):
             flags[f"ind_{ind}_{n}"] = scoped_any & (F.col("industry_l2") == ind) & _c(ctx, n).rows(t)
-    out = entity_flags(rows, K, "customer_id", flags, maxima)
+    out = ctx.stage(entity_flags(rows, K, "customer_id", flags, maxima))
     ctx.__dict__[key] = out
     return out
 
 
-def application_presence(ctx: Context) -> DataFrame:
-    """Per anchor: visible rows of each kind used by the no-source fallbacks."""
-    key = "_application_presence"
-    if key in ctx.__dict__:
-        return ctx.__dict__[key]
-    a = ctx.applications
-    pc = F.coalesce(ctx.not_test_product(), F.lit(False))
-    dec = F.coalesce(ctx.decided(), F.lit(False))
+def _store_position(ctx: Context) -> DataFrame:
+    """Per anchor: whether the store has a usable position."""
     stores = ctx.src["stores"].select(KEY, "lat", "lon").dropDuplicates([KEY])
-    out = a.groupBy(K).agg(
-        F.count(F.lit(1)).alias("app_rows"),
-        F.count_if(dec & pc).alias("src_rows"),
-        F.count_if(dec).alias("dec_rows"),
-        F.min(F.when(dec & pc & ctx.scoped(), F.col("applied_at"))).alias("first_applied"),
-    ).join(stores.select(KEY, valid_position(F.col("lat"), F.col("lon")).alias("store_pos")),
-           KEY, "left")
-    ctx.__dict__[key] = out
-    return out
+    return ctx.anchors.frame.join(stores, KEY, "left").select(
+        *K, F.coalesce(valid_position(F.col("lat"), F.col("lon")), F.lit(False)).alias("store_pos"))
 
 
-def customer_counts(ctx: Context) -> DataFrame:
-    """Store-level counts of the customer flags, plus amount totals and means."""
-    key = "_customer_counts"
-    if key in ctx.__dict__:
-        return ctx.__dict__[key]
-    cust = customer_rollup(ctx)
-    flag_cols = [c for c in cust.columns if c not in (*K, "customer_id")
-                 and not c.startswith(("amax", "pmax", "mmax"))]
-    aggs = [F.count_if(F.col(c)).alias(c) for c in flag_cols]
-    for n in D5:
-        aggs += [F.sum(f"amax{n}").alias(f"asum{n}"), F.count(f"amax{n}").alias(f"acnt{n}"),
-                 F.sum(f"pmax{n}").alias(f"psum{n}")]
-    out = cust.groupBy(K).agg(*aggs)
-    ctx.__dict__[key] = out
-    return out
+def _cust_source(ctx: Context) -> None:
+    ctx.register_source("cust", lambda: customer_rollup(ctx))
 
 
-def _finish_counts(ctx: Context) -> DataFrame:
-    return ctx.finish(application_presence(ctx), customer_counts(ctx))
+def _decided_source(ctx: Context) -> Column:
+    return F.coalesce(ctx.decided() & ctx.not_test_product(), F.lit(False))
 
 
-def _src() -> Column:
-    return _has("src_rows")
+def src_ok(ctx: Context, p: Parts) -> Column:
+    """A visible decided application without the test product."""
+    return _nz(p.agg("apps", "src_rows", lambda: F.count_if(_decided_source(ctx)))) > 0
+
+
+def cust(ctx: Context, p: Parts, flag: str) -> Column:
+    """Number of customers with ``flag`` set."""
+    _cust_source(ctx)
+    return _nz(p.agg("cust", flag, lambda: F.count_if(F.col(flag))))
+
+
+def _share(hit: Column, base: Column, min_base: int = 1) -> Column:
+    return F.when(base >= min_base, hit.cast("double") / base).otherwise(F.lit(-1.0))
 
 
 # ---------------------------------------------------------------------------
 # customer-count features
 # ---------------------------------------------------------------------------
 
-def industry_applicants(ctx: Context) -> DataFrame:
+def industry_applicants(ctx: Context, p: Parts) -> list[Column]:
     """Distinct applicants of dental, eye and hearing applications over 1, 3, 7 days."""
-    base = _finish_counts(ctx)
-    cols = [F.when(_has("app_rows"), _nz(F.col(f"ind_{i}_{n}"))).otherwise(F.lit(-1))
-            .cast("bigint").alias(f"{i}_{n}d")
-            for i in ctx.v.recent_industries for n in (1, 3, 7)]
-    return base.select(*K, *cols)
+    any_app = _nz(p.agg("apps", "app_rows", lambda: F.count(F.lit(1)))) > 0
+    return [F.when(any_app, cust(ctx, p, f"ind_{i}_{n}")).otherwise(F.lit(-1)).cast("bigint")
+            .alias(f"{i}_{n}d") for i in ctx.v.recent_industries for n in (1, 3, 7)]
 
 
-def applicant_count(ctx: Context) -> DataFrame:
+def applicant_count(ctx: Context, p: Parts) -> list[Column]:
     """Distinct decided in-scope applicants in ``C(n)``, n of 7 to 90 days."""
-    base = _finish_counts(ctx)
-    return base.select(*K, *[F.when(_src(), _nz(F.col(f"b{n}"))).otherwise(F.lit(-1))
-                             .cast("bigint").alias(f"applicants_{n}d") for n in D5])
+    ok = src_ok(ctx, p)
+    return [F.when(ok, cust(ctx, p, f"b{n}")).otherwise(F.lit(-1)).cast("bigint")
+            .alias(f"applicants_{n}d") for n in D5]
 
 
-def older_share(ctx: Context) -> DataFrame:
+def older_share(ctx: Context, p: Parts) -> list[Column]:
     """Share of medical and beauty applicants who are older; base of at least 10."""
-    base = _finish_counts(ctx)
-    return base.select(*K, *[F.when(_src(), _share(f"old{n}", f"mb{n}", 10)).otherwise(F.lit(-1.0))
-                             .alias(f"older_share_{n}d") for n in D5])
+    ok = src_ok(ctx, p)
+    return [F.when(ok, _share(cust(ctx, p, f"old{n}"), cust(ctx, p, f"mb{n}"), 10)).otherwise(F.lit(-1.0))
+            .alias(f"older_share_{n}d") for n in D5]
 
 
-def younger_share(ctx: Context) -> DataFrame:
+def younger_share(ctx: Context, p: Parts) -> list[Column]:
     """Share of medical and beauty applicants aged 19 or under; base of at least 10."""
-    base = _finish_counts(ctx)
-    return base.select(*K, *[F.when(_src(), _share(f"young{n}", f"mb{n}", 10)).otherwise(F.lit(-1.0))
-                             .alias(f"younger_share_{n}d") for n in D5])
+    ok = src_ok(ctx, p)
+    return [F.when(ok, _share(cust(ctx, p, f"young{n}"), cust(ctx, p, f"mb{n}"), 10)).otherwise(F.lit(-1.0))
+            .alias(f"younger_share_{n}d") for n in D5]
+
 
+def _max_sum(ctx: Context, p: Parts, col: str) -> tuple[Column, Column]:
+    _cust_source(ctx)
+    return (_nz(p.agg("cust", f"sum_{col}", lambda: F.sum(col))), _nz(p.agg("cust", f"cnt_{col}", lambda: F.count(col))))
 
-def applied_amount(ctx: Context) -> DataFrame:
+
+def applied_amount(ctx: Context, p: Parts) -> list[Column]:
     """Sum over customers of their largest request, and its mean per customer."""
-    base = _finish_counts(ctx)
-    total = [F.when(_src(), _nz(F.col(f"asum{n}")).cast("double")).otherwise(F.lit(-1.0))
-             .alias(f"amount_{n}d") for n in D5]
-    mean = [F.when(_src(), F.when(_has(f"acnt{n}"), F.col(f"asum{n}").cast("double") / F.col(f"acnt{n}"))
-                   .otherwise(F.lit(0.0))).otherwise(F.lit(-1.0)).alias(f"mean_{n}d") for n in D5]
-    return base.select(*K, *total, *mean)
+    ok = src_ok(ctx, p)
+    total, mean = [], []
+    for n in D5:
+        s_, c = _max_sum(ctx, p, f"amax{n}")
+        total.append(F.when(ok, s_.cast("double")).otherwise(F.lit(-1.0)).alias(f"amount_{n}d"))
+        mean.append(F.when(ok, F.when(c > 0, s_.cast("double") / c).otherwise(F.lit(0.0)))
+                    .otherwise(F.lit(-1.0)).alias(f"mean_{n}d"))
+    return total + mean
 
 
 def _growth(cur: Column, prior: Column) -> Column:
     return F.when(prior > 0, cur.cast("double") / prior - 1).otherwise(F.lit(-99.0))
 
 
-def applicant_growth(ctx: Context) -> DataFrame:
+def applicant_growth(ctx: Context, p: Parts) -> list[Column]:
     """Distinct decided applicants in ``C(n)`` over the prior period, minus 1."""
-    base = _finish_counts(ctx)
-    return base.select(*K, *[
-        F.when(_src(), _growth(_nz(F.col(f"b{n}")), _nz(F.col(f"pb{n}")))).otherwise(F.lit(-99.0))
-        .alias(f"growth_{n}d") for n in D5])
+    ok = src_ok(ctx, p)
+    return [F.when(ok, _growth(cust(ctx, p, f"b{n}"), cust(ctx, p, f"pb{n}"))).otherwise(F.lit(-99.0))
+            .alias(f"growth_{n}d") for n in D5]
 
 
-def applied_growth(ctx: Context) -> DataFrame:
+def applied_growth(ctx: Context, p: Parts) -> list[Column]:
     """Requested credit (per-customer maxima) in ``C(n)`` over the prior period, minus 1."""
-    base = _finish_counts(ctx)
-    return base.select(*K, *[
-        F.when(_src(), _growth(_nz(F.col(f"asum{n}")), _nz(F.col(f"psum{n}")))).otherwise(F.lit(-99.0))
-        .alias(f"amount_growth_{n}d") for n in D5])
+    ok = src_ok(ctx, p)
+    return [F.when(ok, _growth(_max_sum(ctx, p, f"amax{n}")[0], _max_sum(ctx, p, f"pmax{n}")[0]))
+            .otherwise(F.lit(-99.0)).alias(f"amount_growth_{n}d") for n in D5]
 
 
-def days_since_first(ctx: Context) -> DataFrame:
+def days_since_first(ctx: Context, p: Parts) -> list[Column]:
     """Whole days from the first decided in-scope application to ``T``."""
-    base = ctx.finish(application_presence(ctx))
-    days = floor_days(F.col("first_applied"), midnight(AS()))
-    return base.select(*K, F.coalesce(days, F.lit(-1)).cast("bigint").alias("days_since_first"))
+    first_cond = _decided_source(ctx) & ctx.scoped()
+    first = p.agg("apps", "first_scoped", lambda: F.min(F.when(first_cond, F.col("applied_at"))))
+    days = floor_days(first, midnight(AS()))
+    return [F.coalesce(days, F.lit(-1)).cast("bigint").alias("days_since_first")]
 
 
-def modal_amount_share(ctx: Context) -> DataFrame:
-    """Share of customers whose largest non-round request is the commonest value."""
-    cust = customer_rollup(ctx)
-    stacked = cust.select(*K, F.explode(F.array(*[
+def _modal_frame(ctx: Context) -> DataFrame:
+    cust_ = customer_rollup(ctx)
+    stacked = cust_.select(*K, F.explode(F.array(*[
         F.struct(F.lit(n).alias("n"), F.col(f"mrem{n}").alias("rem"), F.col(f"mmax{n}").alias("mx"))
         for n in D3])).alias("s")).select(*K, "s.*").where(F.col("rem"))
     per_value = stacked.where(F.col("mx").isNotNull()).groupBy(*K, "n", "mx").agg(
         F.count(F.lit(1)).alias("c"))
-    mode = per_value.groupBy(K).pivot("n", list(D3)).agg(F.max("c"))
-    mode = mode.select(*K, *[F.col(str(n)).alias(f"mode{n}") for n in D3])
-    base = ctx.finish(application_presence(ctx), customer_counts(ctx), mode)
-    cols = []
+    mode = per_value.groupBy(*K).pivot("n", list(D3)).agg(F.max("c"))
+    return mode.select(*K, *[F.col(str(n)).alias(f"modal_mode{n}") for n in D3])
+
+
+def modal_amount_share(ctx: Context, p: Parts) -> list[Column]:
+    """Share of customers whose largest non-round request is the commonest value."""
+    ok = src_ok(ctx, p)
+    p.frame("modal", lambda: _modal_frame(ctx))
+    out = []
     for n in D3:
-        rem, m = _nz(F.col(f"mrem{n}")), _nz(F.col(f"mode{n}"))
-        v = F.when(_src() & (rem > 0), m.cast("double") / rem).otherwise(F.lit(-1.0))
-        cols.append(v.alias(f"modal_share_{n}d"))
-    return base.select(*K, *cols)
+        rem, m = cust(ctx, p, f"mrem{n}"), _nz(F.col(f"modal_mode{n}"))
+        out.append(F.when(ok & (rem > 0), m.cast("double") / rem).otherwise(F.lit(-1.0))
+                   .alias(f"modal_share_{n}d"))
+    return out
 
 
-def out_of_town(ctx: Context) -> DataFrame:
+def out_of_town(ctx: Context, p: Parts) -> list[Column]:
     """Share of customers whose home area differs from the store's city."""
-    base = _finish_counts(ctx)
-    return base.select(*K, *[F.when(_src(), _share(f"away{n}", f"b{n}")).otherwise(F.lit(-1.0))
-                             .alias(f"out_of_town_{n}d") for n in D3])
+    ok = src_ok(ctx, p)
+    return [F.when(ok, _share(cust(ctx, p, f"away{n}"), cust(ctx, p, f"b{n}"))).otherwise(F.lit(-1.0))
+            .alias(f"out_of_town_{n}d") for n in D3]
 
 
-def segment_share(ctx: Context) -> DataFrame:
+def segment_share(ctx: Context, p: Parts) -> list[Column]:
     """Share of customers applying for cosmetic surgery; base of at least 10."""
-    base = _finish_counts(ctx)
-    return base.select(*K, *[F.when(_src(), _share(f"cos{n}", f"b{n}", 10)).otherwise(F.lit(-1.0))
-                             .alias(f"cosmetic_share_{n}d") for n in D3])
+    ok = src_ok(ctx, p)
+    return [F.when(ok, _share(cust(ctx, p, f"cos{n}"), cust(ctx, p, f"b{n}"), 10)).otherwise(F.lit(-1.0))
+            .alias(f"cosmetic_share_{n}d") for n in D3]
 
 
-def keyword_high_ticket_share(ctx: Context) -> DataFrame:
+def keyword_high_ticket_share(ctx: Context, p: Parts) -> list[Column]:
     """Among cosmetic-surgery customers, the share buying a keyword treatment for 15000 or more."""
-    base = _finish_counts(ctx)
-    return base.select(*K, *[F.when(_src(), _share(f"kw{n}", f"cos{n}")).otherwise(F.lit(-1.0))
-                             .alias(f"keyword_share_{n}d") for n in D3])
+    ok = src_ok(ctx, p)
+    return [F.when(ok, _share(cust(ctx, p, f"kw{n}"), cust(ctx, p, f"cos{n}"))).otherwise(F.lit(-1.0))
+            .alias(f"keyword_share_{n}d") for n in D3]
 
 
-def distant_share(ctx: Context) -> DataFrame:
+def distant_share(ctx: Context, p: Parts) -> list[Column]:
     """Share of customers applying more than 3 km from the store; base of at least 10."""
-    base = _finish_counts(ctx)
-    ok = _src() & F.coalesce(F.col("store_pos"), F.lit(False))
-    return base.select(*K, *[F.when(ok, _share(f"far{n}", f"b{n}", 10)).otherwise(F.lit(-1.0))
-                             .alias(f"distant_share_{n}d") for n in D3])
+    p.frame("store_pos", lambda: _store_position(ctx))
+    pos = F.coalesce(F.col("store_pos"), F.lit(False))
+    ok = src_ok(ctx, p) & pos
+    return [F.when(ok, _share(cust(ctx, p, f"far{n}"), cust(ctx, p, f"b{n}"), 10)).otherwise(F.lit(-1.0))
+            .alias(f"distant_share_{n}d") for n in D3]
 
 
-def receipt_failure_share(ctx: Context) -> DataFrame:
+def receipt_failure_share(ctx: Context, p: Parts) -> list[Column]:
     """Share of decided customers (any product type) whose receipt upload failed."""
-    base = _finish_counts(ctx)
-    return base.select(*K, *[F.when(_src(), _share(f"rf{n}", f"rb{n}", 10)).otherwise(F.lit(-1.0))
-                             .alias(f"receipt_fail_{n}d") for n in D5])
+    ok = src_ok(ctx, p)
+    return [F.when(ok, _share(cust(ctx, p, f"rf{n}"), cust(ctx, p, f"rb{n}"), 10)).otherwise(F.lit(-1.0))
+            .alias(f"receipt_fail_{n}d") for n in D5]
 
 
-def approx_applicant_count(ctx: Context, rsd: float = 0.01) -> DataFrame:
+def approx_applicant_count(ctx: Context, p: Parts, rsd: float = 0.01) -> list[Column]:
     """HyperLogLog estimate of distinct decided in-scope applicants in ``C(30d)``."""
-    a = ctx.applications
     dec = F.coalesce(ctx.decided(), F.lit(False))
     cond = dec & F.coalesce(ctx.not_test_product(), F.lit(False)) & ctx.scoped() \
         & _c(ctx, 30).rows(F.col("applied_at"))
-    agg = a.groupBy(K).agg(F.count_if(dec).alias("dec_rows"),
-                           F.approx_count_distinct(F.when(cond, F.col("customer_id")), rsd).alias("est"))
-    base = ctx.finish(agg)
-    return base.select(*K, F.when(_has("dec_rows"), _nz(F.col("est"))).otherwise(F.lit(-1))
-                       .cast("bigint").alias("applicants_30d"))
+    dec_rows = _nz(p.agg("apps", "dec_rows", lambda: F.count_if(dec)))
+    est = _nz(p.agg("apps", "hll30", lambda: F.approx_count_distinct(F.when(cond, F.col("customer_id")), rsd)))
+    return [F.when(dec_rows > 0, est).otherwise(F.lit(-1)).cast("bigint").alias("applicants_30d")]
 
 
 # ---------------------------------------------------------------------------
 # row-count features
 # ---------------------------------------------------------------------------
 
-def approval_rate(ctx: Context) -> DataFrame:
+def _decided_rows(ctx: Context, p: Parts) -> tuple[Column, Column]:
+    return _decided_source(ctx), src_ok(ctx, p)
+
+
+def approval_rate(ctx: Context, p: Parts) -> list[Column]:
     """Approved or disbursed rows over decided rows in ``C(n)``; 30, 90, 180 days."""
-    a = ctx.applications
-    src = F.coalesce(ctx.decided() & ctx.not_test_product(), F.lit(False))
-    ok = F.col("status").isin(*ctx.v.approved_statuses)
+    src, ok = _decided_rows(ctx, p)
+    approved = F.col("status").isin(*ctx.v.approved_statuses)
     t = F.col("applied_at")
-    ns = (30, 90, 180)
-    agg = a.where(src).groupBy(K).agg(
-        F.count(F.lit(1)).alias("src_rows"),
-        *[F.count_if(_c(ctx, n).rows(t)).alias(f"r{n}") for n in ns],
-        *[F.count_if(_c(ctx, n).rows(t) & ok).alias(f"a{n}") for n in ns])
-    base = ctx.finish(agg)
-    cols = [F.when(_src(), F.when(_has(f"r{n}"), F.col(f"a{n}").cast("double") / F.col(f"r{n}"))
-                   .otherwise(F.lit(0.0))).otherwise(F.lit(-1.0)).alias(f"approval_{n}d") for n in ns]
-    return base.select(*K, *cols)
-
-
-def rejection_mix(ctx: Context) -> DataFrame:
+    out = []
+    for n in (30, 90, 180):
+        w = _c(ctx, n).rows(t)
+        r = _nz(p.agg("apps", f"dec_C{n}", lambda: F.count_if(src & w)))
+        a = _nz(p.agg("apps", f"appr_C{n}", lambda: F.count_if(src & w & approved)))
+        out.append(F.when(ok, F.when(r > 0, a.cast("double") / r).otherwise(F.lit(0.0)))
+                   .otherwise(F.lit(-1.0)).alias(f"approval_{n}d"))
+    return out
+
+
+def rejection_mix(ctx: Context, p: Parts) -> list[Column]:
     """Policy rejections on a score basis and on a rule basis over decided rows in ``H(n)``."""
     v = ctx.v
-    a = ctx.applications
-    src = F.coalesce(ctx.decided() & ctx.not_test_product(), F.lit(False))
+    src, ok = _decided_rows(ctx, p)
     policy = F.coalesce((F.col("status") == v.rejected_status)
                         & (F.col("reject_type") == v.policy_reject_type), F.lit(False))
     reason = F.col("reject_reason")
@@ -353,21 +345,16 @@ def rejection_mix(ctx: Context) -> DataFrame:
         & ~F.coalesce(reason.contains(v.score_reason_veto), F.lit(False))
     by_rule = policy & ~by_score
     t = F.col("applied_at")
-    ns = (30, 90, 180)
-    aggs = [F.count(F.lit(1)).alias("src_rows")]
-    for n in ns:
+    out = []
+    for n in (30, 90, 180):
         h = half_open(ctx.T, Span(n, "d")).rows(t)
-        aggs += [F.count_if(h).alias(f"r{n}"), F.count_if(h & by_score).alias(f"s{n}"),
-                 F.count_if(h & by_rule).alias(f"u{n}")]
-    base = ctx.finish(a.where(src).groupBy(K).agg(*aggs))
-    cols = []
-    for n in ns:
-        ok = _src() & _has(f"r{n}")
-        cols.append(F.when(ok, F.col(f"s{n}").cast("double") / F.col(f"r{n}")).otherwise(F.lit(-1.0))
-                    .alias(f"by_score_{n}d"))
-        cols.append(F.when(ok, F.col(f"u{n}").cast("double") / F.col(f"r{n}")).otherwise(F.lit(-1.0))
-                    .alias(f"by_rule_{n}d"))
-    return base.select(*K, *cols)
+        r = _nz(p.agg("apps", f"dec_H{n}", lambda: F.count_if(src & h)))
+        sc = _nz(p.agg("apps", f"score_H{n}", lambda: F.count_if(src & h & by_score)))
+        ru = _nz(p.agg("apps", f"rule_H{n}", lambda: F.count_if(src & h & by_rule)))
+        good = ok & (r > 0)
+        out.append(F.when(good, sc.cast("double") / r).otherwise(F.lit(-1.0)).alias(f"by_score_{n}d"))
+        out.append(F.when(good, ru.cast("double") / r).otherwise(F.lit(-1.0)).alias(f"by_rule_{n}d"))
+    return out
 
 
 # ---------------------------------------------------------------------------
@@ -394,8 +381,11 @@ def latest_score(src) -> DataFrame:
         "app_id", KEY, "applied_at", "scored_at", *SCORE_COLS)
 
 
-def industry_score_mean(ctx: Context) -> DataFrame:
-    """Mean latest score, model chosen by the store's industry, over decided in-scope applications."""
+def _scored_applications(ctx: Context) -> DataFrame:
+    """Decided in-scope applications of scored industries with the store-chosen latest score ``s``."""
+    key = "_scored_applications"
+    if key in ctx.__dict__:
+        return ctx.__dict__[key]
     v = ctx.v
     scored_industries = [i for i, _ in v.score_by_industry]
     a = ctx.applications.where(ctx.decided() & ctx.not_test_product() & ctx.scoped()
@@ -404,18 +394,24 @@ def industry_score_mean(ctx: Context) -> DataFrame:
     scored = apps.join(latest_scores(ctx.src["scores"]), "app_id", "inner")
     stores = ctx.src["stores"].select(KEY, F.col("industry_l2").alias("store_industry")).dropDuplicates([KEY])
     j = scored.join(stores, KEY, "left")
-    mapping = dict(v.score_by_industry)
     pick = None
-    for industry, col in mapping.items():
-        pick = (F.when(F.col("store_industry") == industry, F.col(col)) if pick is None
-                else pick.when(F.col("store_industry") == industry, F.col(col)))
-    j = j.withColumn("s", pick)
+    for industry, col in v.score_by_industry:
+        cond = F.col("store_industry") == industry
+        pick = F.when(cond, F.col(col)) if pick is None else pick.when(cond, F.col(col))
+    out = j.withColumn("s", pick)
+    ctx.__dict__[key] = out
+    return out
+
+
+def industry_score_mean(ctx: Context, p: Parts) -> list[Column]:
+    """Mean latest score, model chosen by the store's industry, over decided in-scope applications."""
+    ctx.register_source("scored", lambda: _scored_applications(ctx))
     t = F.col("applied_at")
-    agg = j.groupBy(K).agg(*[F.avg(F.when(_c(ctx, n).rows(t), F.col("s"))).alias(f"m{n}") for n in D5])
-    base = ctx.finish(agg)
-    cols = [F.when(F.col(f"m{n}") > 0, F.col(f"m{n}")).otherwise(F.lit(-1.0)).alias(f"score_mean_{n}d")
-            for n in D5]
-    return base.select(*K, *cols)
+    out = []
+    for n in D5:
+        m = p.agg("scored", f"m{n}", lambda: F.avg(F.when(_c(ctx, n).rows(t), F.col("s"))))
+        out.append(F.when(m > 0, m).otherwise(F.lit(-1.0)).alias(f"score_mean_{n}d"))
+    return out
 
 
 def failed_receipts(src, vocab=None) -> DataFrame:

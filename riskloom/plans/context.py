@@ -28,26 +28,83 @@ K = [KEY, AS_OF]
 DEFAULT_AS_OF = dt.date(2024, 9, 30)
 
 
+def ensure_checkpoint_dir(spark) -> str:
+    """The session's reliable checkpoint folder (``spark.checkpoint.dir``), applied to the context."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
 class Context:
-    def __init__(self, sources: Sources, anchors: Anchors, vocab: Vocabulary = DEFAULT):
+    """Sources, anchors and vocabulary, with memoised shared rollups.
+
+    With ``materialize=True`` the shared rollups (daily payment buckets,
+    customer flags, loan and instalment aggregates) are written once with a
+    reliable ``checkpoint()`` to the session's checkpoint folder.  Wide jobs
+    such as the feature matrix then read them instead of recomputing them,
+    their plans stay small, and a lost executor never forces a rerun from
+    the raw sources.
+    """
+
+    def __init__(self, sources: Sources, anchors: Anchors, vocab: Vocabulary = DEFAULT,
+                 materialize: bool = False):
         self.src = sources
         self.anchors = anchors
         self.v = vocab
+        self.materialize = materialize
+        self.extra_sources: dict = {}
+        if materialize:
+            ensure_checkpoint_dir(sources.spark)
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Checkpoint ``df`` when materialising, else return it unchanged."""
+        return df.checkpoint(eager=True) if self.materialize else df
 
     @classmethod
-    def at(cls, sources: Sources, as_of=DEFAULT_AS_OF, vocab: Vocabulary = DEFAULT) -> "Context":
+    def at(cls, sources: Sources, as_of=DEFAULT_AS_OF, vocab: Vocabulary = DEFAULT,
+           materialize: bool = False) -> "Context":
         """All distinct stores of ``stores`` at one observation date."""
-        return cls(sources, Anchors.single(sources["stores"], as_of), vocab)
+        return cls(sources, Anchors.single(sources["stores"], as_of), vocab, materialize)
 
     @classmethod
-    def at_dates(cls, sources: Sources, dates, vocab: Vocabulary = DEFAULT) -> "Context":
-        return cls(sources, Anchors.dates_for_all(sources["stores"], dates), vocab)
+    def at_dates(cls, sources: Sources, dates, vocab: Vocabulary = DEFAULT,
+                 materialize: bool = False) -> "Context":
+        return cls(sources, Anchors.dates_for_all(sources["stores"], dates), vocab, materialize)
 
     @classmethod
-    def at_anchors(cls, sources: Sources, frame: DataFrame, vocab: Vocabulary = DEFAULT) -> "Context":
-        return cls(sources, Anchors.per_entity(frame), vocab)
+    def at_anchors(cls, sources: Sources, frame: DataFrame, vocab: Vocabulary = DEFAULT,
+                   materialize: bool = False) -> "Context":
+        return cls(sources, Anchors.per_entity(frame), vocab, materialize)
 
     # -- helpers -------------------------------------------------------------
+    def source(self, name: str) -> DataFrame:
+        """A shared source frame by name, for :class:`~riskloom.plans.parts.Parts`."""
+        builders = {
+            "pay_days": lambda: self.payment_days,
+            "net_days": lambda: self.net_days,
+            "pay_rows": lambda: self.payments,
+            "refunds": lambda: self.settled_refunds,
+            "loans": lambda: self.loans,
+            "dloans": lambda: self.distinct_loans,
+            "inst": lambda: self.instalments,
+            "apps": lambda: self.applications,
+        }
+        if name in builders:
+            return builders[name]()
+        if name in self.extra_sources:
+            return self.extra_sources[name]()
+        raise KeyError(f"unknown source {name!r}")
+
+    def register_source(self, name: str, builder) -> None:
+        """Add a named source (memoised by the caller) for feature modules."""
+        self.extra_sources.setdefault(name, builder)
+
     @property
     def T(self) -> Column:
         """Observation date of a cut row: a literal for one date, else the column."""
@@ -111,25 +168,25 @@ class Context:
     def payment_days(self) -> DataFrame:
         """Daily rollup of gross successful payments (see ``day_buckets``)."""
         amount = F.col("amount")
-        return day_buckets(self.payments, K, "created_at", {
+        return self.stage(day_buckets(self.payments, K, "created_at", {
             "amt": amount,
             "cnt": F.when(amount.isNotNull(), F.lit(1)).otherwise(F.lit(0)),
             "sq": amount * amount,
-        })
+        }))
 
     @cached_property
     def net_days(self) -> DataFrame:
         """Daily rollup of net payments, with the non-round part apart."""
         net = F.col("net")
         non_round = F.when(F.pmod(net, F.lit(10000)) != 0, net)
-        return day_buckets(self.net_payments, K, "created_at", {"net": net, "nr": non_round})
+        return self.stage(day_buckets(self.net_payments, K, "created_at", {"net": net, "nr": non_round}))
 
     @cached_property
     def payment_presence(self) -> DataFrame:
         """Per anchor: visible successful payment rows and settled refund rows."""
         p = self.payments.groupBy(K).agg(F.count(F.lit(1)).alias("pay_rows"))
         r = self.settled_refunds.groupBy(K).agg(F.count(F.lit(1)).alias("refund_rows"))
-        return p.join(r, K, "full")
+        return self.stage(p.join(r, K, "full"))
 
     # -- loans -----------------------------------------------------------------
     @cached_property
@@ -140,7 +197,7 @@ class Context:
     @cached_property
     def distinct_loans(self) -> DataFrame:
         """Visible loans, one row per loan id (repeated rows are exact copies)."""
-        return self.loans.dropDuplicates([KEY, AS_OF, "loan_id"])
+        return self.stage(self.loans.dropDuplicates([KEY, AS_OF, "loan_id"]))
 
     def open_at(self, settled: Column) -> Column:
         """A loan is open at ``T`` while unsettled or settled on a later date."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.windows import Span, closed, midnight, prior_closed
 from riskloom.operators.asof import AS_OF
 from riskloom.plans.context import KEY, K, Context
+from riskloom.plans.parts import Parts
 
 D5 = (7, 14, 30, 60, 90)
 
@@ -32,49 +33,35 @@ def _c(ctx: Context, n: int):
     return closed(ctx.T, Span(n, "d"))
 
 
-def _loan_presence(ctx: Context) -> DataFrame:
-    return ctx.loans.groupBy(K).agg(F.count(F.lit(1)).alias("loan_rows"))
+def has_loans(p: Parts) -> Column:
+    """A visible loan without the test product (any product type)."""
+    return _nz(p.agg("loans", "rows", lambda: F.count(F.lit(1)))) > 0
 
 
 # ---------------------------------------------------------------------------
 # loans
 # ---------------------------------------------------------------------------
 
-def _loan_aggs(ctx: Context) -> DataFrame:
-    key = "_loan_aggs"
-    if key in ctx.__dict__:
-        return ctx.__dict__[key]
-    t = F.col("loan_at")
-    scoped = ctx.scoped()
-    rows = ctx.loans.groupBy(K).agg(
-        F.count(F.lit(1)).alias("loan_rows"),
-        *[F.count_if(scoped & _c(ctx, n).rows(t)).alias(f"rc{n}") for n in D5],
-        *[F.count_if(scoped & prior_closed(ctx.T, Span(n, "d")).rows(t)).alias(f"rp{n}") for n in D5],
-        *[F.sum(F.when(scoped & _c(ctx, n).rows(t), F.col("amount"))).alias(f"ac{n}") for n in D5],
-        *[F.sum(F.when(scoped & prior_closed(ctx.T, Span(n, "d")).rows(t), F.col("amount")))
-          .alias(f"ap{n}") for n in D5])
-    distinct = ctx.distinct_loans.groupBy(K).agg(
-        *[F.count_if(scoped & _c(ctx, n).rows(t)).alias(f"dc{n}") for n in D5],
-        *[F.sum(F.when(scoped & _c(ctx, n).rows(t), F.col("amount"))).alias(f"da{n}") for n in D5],
-        F.count_if(scoped & ctx.open_at(F.col("settled_at"))).alias("open_scoped"),
-        F.count_if(ctx.open_at(F.col("settled_at"))).alias("open_any"))
-    out = rows.join(distinct, K, "left")
-    ctx.__dict__[key] = out
-    return out
+def _in_c(ctx: Context, n: int) -> Column:
+    return ctx.scoped() & _c(ctx, n).rows(F.col("loan_at"))
+
 
+def _in_pc(ctx: Context, n: int) -> Column:
+    return ctx.scoped() & prior_closed(ctx.T, Span(n, "d")).rows(F.col("loan_at"))
 
-def loan_count(ctx: Context) -> DataFrame:
+
+def loan_count(ctx: Context, p: Parts) -> list[Column]:
     """Distinct in-scope loans disbursed in ``C(n)``, n of 7 to 90 days."""
-    base = ctx.finish(_loan_aggs(ctx))
-    return base.select(*K, *[F.when(_has("loan_rows"), _nz(F.col(f"dc{n}"))).otherwise(F.lit(-1))
-                             .cast("bigint").alias(f"loans_{n}d") for n in D5])
+    has = has_loans(p)
+    return [F.when(has, _nz(p.agg("dloans", f"n_C{n}", lambda: F.count_if(_in_c(ctx, n))))).otherwise(F.lit(-1))
+            .cast("bigint").alias(f"loans_{n}d") for n in D5]
 
 
-def loan_amount(ctx: Context) -> DataFrame:
+def loan_amount(ctx: Context, p: Parts) -> list[Column]:
     """Amount lent in scope in ``C(n)``, each loan once."""
-    base = ctx.finish(_loan_aggs(ctx))
-    return base.select(*K, *[F.when(_has("loan_rows"), _nz(F.col(f"da{n}")).cast("double"))
-                             .otherwise(F.lit(-1.0)).alias(f"lent_{n}d") for n in D5])
+    has = has_loans(p)
+    return [F.when(has, _nz(p.agg("dloans", f"a_C{n}", lambda: F.sum(F.when(_in_c(ctx, n), F.col("amount")))))
+                   .cast("double")).otherwise(F.lit(-1.0)).alias(f"lent_{n}d") for n in D5]
 
 
 def _growth(cur: Column, prior: Column) -> Column:
@@ -82,21 +69,28 @@ def _growth(cur: Column, prior: Column) -> Column:
     return F.when(prior > 0, cur / prior - 1).otherwise(F.lit(-99.0))
 
 
-def loan_growth(ctx: Context) -> DataFrame:
+def loan_growth(ctx: Context, p: Parts) -> list[Column]:
     """In-scope loan rows and amount in ``C(n)`` over the prior period, minus 1."""
-    base = ctx.finish(_loan_aggs(ctx))
-    has = _has("loan_rows")
-    counts = [F.when(has, _growth(F.col(f"rc{n}"), F.col(f"rp{n}"))).otherwise(F.lit(-99.0))
-              .alias(f"count_growth_{n}d") for n in D5]
-    amounts = [F.when(has, _growth(F.col(f"ac{n}"), F.col(f"ap{n}"))).otherwise(F.lit(-99.0))
-               .alias(f"amount_growth_{n}d") for n in D5]
-    return base.select(*K, *counts, *amounts)
+    has = has_loans(p)
+    amount = F.col("amount")
+    counts = [F.when(has, _growth(p.agg("loans", f"n_C{n}", lambda: F.count_if(_in_c(ctx, n))),
+                                  p.agg("loans", f"n_PC{n}", lambda: F.count_if(_in_pc(ctx, n)))))
+              .otherwise(F.lit(-99.0)).alias(f"count_growth_{n}d") for n in D5]
+    amounts = [F.when(has, _growth(p.agg("loans", f"a_C{n}", lambda: F.sum(F.when(_in_c(ctx, n), amount))),
+                                   p.agg("loans", f"a_PC{n}", lambda: F.sum(F.when(_in_pc(ctx, n), amount)))))
+               .otherwise(F.lit(-99.0)).alias(f"amount_growth_{n}d") for n in D5]
+    return counts + amounts
+
+
+def open_loans(ctx: Context, p: Parts) -> list[Column]:
+    """In-scope loans still open at ``T``; 0 without loans."""
+    cond = ctx.scoped() & ctx.open_at(F.col("settled_at"))
+    return [_nz(p.agg("dloans", "open_scoped", lambda: F.count_if(cond))).cast("bigint").alias("open_loans")]
 
 
-def open_loans(ctx: Context) -> DataFrame:
-    """In-scope loans still open at ``T``; 0 without loans."""
-    base = ctx.finish(_loan_aggs(ctx))
-    return base.select(*K, _nz(F.col("open_scoped")).cast("bigint").alias("open_loans"))
+def open_any(ctx: Context, p: Parts) -> Column:
+    """Visible loans of any product type still open at ``T``."""
+    return _nz(p.agg("dloans", "open_any", lambda: F.count_if(ctx.open_at(F.col("settled_at")))))
 
 
 # ---------------------------------------------------------------------------
@@ -115,72 +109,64 @@ def _due_set(ctx: Context, n: int, obs: int) -> Column:
     return F.col("due_at").between(lo, hi) & (F.col("age_f") <= n)
 
 
-def _instalment_aggs(ctx: Context) -> DataFrame:
-    key = "_instalment_aggs"
-    if key in ctx.__dict__:
-        return ctx.__dict__[key]
-    inst = ctx.instalments
-    scoped = ctx.scoped("loan_type")
-    p = F.col("principal")
-    delay = F.col("delay")
-    aggs = []
-    for n in D5:
-        ds0 = scoped & _due_set(ctx, n, 0)
-        ds4 = scoped & _due_set(ctx, n, 4)
-        aggs += [F.sum(F.when(ds0, p)).alias(f"due{n}"),
-                 F.sum(F.when(ds0 & (delay >= 1), p)).alias(f"late1_{n}"),
-                 F.sum(F.when(ds4, p)).alias(f"due4_{n}"),
-                 F.sum(F.when(ds4 & (delay >= 4), p)).alias(f"late4_{n}"),
-                 F.sum(F.when(_c(ctx, n).rows(F.col("due_at")), p)).alias(f"billed{n}")]
-    for n in (30, 60, 90, 180):
-        for d in (4, 10):
-            late = scoped & _due_set(ctx, n, d) & (delay >= 1)
-            aggs += [F.sum(F.when(late, p)).alias(f"l{d}_{n}"),
-                     F.sum(F.when(late & (delay >= d), p)).alias(f"ld{d}_{n}")]
-    out = inst.groupBy(K).agg(*aggs)
-    ctx.__dict__[key] = out
-    return out
+def _ds_sum(ctx: Context, p: Parts, name: str, n: int, obs: int, min_delay: int | None = None,
+            late_from: int | None = None) -> Column:
+    """Principal of in-scope instalments in ``DS(n, obs)``, optionally with ``delay`` thresholds."""
+    def build() -> Column:
+        cond = ctx.scoped("loan_type") & _due_set(ctx, n, obs)
+        if min_delay is not None:
+            cond = cond & (F.col("delay") >= min_delay)
+        if late_from is not None:
+            cond = cond & (F.col("delay") >= late_from)
+        return F.sum(F.when(cond, F.col("principal")))
+
+    return p.agg("inst", name, build)
 
 
-def principal_due(ctx: Context) -> DataFrame:
+def billed_in(ctx: Context, p: Parts, n: int) -> Column:
+    """Principal due in ``C(n)`` on all visible loans."""
+    return _nz(p.agg("inst", f"billed{n}", lambda: F.sum(F.when(_c(ctx, n).rows(F.col("due_at")), F.col("principal")))))
+
+
+def principal_due(ctx: Context, p: Parts) -> list[Column]:
     """Principal in ``DS(n, 0)`` of in-scope loans; 0 when empty."""
-    base = ctx.finish(_instalment_aggs(ctx))
-    return base.select(*K, *[_nz(F.col(f"due{n}")).cast("double").alias(f"due_{n}d") for n in D5])
+    return [_nz(_ds_sum(ctx, p, f"due{n}", n, 0)).cast("double").alias(f"due_{n}d") for n in D5]
 
 
-def _rate(num: str, den: str, has: Column) -> Column:
-    d = F.col(den).cast("double")
-    return F.when(has & (_nz(d) > 0), _nz(F.col(num)).cast("double") / d).otherwise(F.lit(-1.0))
+def _rate(num: Column, den: Column, has: Column) -> Column:
+    d = den.cast("double")
+    return F.when(has & (_nz(d) > 0), _nz(num).cast("double") / d).otherwise(F.lit(-1.0))
 
 
-def delinquency_rate(ctx: Context) -> DataFrame:
+def delinquency_rate(ctx: Context, p: Parts) -> list[Column]:
     """Principal share of the due set paid late, at thresholds (1 day, obs 0) and (4 days, obs 4)."""
-    base = ctx.finish(_loan_presence(ctx), _instalment_aggs(ctx))
-    has = _has("loan_rows")
-    cols = [_rate(f"late1_{n}", f"due{n}", has).alias(f"late1_{n}d") for n in D5]
-    cols += [_rate(f"late4_{n}", f"due4_{n}", has).alias(f"late4_{n}d") for n in D5]
-    return base.select(*K, *cols)
+    has = has_loans(p)
+    out = [_rate(_ds_sum(ctx, p, f"late1_{n}", n, 0, 1), _ds_sum(ctx, p, f"due{n}", n, 0), has)
+           .alias(f"late1_{n}d") for n in D5]
+    out += [_rate(_ds_sum(ctx, p, f"late4_{n}", n, 4, 4), _ds_sum(ctx, p, f"due4_{n}", n, 4), has)
+            .alias(f"late4_{n}d") for n in D5]
+    return out
 
 
-def cure_rate(ctx: Context) -> DataFrame:
+def cure_rate(ctx: Context, p: Parts) -> list[Column]:
     """Among late instalments of the due set, the principal share not reaching 4 or 10 days."""
-    base = ctx.finish(_loan_presence(ctx), _instalment_aggs(ctx))
-    has = _has("loan_rows")
-    cols = []
+    has = has_loans(p)
+    out = []
     for d in (4, 10):
         for n in (30, 60, 90, 180):
-            den = F.col(f"l{d}_{n}").cast("double")
-            ok = has & (_nz(den) > 0)
-            cols.append(F.when(ok, 1 - _nz(F.col(f"ld{d}_{n}")).cast("double") / den)
-                        .otherwise(F.lit(-1.0)).alias(f"cure{d}_{n}d"))
-    return base.select(*K, *cols)
+            late = _ds_sum(ctx, p, f"l{d}_{n}", n, d, 1)
+            bad = _ds_sum(ctx, p, f"ld{d}_{n}", n, d, 1, d)
+            den = late.cast("double")
+            out.append(F.when(has & (_nz(den) > 0), 1 - _nz(bad).cast("double") / den)
+                       .otherwise(F.lit(-1.0)).alias(f"cure{d}_{n}d"))
+    return out
 
 
-def billed_principal(ctx: Context) -> DataFrame:
+def billed_principal(ctx: Context, p: Parts) -> list[Column]:
     """Principal due in ``C(n)`` on all visible loans, any product type."""
-    base = ctx.finish(_loan_presence(ctx), _instalment_aggs(ctx))
-    return base.select(*K, *[F.when(_has("loan_rows"), _nz(F.col(f"billed{n}")).cast("double"))
-                             .otherwise(F.lit(-1.0)).alias(f"billed_{n}d") for n in D5])
+    has = has_loans(p)
+    return [F.when(has, billed_in(ctx, p, n).cast("double")).otherwise(F.lit(-1.0)).alias(f"billed_{n}d")
+            for n in D5]
 
 
 # (name, k-th instalment, cohort start a months back, end b months back, product substring)
@@ -188,8 +174,8 @@ VINTAGES = (("v1", 1, 3, 9, None), ("v1_cardless", 1, 3, 15, "cardless"),
             ("v1_selfpay", 1, 3, 15, "selfpay"), ("v3a", 3, 5, 11, None), ("v3b", 3, 8, 14, None))
 
 
-def vintage_bad_rate(ctx: Context, dpd: int = 30) -> DataFrame:
-    """Share of a monthly cohort of open loans whose k-th instalment went ``dpd``+ days late.
+def _vintage_frame(ctx: Context, dpd: int = 30) -> DataFrame:
+    """Per anchor and cohort: open loans, and those whose k-th instalment went ``dpd``+ days late.
 
     The k-th instalment is the k-th distinct tenor; a tenor repeated with
     different values is bad when any of its rows is.  Each loan's schedule is
@@ -203,8 +189,7 @@ def vintage_bad_rate(ctx: Context, dpd: int = 30) -> DataFrame:
     schedule = per_tenor.groupBy(*K, "loan_id").agg(
         F.array_sort(F.collect_list(F.struct("tenor", "delay"))).alias("sched"))
     j = loans.join(schedule, [*K, "loan_id"], "left")
-    aggs = [F.count(F.lit(1)).alias("open_rows")]
-    month = F.trunc(F.col(AS_OF), "month")
+    aggs = []
     for name, k, a, b, product in VINTAGES:
         lo = midnight(F.trunc(F.add_months(F.col(AS_OF), -b), "month"))
         hi = midnight(F.trunc(F.add_months(F.col(AS_OF), -a), "month"))
@@ -214,13 +199,17 @@ def vintage_bad_rate(ctx: Context, dpd: int = 30) -> DataFrame:
                                          F.lit(False))
         kth = F.when(F.size("sched") >= k, F.element_at("sched", k)["delay"])
         bad = cohort & F.coalesce(kth >= dpd, F.lit(False))
-        aggs += [F.count_if(cohort).alias(f"n_{name}"), F.count_if(bad).alias(f"b_{name}")]
-    del month
-    agg = j.groupBy(K).agg(*aggs)
-    base = ctx.finish(_loan_presence(ctx), agg)
-    cols = []
+        aggs += [F.count_if(cohort).alias(f"vn_{name}"), F.count_if(bad).alias(f"vb_{name}")]
+    return j.groupBy(*K).agg(*aggs)
+
+
+def vintage_bad_rate(ctx: Context, p: Parts) -> list[Column]:
+    """Share of a monthly cohort of open loans whose k-th instalment went 30+ days late."""
+    p.frame("vintage", lambda: _vintage_frame(ctx))
+    has = has_loans(p)
+    out = []
     for name, *_ in VINTAGES:
-        n, b = _nz(F.col(f"n_{name}")), _nz(F.col(f"b_{name}"))
+        n, b = _nz(F.col(f"vn_{name}")), _nz(F.col(f"vb_{name}"))
         v_ = F.when(n > 0, b.cast("double") / n).otherwise(F.lit(0.0))
-        cols.append(F.when(_has("loan_rows"), v_).otherwise(F.lit(-1.0)).alias(name))
-    return base.select(*K, *cols)
+        out.append(F.when(has, v_).otherwise(F.lit(-1.0)).alias(name))
+    return out

@@ -1,9 +1,10 @@
 """Payment-flow features: inflow, refunds, quiet days, growth, rolling extremes.
 
 Sources are successful payments (status exactly the success code) visible at
-``T`` and settled refunds.  Most features are evaluated on the shared daily
-rollup (``Context.payment_days`` / ``Context.net_days``): one shuffle of a few
-rows per store and day, after map-side partial aggregation.
+``T`` and settled refunds.  Almost everything is an aggregate over the shared
+daily rollup (``pay_days`` / ``net_days``), one small row per store and day
+produced after map-side partial aggregation; all windows of all payment
+features become columns of one aggregation over it.
 
 Fallbacks: ``-1`` when the store has no visible source rows, ``0`` for an
 empty window, unless a feature states otherwise.
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arith import ratio
 from riskloom.functions.windows import (Span, Window, closed, prior_trailing, spans,
-                                        trailing, up_to)
+                                        trailing)
 from riskloom.operators.asof import AS_OF
 from riskloom.operators.rollups import DAY
 from riskloom.plans.context import KEY, K, Context
+from riskloom.plans.parts import Parts, run
+
 
 def AS() -> Column:
     return F.col(AS_OF)
@@ -34,10 +37,6 @@ def _nz(c: Column) -> Column:
     return F.coalesce(c, F.lit(0))
 
 
-def _has(col: str) -> Column:
-    return _nz(F.col(col)) > 0
-
-
 def _bucket(w: Window, name: str) -> Column:
     return w.day_total(D(), F.col(f"{name}_mid"), F.col(f"{name}_rest"))
 
@@ -50,231 +49,219 @@ def _fallback(has: Column, value: Column, missing=-1) -> Column:
     return F.when(has, value).otherwise(F.lit(missing))
 
 
-# ---------------------------------------------------------------------------
-# daily series and quiet days
-# ---------------------------------------------------------------------------
+# -- named aggregates over the daily rollups ---------------------------------
 
-def daily_inflow_series(ctx: Context) -> DataFrame:
-    """Zero-filled daily totals per store from its first to its last visible payment day."""
-    days = ctx.payment_days.select(
-        *K, DAY, (F.col("amt_mid") + F.col("amt_rest")).alias("total"),
-        (F.col("n_mid") + F.col("n_rest")).alias("payments"))
-    span = days.groupBy(K).agg(F.min(DAY).alias("first"), F.max(DAY).alias("last"))
-    spine = span.select(*K, F.explode(F.sequence("first", "last")).alias(DAY))
-    out = spine.join(days, [*K, DAY], "left")
-    return out.select(*K, DAY,
-                      _nz(F.col("total")).cast("decimal(28,2)").alias("total"),
-                      _nz(F.col("payments")).cast("bigint").alias("payments"))
+def _win(kind: str, label: str) -> Window:
+    s = Span.parse(label)
+    return {"W": trailing, "C": closed, "PW": prior_trailing}[kind](AS(), s)
+
+
+def has_payments(p: Parts) -> Column:
+    """Whether the store has any visible successful payment."""
+    return _nz(p.agg("pay_days", "rows", lambda: F.sum(F.col("n_mid") + F.col("n_rest")))) > 0
+
+
+def rows_in(p: Parts, kind: str, label: str) -> Column:
+    return _nz(p.agg("pay_days", f"n_{kind}{label}", lambda: F.sum(_rows_in(_win(kind, label)))))
+
+
+def amount_in(p: Parts, kind: str, label: str) -> Column:
+    return _nz(p.agg("pay_days", f"a_{kind}{label}", lambda: F.sum(_bucket(_win(kind, label), "amt"))))
 
 
-def _active_day_count(ctx: Context, name: str, spans_: list[Span], test) -> DataFrame:
-    """Per anchor and span: dates whose window-restricted value passes ``test``."""
-    aggs = [F.sum(F.col("n_mid") + F.col("n_rest")).alias("rows")]
-    for s in spans_:
-        w = trailing(AS(), s)
-        aggs.append(F.count_if(test(w)).alias(f"hit_{s.label}"))
-    return ctx.payment_days.groupBy(K).agg(*aggs)
+def dates_with(p: Parts, label: str, test: str, threshold: float = 0) -> Column:
+    """Dates whose in-window value passes ``test``: 'any' row, total 'pos' (> 0) or 'ge' threshold."""
+    def build() -> Column:
+        w = _win("W", label)
+        cond = {"any": lambda: _rows_in(w) > 0, "pos": lambda: _bucket(w, "amt") > 0,
+                "ge": lambda: _bucket(w, "amt") >= threshold}[test]()
+        return F.count_if(cond)
 
+    name = f"d{test}{'' if test != 'ge' else int(threshold)}_{label}"
+    return _nz(p.agg("pay_days", name, build))
 
-def _quiet_days(ctx: Context, prefix: str, texts, test) -> DataFrame:
-    ss = spans(*texts)
-    base = ctx.finish(_active_day_count(ctx, prefix, ss, test))
-    cols = [_fallback(_has("rows"), s.days(AS()) - _nz(F.col(f"hit_{s.label}"))).cast("bigint")
-            .alias(f"{prefix}_{s.label}") for s in ss]
-    return base.select(*K, *cols)
 
+def days_of(label: str) -> Column:
+    return Span.parse(label).days(AS())
 
-def inactive_days(ctx: Context) -> DataFrame:
+
+# ---------------------------------------------------------------------------
+# quiet days
+# ---------------------------------------------------------------------------
+
+def _quiet(p: Parts, prefix: str, labels, test: str, threshold: float = 0) -> list[Column]:
+    has = has_payments(p)
+    return [_fallback(has, days_of(lab) - dates_with(p, lab, test, threshold)).cast("bigint")
+            .alias(f"{prefix}_{lab}") for lab in labels]
+
+
+def inactive_days(ctx: Context, p: Parts) -> list[Column]:
     """``days(n)`` minus the dates with any successful payment in ``W(n)``; 1 and 3 months."""
-    return _quiet_days(ctx, "inactive_days", ["1m", "3m"], lambda w: _rows_in(w) > 0)
+    return _quiet(p, "inactive_days", ["1m", "3m"], "any")
 
 
-def zero_inflow_days(ctx: Context) -> DataFrame:
+def zero_inflow_days(ctx: Context, p: Parts) -> list[Column]:
     """``days(n)`` minus the dates whose in-window total is above 0; 7d, 14d, 1m, 3m."""
-    return _quiet_days(ctx, "zero_inflow_days", ["7d", "14d", "1m", "3m"],
-                       lambda w: _bucket(w, "amt") > 0)
+    return _quiet(p, "zero_inflow_days", ["7d", "14d", "1m", "3m"], "pos")
 
 
-def low_inflow_days(ctx: Context, threshold: float = 1000) -> DataFrame:
-    """``days(n)`` minus the dates whose in-window total reaches ``threshold``; 1-12 months."""
-    return _quiet_days(ctx, "low_inflow_days", ["1m", "3m", "6m", "12m"],
-                       lambda w: _bucket(w, "amt") >= threshold)
+def low_inflow_days(ctx: Context, p: Parts, threshold: float = 1000) -> list[Column]:
+    """``days(n)`` minus the dates whose in-window total reaches 1000; 1 to 12 months."""
+    return _quiet(p, "low_inflow_days", ["1m", "3m", "6m", "12m"], "ge", threshold)
 
 
 # ---------------------------------------------------------------------------
 # gross sums, counts, means and growth
 # ---------------------------------------------------------------------------
 
-def _gross(ctx: Context, windows: dict[str, Window]) -> DataFrame:
-    """Per anchor: row count and amount sum in each named window, plus totals."""
-    aggs = [F.sum(F.col("n_mid") + F.col("n_rest")).alias("rows")]
-    for name, w in windows.items():
-        aggs.append(F.sum(_rows_in(w)).alias(f"n_{name}"))
-        aggs.append(F.sum(_bucket(w, "amt")).alias(f"a_{name}"))
-    return ctx.payment_days.groupBy(K).agg(*aggs)
-
-
-def payment_count(ctx: Context) -> DataFrame:
+def payment_count(ctx: Context, p: Parts) -> list[Column]:
     """Successful payment rows in ``W(n)``, n of 1, 3, 6, 12 months."""
-    ss = spans("1m", "3m", "6m", "12m")
-    base = ctx.finish(_gross(ctx, {s.label: trailing(AS(), s) for s in ss}))
-    return base.select(*K, *[_fallback(_has("rows"), _nz(F.col(f"n_{s.label}"))).cast("bigint")
-                             .alias(f"payments_{s.label}") for s in ss])
+    has = has_payments(p)
+    return [_fallback(has, rows_in(p, "W", lab)).cast("bigint").alias(f"payments_{lab}")
+            for lab in ("1m", "3m", "6m", "12m")]
 
 
-def calendar_daily_mean(ctx: Context) -> DataFrame:
+def calendar_daily_mean(ctx: Context, p: Parts) -> list[Column]:
     """Gross inflow in ``W(n)`` per calendar day of the span; 1, 3, 12 months."""
-    ss = spans("1m", "3m", "12m")
-    base = ctx.finish(_gross(ctx, {s.label: trailing(AS(), s) for s in ss}))
-    return base.select(*K, *[
-        _fallback(_has("rows"), _nz(F.col(f"a_{s.label}")).cast("double") / s.days(AS()))
-        .cast("double").alias(f"daily_mean_{s.label}") for s in ss])
+    has = has_payments(p)
+    return [_fallback(has, amount_in(p, "W", lab).cast("double") / days_of(lab)).cast("double")
+            .alias(f"daily_mean_{lab}") for lab in ("1m", "3m", "12m")]
 
 
-def payment_amount_growth(ctx: Context) -> DataFrame:
+def payment_amount_growth(ctx: Context, p: Parts) -> list[Column]:
     """``(W - PW) / PW`` of gross inflow; 7 days, 1 and 3 months."""
-    ss = spans("7d", "1m", "3m")
-    wins = {}
-    for s in ss:
-        wins[f"c{s.label}"] = trailing(AS(), s)
-        wins[f"p{s.label}"] = prior_trailing(AS(), s)
-    base = ctx.finish(_gross(ctx, wins))
-    cols = []
-    for s in ss:
-        c, p = F.col(f"a_c{s.label}"), F.col(f"a_p{s.label}")
-        ok = _has("rows") & _has(f"n_c{s.label}") & _has(f"n_p{s.label}")
-        cols.append(F.when(ok, ratio(_nz(c) - _nz(p), _nz(p))).alias(f"amount_growth_{s.label}"))
-    return base.select(*K, *cols)
-
-
-def monthly_means(ctx: Context) -> DataFrame:
+    has = has_payments(p)
+    out = []
+    for lab in ("7d", "1m", "3m"):
+        c, pr = amount_in(p, "W", lab), amount_in(p, "PW", lab)
+        ok = has & (rows_in(p, "W", lab) > 0) & (rows_in(p, "PW", lab) > 0)
+        out.append(F.when(ok, ratio(c - pr, pr)).alias(f"amount_growth_{lab}"))
+    return out
+
+
+def _monthly_means(p: Parts) -> tuple[Column, Column]:
     """Lifetime mean monthly gross inflow ``a`` and the same up to ``T - 1 month`` ``b``."""
     cut = Span(1, "m").back(AS())
     month = F.trunc(D(), "month")
+    both = F.col("amt_mid") + F.col("amt_rest")
     before = (D() < cut) | ((D() == cut) & (F.col("n_mid") > 0))
-    agg = ctx.payment_days.groupBy(K).agg(
-        F.sum(F.col("amt_mid") + F.col("amt_rest")).alias("sum_all"),
-        F.min(month).alias("m0"), F.max(month).alias("m1"),
-        F.sum(F.when(D() < cut, F.col("amt_mid") + F.col("amt_rest"))
-              .when(D() == cut, F.col("amt_mid"))).alias("sum_b"),
-        F.max(F.when(before, month)).alias("m1_b"),
-        F.sum(F.when(D() < cut, F.col("n_mid") + F.col("n_rest"))
-              .when(D() == cut, F.col("n_mid"))).alias("rows_b"))
-    span_all = F.months_between("m1", "m0").cast("int") + 1
-    span_b = F.months_between("m1_b", "m0").cast("int") + 1
-    return agg.select(*K, (F.col("sum_all").cast("double") / span_all).alias("mean_a"),
-                      F.when(_has("rows_b"), _nz(F.col("sum_b")).cast("double") / span_b)
-                      .alias("mean_b"))
-
-
-def monthly_mean_drift(ctx: Context) -> DataFrame:
+    sum_all = p.agg("pay_days", "sum_all", lambda: F.sum(both))
+    m0 = p.agg("pay_days", "m0", lambda: F.min(month))
+    m1 = p.agg("pay_days", "m1", lambda: F.max(month))
+    sum_b = p.agg("pay_days", "sum_b", lambda: F.sum(F.when(D() < cut, both).when(D() == cut, F.col("amt_mid"))))
+    m1_b = p.agg("pay_days", "m1_b", lambda: F.max(F.when(before, month)))
+    rows_b = p.agg("pay_days", "rows_b", lambda: F.sum(F.when(D() < cut, F.col("n_mid") + F.col("n_rest"))
+                                               .when(D() == cut, F.col("n_mid"))))
+    a = sum_all.cast("double") / (F.months_between(m1, m0).cast("int") + 1)
+    b = F.when(_nz(rows_b) > 0, _nz(sum_b).cast("double") / (F.months_between(m1_b, m0).cast("int") + 1))
+    return a, b
+
+
+def monthly_mean_drift(ctx: Context, p: Parts) -> list[Column]:
     """``(a - b) / b`` of lifetime mean monthly inflow with and without the last month."""
-    base = ctx.finish(monthly_means(ctx))
-    a, b = F.col("mean_a"), F.col("mean_b")
-    value = F.when(a.isNotNull() & b.isNotNull(), ratio(a - b, b))
-    return base.select(*K, value.alias("monthly_mean_drift"))
+    a, b = _monthly_means(p)
+    return [F.when(a.isNotNull() & b.isNotNull(), ratio(a - b, b)).alias("monthly_mean_drift")]
+
 
+def _active_frame(ctx: Context) -> DataFrame:
+    days = ctx.payment_days
+    return days.groupBy(*K).agg(F.count_distinct(F.trunc(D(), "month")).alias("pay_active_months"))
 
-def active_period_means(ctx: Context) -> DataFrame:
+
+def active_period_means(ctx: Context, p: Parts) -> list[Column]:
     """Successful payment count and amount per active day and per active month."""
-    days = ctx.payment_days.select(*K, DAY, (F.col("n_mid") + F.col("n_rest")).alias("n"),
-                                   (F.col("amt_mid") + F.col("amt_rest")).alias("a"))
-    agg = days.groupBy(K).agg(
-        F.sum("n").alias("rows"), F.sum("a").alias("amt"), F.count(F.lit(1)).alias("active_days"),
-        F.count_distinct(F.trunc(D(), "month")).alias("active_months"))
-    base = ctx.finish(agg)
-    has = _has("rows")
-    r, a = F.col("rows").cast("double"), F.col("amt").cast("double")
-    return base.select(*K,
-                       F.when(has, r / F.col("active_days")).alias("daily_count"),
-                       F.when(has, a / F.col("active_days")).alias("daily_amount"),
-                       F.when(has, r / F.col("active_months")).alias("monthly_count"),
-                       F.when(has, a / F.col("active_months")).alias("monthly_amount"))
-
-
-def amount_variance(ctx: Context, texts=("3d", "7d", "1m", "3m"), prefix="variance") -> DataFrame:
+    rows = p.agg("pay_days", "rows", lambda: F.sum(F.col("n_mid") + F.col("n_rest")))
+    amt = p.agg("pay_days", "sum_all", lambda: F.sum(F.col("amt_mid") + F.col("amt_rest")))
+    active_days = p.agg("pay_days", "active_days", lambda: F.count(F.lit(1)))
+    p.frame("pay_active_months", lambda: _active_frame(ctx))
+    months = F.col("pay_active_months")
+    has = _nz(rows) > 0
+    r, a = rows.cast("double"), amt.cast("double")
+    return [F.when(has, r / active_days).alias("daily_count"),
+            F.when(has, a / active_days).alias("daily_amount"),
+            F.when(has, r / months).alias("monthly_count"),
+            F.when(has, a / months).alias("monthly_amount")]
+
+
+def amount_variance(ctx: Context, p: Parts, labels=("3d", "7d", "1m", "3m"),
+                    prefix="variance") -> list[Column]:
     """Population variance of single successful amounts in ``C(n)``.
 
     Computed from exact decimal sums and sums of squares on the daily rollup:
     ``(n * sum(x^2) - sum(x)^2) / n^2``.
     """
-    ss = spans(*texts)
-    aggs = [F.sum(F.col("n_mid") + F.col("n_rest")).alias("rows")]
-    for s in ss:
-        w = closed(AS(), s)
-        aggs += [F.sum(_bucket(w, "cnt")).alias(f"c_{s.label}"),
-                 F.sum(_bucket(w, "amt")).alias(f"a_{s.label}"),
-                 F.sum(_bucket(w, "sq")).alias(f"q_{s.label}")]
-    base = ctx.finish(ctx.payment_days.groupBy(K).agg(*aggs))
-    cols = []
-    for s in ss:
-        c, a, q = (F.col(f"{x}_{s.label}") for x in "caq")
+    has = has_payments(p)
+    out = []
+    for lab in labels:
+        w = _win("C", lab)
+        c = _nz(p.agg("pay_days", f"c_C{lab}", lambda: F.sum(_bucket(w, "cnt"))))
+        a = p.agg("pay_days", f"a_C{lab}", lambda: F.sum(_bucket(w, "amt")))
+        q = p.agg("pay_days", f"q_C{lab}", lambda: F.sum(_bucket(w, "sq")))
         num = (c.cast("decimal(20,0)") * q - a * a).cast("double")
         var = num / (c.cast("double") * c.cast("double"))
-        cols.append(_fallback(_has("rows") & _has(f"c_{s.label}"), var).cast("double")
-                    .alias(f"{prefix}_{s.label}"))
-    return base.select(*K, *cols)
+        out.append(_fallback(has & (c > 0), var).cast("double").alias(f"{prefix}_{lab}"))
+    return out
 
 
-def payment_order_growth(ctx: Context) -> DataFrame:
-    """``(W - PW) / PW`` of distinct paid orders; 7 days, 1 and 3 months."""
+ORDER_SPANS = ("7d", "1m", "3m")
+
+
+def _order_rollup(ctx: Context) -> DataFrame:
     from riskloom.operators.rollups import entity_flags
-    ss = spans("7d", "1m", "3m")
-    t = F.col("created_at")
-    flags = {}
-    for s in ss:
-        flags[f"c{s.label}"] = trailing(AS(), s).rows(t)
-        flags[f"p{s.label}"] = prior_trailing(AS(), s).rows(t)
-    orders = entity_flags(ctx.payments, K, "order_no", flags)
-    agg = orders.groupBy(K).agg(F.count(F.lit(1)).alias("orders"),
-                                *[F.count_if(F.col(n)).alias(n) for n in flags])
-    rows = ctx.payments.groupBy(K).agg(F.count(F.lit(1)).alias("rows"))
-    base = ctx.finish(rows, agg)
-    cols = []
-    for s in ss:
-        c, p = _nz(F.col(f"c{s.label}")), _nz(F.col(f"p{s.label}"))
-        ok = _has("rows") & (c > 0) & (p > 0)
-        cols.append(F.when(ok, ratio(c - p, p)).alias(f"order_growth_{s.label}"))
-    return base.select(*K, *cols)
+    key = "_order_rollup"
+    if key not in ctx.__dict__:
+        t = F.col("created_at")
+        flags = {}
+        for lab in ORDER_SPANS:
+            flags[f"c{lab}"] = trailing(AS(), Span.parse(lab)).rows(t)
+            flags[f"p{lab}"] = prior_trailing(AS(), Span.parse(lab)).rows(t)
+        ctx.__dict__[key] = entity_flags(ctx.payments, K, "order_no", flags)
+    return ctx.__dict__[key]
+
+
+def payment_order_growth(ctx: Context, p: Parts) -> list[Column]:
+    """``(W - PW) / PW`` of distinct paid orders; 7 days, 1 and 3 months."""
+    ctx.register_source("pay_orders", lambda: _order_rollup(ctx))
+    has = has_payments(p)
+    out = []
+    for lab in ORDER_SPANS:
+        c = _nz(p.agg("pay_orders", f"c{lab}", lambda: F.count_if(F.col(f"c{lab}"))))
+        pr = _nz(p.agg("pay_orders", f"p{lab}", lambda: F.count_if(F.col(f"p{lab}"))))
+        out.append(F.when(has & (c > 0) & (pr > 0), ratio(c - pr, pr)).alias(f"order_growth_{lab}"))
+    return out
 
 
 # ---------------------------------------------------------------------------
 # refunds
 # ---------------------------------------------------------------------------
 
-def _refund_counts(ctx: Context, ss: list[Span]) -> DataFrame:
-    t = F.col("created_at")
-    return ctx.settled_refunds.groupBy(K).agg(
-        F.count(F.lit(1)).alias("refund_rows"),
-        *[F.count_if(t > _midnight(s.back(AS()))).alias(f"r_{s.label}") for s in ss])
+def has_refunds(p: Parts) -> Column:
+    return _nz(p.agg("refunds", "rows", lambda: F.count(F.lit(1)))) > 0
 
 
-def _midnight(day: Column) -> Column:
-    return day.cast("timestamp_ntz")
+def refunds_since(p: Parts, label: str) -> Column:
+    start = Span.parse(label).back(AS()).cast("timestamp_ntz")
+    return _nz(p.agg("refunds", f"r_{label}", lambda: F.count_if(F.col("created_at") > start)))
 
 
-def refund_count(ctx: Context) -> DataFrame:
+def refund_count(ctx: Context, p: Parts) -> list[Column]:
     """Settled refunds created after ``T - n``; 1, 3, 6, 12 months."""
-    ss = spans("1m", "3m", "6m", "12m")
-    base = ctx.finish(_refund_counts(ctx, ss))
-    return base.select(*K, *[_fallback(_has("refund_rows"), _nz(F.col(f"r_{s.label}")))
-                             .cast("bigint").alias(f"refunds_{s.label}") for s in ss])
+    has = has_refunds(p)
+    return [_fallback(has, refunds_since(p, lab)).cast("bigint").alias(f"refunds_{lab}")
+            for lab in ("1m", "3m", "6m", "12m")]
 
 
-def refund_rate(ctx: Context) -> DataFrame:
+def refund_rate(ctx: Context, p: Parts) -> list[Column]:
     """Settled refunds per successful payment; 1-12 months and 6-month refunds over 12-month payments."""
-    ss = spans("1m", "3m", "6m", "12m")
-    gross = _gross(ctx, {s.label: trailing(AS(), s) for s in ss})
-    base = ctx.finish(gross, _refund_counts(ctx, ss))
-    ok = _has("rows") & _has("refund_rows")
+    ok = has_payments(p) & has_refunds(p)
 
-    def rate(r: str, p: str) -> Column:
-        rv, pv = _nz(F.col(f"r_{r}")), _nz(F.col(f"n_{p}"))
+    def rate(r: str, n: str) -> Column:
+        rv, pv = refunds_since(p, r), rows_in(p, "W", n)
         return _fallback(ok, F.when(pv > 0, rv.cast("double") / pv).otherwise(F.lit(0.0))).cast("double")
 
-    cols = [rate(s.label, s.label).alias(f"refund_rate_{s.label}") for s in ss]
-    cols.append(rate("6m", "12m").alias("refund_rate_6m_12m"))
-    return base.select(*K, *cols)
+    out = [rate(lab, lab).alias(f"refund_rate_{lab}") for lab in ("1m", "3m", "6m", "12m")]
+    out.append(rate("6m", "12m").alias("refund_rate_6m_12m"))
+    return out
 
 
 # ---------------------------------------------------------------------------
@@ -289,95 +276,98 @@ def net_of_refunds(ctx: Context) -> DataFrame:
         F.col("net").cast("decimal(29,2)").alias("net"))
 
 
-NET_SPANS = ("month", "3d", "14d", "3m", "6m", "12m", "24m")
+def _net_win(label: str, year_ago: bool = False) -> Window:
+    w = trailing(AS(), Span.parse(label))
+    return w.shifted_months(12) if year_ago else w
 
 
-def _net(ctx: Context, windows: dict[str, Window]) -> DataFrame:
-    """Per anchor: net sum, non-round net sum, rows and first/last payment date per window."""
-    aggs = [F.sum(F.col("n_mid") + F.col("n_rest")).alias("rows"),
-            F.sum(F.col("net_mid") + F.col("net_rest")).alias("net_all"),
-            F.min(D()).alias("d0_all"), F.max(D()).alias("d1_all")]
-    for name, w in windows.items():
-        n = _rows_in(w)
-        aggs += [F.sum(n).alias(f"n_{name}"),
-                 F.sum(_bucket(w, "net")).alias(f"net_{name}"),
-                 F.sum(_bucket(w, "nr")).alias(f"nr_{name}"),
-                 F.min(F.when(n > 0, D())).alias(f"d0_{name}"),
-                 F.max(F.when(n > 0, D())).alias(f"d1_{name}")]
-    return ctx.net_days.groupBy(K).agg(*aggs)
+def net_rows(p: Parts, label: str, year_ago: bool = False) -> Column:
+    key = f"n_{'Y' if year_ago else ''}{label}"
+    return _nz(p.agg("net_days", key, lambda: F.sum(_rows_in(_net_win(label, year_ago)))))
 
 
-def _has_pay_or_refund() -> Column:
-    return _has("pay_rows") | _has("refund_rows")
+def net_sum(p: Parts, label: str, part: str = "net", year_ago: bool = False) -> Column:
+    key = f"{part}_{'Y' if year_ago else ''}{label}"
+    return _nz(p.agg("net_days", key, lambda: F.sum(_bucket(_net_win(label, year_ago), part))))
 
 
-def net_inflow(ctx: Context) -> DataFrame:
+def net_prior(p: Parts, label: str) -> tuple[Column, Column]:
+    w = prior_trailing(AS(), Span.parse(label))
+    return (_nz(p.agg("net_days", f"n_P{label}", lambda: F.sum(_rows_in(w)))),
+            _nz(p.agg("net_days", f"net_P{label}", lambda: F.sum(_bucket(w, "net")))))
+
+
+def _has_net(p: Parts) -> Column:
+    return _nz(p.agg("net_days", "rows", lambda: F.sum(F.col("n_mid") + F.col("n_rest")))) > 0
+
+
+def _has_pay_or_refund(p: Parts) -> Column:
+    return has_payments(p) | has_refunds(p)
+
+
+NET_SPANS = ("month", "3d", "14d", "3m", "6m", "12m", "24m")
+
+
+def net_inflow(ctx: Context, p: Parts) -> list[Column]:
     """Net inflow this month and over 3d, 14d, 3m, 6m, 12m, 24m."""
-    ss = spans(*NET_SPANS)
-    base = ctx.finish(ctx.payment_presence, _net(ctx, {s.label: trailing(AS(), s) for s in ss}))
-    return base.select(*K, *[_fallback(_has_pay_or_refund(), _nz(F.col(f"net_{s.label}")))
-                             .cast("double").alias(f"net_inflow_{s.label}") for s in ss])
+    has = _has_pay_or_refund(p)
+    return [_fallback(has, net_sum(p, lab)).cast("double").alias(f"net_inflow_{lab}") for lab in NET_SPANS]
 
 
-def net_inflow_non_round(ctx: Context) -> DataFrame:
-    """Net inflow without payments whose net is a multiple of 10000; month, 14d-24m."""
-    ss = spans("month", "14d", "3m", "6m", "12m", "24m")
-    base = ctx.finish(ctx.payment_presence, _net(ctx, {s.label: trailing(AS(), s) for s in ss}))
-    return base.select(*K, *[_fallback(_has_pay_or_refund(), _nz(F.col(f"nr_{s.label}")))
-                             .cast("double").alias(f"non_round_{s.label}") for s in ss])
+def net_inflow_non_round(ctx: Context, p: Parts) -> list[Column]:
+    """Net inflow without payments whose net is a multiple of 10000; month, 14d to 24m."""
+    has = _has_pay_or_refund(p)
+    return [_fallback(has, net_sum(p, lab, "nr")).cast("double").alias(f"non_round_{lab}")
+            for lab in ("month", "14d", "3m", "6m", "12m", "24m")]
 
 
-def _daily_mean(net: str, d0: str, d1: str) -> Column:
-    span = F.datediff(F.col(d1), F.col(d0)) + 1
-    return F.col(net).cast("double") / span
+def _mean_daily(p: Parts, label: str | None) -> Column:
+    if label is None:
+        net = p.agg("net_days", "net_all", lambda: F.sum(F.col("net_mid") + F.col("net_rest")))
+        d0 = p.agg("net_days", "d0_all", lambda: F.min(D()))
+        d1 = p.agg("net_days", "d1_all", lambda: F.max(D()))
+    else:
+        w = _net_win(label)
+        net = net_sum(p, label)
+        d0 = p.agg("net_days", f"d0_{label}", lambda: F.min(F.when(_rows_in(w) > 0, D())))
+        d1 = p.agg("net_days", f"d1_{label}", lambda: F.max(F.when(_rows_in(w) > 0, D())))
+    return net.cast("double") / (F.datediff(d1, d0) + 1)
 
 
-def daily_mean_vs_lifetime(ctx: Context) -> DataFrame:
+def daily_mean_vs_lifetime(ctx: Context, p: Parts) -> list[Column]:
     """Mean daily net inside recent windows over the lifetime mean daily net."""
-    ss = spans("month", "3d", "14d", "3m")
-    base = ctx.finish(_net(ctx, {s.label: trailing(AS(), s) for s in ss}))
-    life = _daily_mean("net_all", "d0_all", "d1_all")
-    cols = []
-    for s in ss:
-        mean = _daily_mean(f"net_{s.label}", f"d0_{s.label}", f"d1_{s.label}")
-        den = life + F.lit(0.000001) if s.label == "3m" else life
-        v = F.when(~_has(f"n_{s.label}"), F.lit(0.0)).otherwise(ratio(mean, den))
-        cols.append(_fallback(_has("rows"), v).cast("double").alias(f"daily_vs_life_{s.label}"))
-    return base.select(*K, *cols)
-
-
-def year_over_year(ctx: Context) -> DataFrame:
+    life = _mean_daily(p, None)
+    has = _has_net(p)
+    out = []
+    for lab in ("month", "3d", "14d", "3m"):
+        den = life + F.lit(0.000001) if lab == "3m" else life
+        v = F.when(net_rows(p, lab) == 0, F.lit(0.0)).otherwise(ratio(_mean_daily(p, lab), den))
+        out.append(_fallback(has, v).cast("double").alias(f"daily_vs_life_{lab}"))
+    return out
+
+
+def year_over_year(ctx: Context, p: Parts) -> list[Column]:
     """Net inflow in recent windows over the same windows a year earlier."""
-    ss = spans("month", "14d", "3m", "6m", "12m")
-    wins = {}
-    for s in ss:
-        w = trailing(AS(), s)
-        wins[s.label] = w
-        wins[f"y{s.label}"] = w.shifted_months(12)
-    base = ctx.finish(_net(ctx, wins))
-    cols = []
-    for s in ss:
-        cur, ago = F.col(f"net_{s.label}"), F.col(f"net_y{s.label}")
-        den = ago + F.lit(0.000001) if s.label == "3m" else ago
-        ok = _has("rows") & _has(f"n_{s.label}") & _has(f"n_y{s.label}")
-        cols.append(F.when(ok, ratio(cur, den)).alias(f"yoy_{s.label}"))
-    return base.select(*K, *cols)
-
-
-def net_growth(ctx: Context) -> DataFrame:
+    has = _has_net(p)
+    out = []
+    for lab in ("month", "14d", "3m", "6m", "12m"):
+        cur, ago = net_sum(p, lab), net_sum(p, lab, year_ago=True)
+        den = ago + F.lit(0.000001) if lab == "3m" else ago
+        ok = has & (net_rows(p, lab) > 0) & (net_rows(p, lab, True) > 0)
+        out.append(F.when(ok, ratio(cur, den)).alias(f"yoy_{lab}"))
+    return out
+
+
+def net_growth(ctx: Context, p: Parts) -> list[Column]:
     """``(W - PW) / PW`` of net inflow for 3 and 6 months."""
-    ss = spans("3m", "6m")
-    wins = {}
-    for s in ss:
-        wins[s.label] = trailing(AS(), s)
-        wins[f"p{s.label}"] = prior_trailing(AS(), s)
-    base = ctx.finish(_net(ctx, wins))
-    cols = []
-    for s in ss:
-        c, p = F.col(f"net_{s.label}"), F.col(f"net_p{s.label}")
-        ok = _has("rows") & _has(f"n_{s.label}") & _has(f"n_p{s.label}")
-        cols.append(F.when(ok, ratio(c - p, p)).alias(f"net_growth_{s.label}"))
-    return base.select(*K, *cols)
+    has = _has_net(p)
+    out = []
+    for lab in ("3m", "6m"):
+        c = net_sum(p, lab)
+        pn, pr = net_prior(p, lab)
+        ok = has & (net_rows(p, lab) > 0) & (pn > 0)
+        out.append(F.when(ok, ratio(c - pr, pr)).alias(f"net_growth_{lab}"))
+    return out
 
 
 # ---------------------------------------------------------------------------
@@ -389,53 +379,51 @@ ROLLING_PAIRS = (("1m", 1, ("max",)), ("1m", 3, ("max", "min")), ("3m", 3, ("max
                  ("6m", 14, ("max", "min")))
 
 
-def rolling_extremes(ctx: Context, pairs=ROLLING_PAIRS) -> DataFrame:
+def rolling_frame(ctx: Context, pairs=ROLLING_PAIRS, prefix: str = "ext_") -> DataFrame:
     """Max/min of ``k``-day rolling gross sums on each window's zero-filled spine.
 
     One spine per anchor covers the longest window, from its first to its
     last payment date; shorter windows (same end) are columns on it, each
     zero outside its own window, so all rolling sums come from one sorted
-    window pass over at most a few hundred days per anchor.  Results are
-    ``ext_{max|min}_{n}_{k}``; anchors with an empty window get 0.
+    window pass over at most a few hundred days per anchor.  Output columns
+    are ``{prefix}{max|min}_{n}_{k}``; anchors with payments but an empty window
+    get NULL here and 0 after the fallback.
     """
-    labels = sorted({p[0] for p in pairs}, key=lambda t: Span.parse(t).n)
+    labels = sorted({pr[0] for pr in pairs}, key=lambda t: Span.parse(t).n)
     wins = {lab: trailing(AS(), Span.parse(lab)) for lab in labels}
     longest = labels[-1]
     days = ctx.payment_days
-    bounds = days.groupBy(K).agg(*[
+    edges = [F.col(f"{e}_{lab}") for lab in labels for e in ("first", "last")]
+    bounds = days.groupBy(*K).agg(*[
         agg(F.when(_rows_in(w) > 0, D())).alias(f"{edge}_{lab}")
         for lab, w in wins.items() for edge, agg in (("first", F.min), ("last", F.max))])
     spine = bounds.where(F.col(f"first_{longest}").isNotNull()).select(
-        *K, *[F.col(f"{e}_{lab}") for lab in labels for e in ("first", "last")],
-        F.explode(F.sequence(F.col(f"first_{longest}"), F.col(f"last_{longest}"))).alias(DAY))
+        *K, *edges, F.explode(F.sequence(F.col(f"first_{longest}"), F.col(f"last_{longest}"))).alias(DAY))
     series = spine.join(days, [*K, DAY], "left").select(
-        *K, DAY, *[F.col(f"{e}_{lab}") for lab in labels for e in ("first", "last")],
-        *[_nz(_bucket(w, "amt")).alias(f"t_{lab}") for lab, w in wins.items()])
+        *K, DAY, *edges, *[_nz(_bucket(w, "amt")).alias(f"t_{lab}") for lab, w in wins.items()])
     order = SparkWindow.partitionBy(*K).orderBy(DAY)
     rolled = series.select(
-        *K, DAY, *[F.col(f"{e}_{lab}") for lab in labels for e in ("first", "last")],
-        *[F.sum(f"t_{n}").over(order.rowsBetween(1 - k, 0)).alias(f"r_{n}_{k}")
-          for n, k, _ in pairs])
+        *K, DAY, *edges,
+        *[F.sum(f"t_{n}").over(order.rowsBetween(1 - k, 0)).alias(f"r_{n}_{k}") for n, k, _ in pairs])
     aggs = []
     for n, k, kinds in pairs:
         inside = D().between(F.col(f"first_{n}"), F.col(f"last_{n}"))
         for kind in kinds:
             fn = F.max if kind == "max" else F.min
-            aggs.append(_nz(fn(F.when(inside, F.col(f"r_{n}_{k}")))).cast("double")
-                        .alias(f"ext_{kind}_{n}_{k}"))
-    return rolled.groupBy(K).agg(*aggs)
+            aggs.append(fn(F.when(inside, F.col(f"r_{n}_{k}"))).cast("double").alias(f"{prefix}{kind}_{n}_{k}"))
+    return rolled.groupBy(*K).agg(*aggs)
+
 
+def _extreme(p: Parts, ctx: Context, kind: str, n: str, k: int) -> Column:
+    p.frame("rolling", lambda: rolling_frame(ctx))
+    return _nz(F.col(f"ext_{kind}_{n}_{k}"))
 
-def rolling_extreme(ctx: Context) -> DataFrame:
+
+def rolling_extreme(ctx: Context, p: Parts) -> list[Column]:
     """Largest and smallest k-day rolling gross inflow in trailing 1, 3, 6-month windows."""
-    base = ctx.finish(ctx.payments.groupBy(K).agg(F.count(F.lit(1)).alias("rows")),
-                      rolling_extremes(ctx))
-    cols = []
-    for n, k, kinds in ROLLING_PAIRS:
-        for kind in kinds:
-            cols.append(_fallback(_has("rows"), _nz(F.col(f"ext_{kind}_{n}_{k}"))).cast("double")
-                        .alias(f"{kind}_{n}_{k}"))
-    return base.select(*K, *cols)
+    has = has_payments(p)
+    return [_fallback(has, _extreme(p, ctx, kind, n, k)).cast("double").alias(f"{kind}_{n}_{k}")
+            for n, k, kinds in ROLLING_PAIRS for kind in kinds]
 
 
 REL_PAIRS = (("max", "1m", 1), ("max", "1m", 3), ("min", "1m", 3), ("min", "3m", 3),
@@ -443,129 +431,120 @@ REL_PAIRS = (("max", "1m", 1), ("max", "1m", 3), ("min", "1m", 3), ("min", "3m",
              ("max", "6m", 7), ("min", "6m", 7), ("max", "6m", 14), ("min", "6m", 14))
 
 
-def rolling_vs_baseline(ctx: Context) -> DataFrame:
+def rolling_vs_baseline(ctx: Context, p: Parts) -> list[Column]:
     """Rolling extremes over ``k`` times the 12-month calendar daily mean inflow."""
-    s12 = Span(12, "m")
-    gross = _gross(ctx, {"12m": trailing(AS(), s12)})
-    base = ctx.finish(gross, rolling_extremes(ctx))
-    b = _nz(F.col("a_12m")).cast("double") / s12.days(AS())
-    ok = _has("rows") & (b > 0)
-    cols = [_fallback(ok, _nz(F.col(f"ext_{kind}_{n}_{k}")) / (F.lit(k) * b)).cast("double")
+    b = amount_in(p, "W", "12m").cast("double") / days_of("12m")
+    ok = has_payments(p) & (b > 0)
+    return [_fallback(ok, _extreme(p, ctx, kind, n, k) / (F.lit(k) * b)).cast("double")
             .alias(f"rel_{kind}_{n}_{k}") for kind, n, k in REL_PAIRS]
-    return base.select(*K, *cols)
 
 
-def inflow_health_slice(ctx: Context) -> DataFrame:
+def inflow_health_slice(ctx: Context, p: Parts) -> list[Column]:
     """Quiet days in the last three months and the best and worst seven-day takings."""
-    pairs = (("3m", 7, ("max", "min")),)
-    zero = _active_day_count(ctx, "zero", [Span(3, "m")],
-                             lambda w: _bucket(w, "amt") > 0)
-    base = ctx.finish(zero, rolling_extremes(ctx, pairs))
-    has = _has("rows")
-    return base.select(
-        *K,
-        _fallback(has, Span(3, "m").days(AS()) - _nz(F.col("hit_3m"))).cast("bigint").alias("zero_days"),
-        _fallback(has, _nz(F.col("ext_max_3m_7"))).cast("double").alias("best_7d"),
-        _fallback(has, _nz(F.col("ext_min_3m_7"))).cast("double").alias("worst_7d"))
-
-
-def payment_snapshot_3m(ctx: Context) -> DataFrame:
+    p.frame("rolling_3m_7", lambda: rolling_frame(ctx, (("3m", 7, ("max", "min")),), "slice_"))
+    has = has_payments(p)
+    return [_fallback(has, days_of("3m") - dates_with(p, "3m", "pos")).cast("bigint").alias("zero_days"),
+            _fallback(has, _nz(F.col("slice_max_3m_7"))).cast("double").alias("best_7d"),
+            _fallback(has, _nz(F.col("slice_min_3m_7"))).cast("double").alias("worst_7d")]
+
+
+def payment_snapshot_3m(ctx: Context, p: Parts) -> list[Column]:
     """Rows, amount and quiet days of successful payments in the last three months."""
-    s = Span(3, "m")
-    w = trailing(AS(), s)
-    agg = ctx.payment_days.groupBy(K).agg(
-        F.sum(F.col("n_mid") + F.col("n_rest")).alias("rows"),
-        F.sum(_rows_in(w)).alias("n3"), F.sum(_bucket(w, "amt")).alias("a3"),
-        F.count_if(_bucket(w, "amt") > 0).alias("hit3"))
-    base = ctx.finish(agg)
-    has = _has("rows")
-    return base.select(*K,
-                       _fallback(has, _nz(F.col("n3"))).cast("bigint").alias("payments_3m"),
-                       _fallback(has, _nz(F.col("a3"))).cast("double").alias("amount_3m"),
-                       _fallback(has, s.days(AS()) - _nz(F.col("hit3"))).cast("bigint")
-                       .alias("zero_days_3m"))
+    has = has_payments(p)
+    return [_fallback(has, rows_in(p, "W", "3m")).cast("bigint").alias("payments_3m"),
+            _fallback(has, amount_in(p, "W", "3m")).cast("double").alias("amount_3m"),
+            _fallback(has, days_of("3m") - dates_with(p, "3m", "pos")).cast("bigint").alias("zero_days_3m")]
 
 
 # ---------------------------------------------------------------------------
 # payments against lending
 # ---------------------------------------------------------------------------
 
-def _lending(ctx: Context, windows: dict[str, Window]) -> DataFrame:
+def has_loans(p: Parts) -> Column:
+    return _nz(p.agg("loans", "rows", lambda: F.count(F.lit(1)))) > 0
+
+
+def lent_in(p: Parts, label: str) -> tuple[Column, Column]:
+    """Rows and amount of visible loans (test product excluded) in ``W(n)``."""
+    w = trailing(AS(), Span.parse(label))
     t = F.col("loan_at")
-    return ctx.loans.groupBy(K).agg(
-        F.count(F.lit(1)).alias("loan_rows"),
-        F.sum("amount").alias("lent_all"), F.min(F.trunc(F.to_date(t), "month")).alias("lm0"),
-        F.max(F.trunc(F.to_date(t), "month")).alias("lm1"),
-        *[F.count_if(w.rows(t)).alias(f"ln_{name}") for name, w in windows.items()],
-        *[F.sum(F.when(w.rows(t), F.col("amount"))).alias(f"la_{name}") for name, w in windows.items()])
+    return (_nz(p.agg("loans", f"n_W{label}", lambda: F.count_if(w.rows(t)))),
+            _nz(p.agg("loans", f"a_W{label}", lambda: F.sum(F.when(w.rows(t), F.col("amount"))))))
 
 
-def disbursed_scaled(ctx: Context) -> DataFrame:
+def disbursed_scaled(ctx: Context, p: Parts) -> list[Column]:
     """Loan amount disbursed in ``W(n)`` in units of ten thousand; 7d, 14d, 1m, 3m."""
-    ss = spans("7d", "14d", "1m", "3m")
-    base = ctx.finish(_lending(ctx, {s.label: trailing(AS(), s) for s in ss}))
-    return base.select(*K, *[
-        _fallback(_has("loan_rows"), _nz(F.col(f"la_{s.label}")).cast("double") / 10000)
-        .cast("double").alias(f"disbursed_{s.label}") for s in ss])
+    has = has_loans(p)
+    return [_fallback(has, lent_in(p, lab)[1].cast("double") / 10000).cast("double")
+            .alias(f"disbursed_{lab}") for lab in ("7d", "14d", "1m", "3m")]
 
 
-def inflow_to_lending(ctx: Context) -> DataFrame:
+def inflow_to_lending(ctx: Context, p: Parts) -> list[Column]:
     """Successful inflow over loan disbursement in ``W(n)``; 7d, 1m, 3m."""
-    ss = spans("7d", "1m", "3m")
-    wins = {s.label: trailing(AS(), s) for s in ss}
-    base = ctx.finish(_gross(ctx, wins), _lending(ctx, wins))
-    cols = []
-    for s in ss:
-        inflow, lent = _nz(F.col(f"a_{s.label}")), _nz(F.col(f"la_{s.label}"))
-        both_empty = ~_has(f"n_{s.label}") & ~_has(f"ln_{s.label}")
-        ok = _has("rows") & _has("loan_rows") & ~both_empty
-        cols.append(_fallback(ok, ratio(inflow, lent)).cast("double")
-                    .alias(f"inflow_to_lending_{s.label}"))
-    return base.select(*K, *cols)
-
-
-def monthly_coverage(ctx: Context) -> DataFrame:
+    out = []
+    for lab in ("7d", "1m", "3m"):
+        ln, la = lent_in(p, lab)
+        both_empty = (rows_in(p, "W", lab) == 0) & (ln == 0)
+        ok = has_payments(p) & has_loans(p) & ~both_empty
+        out.append(_fallback(ok, ratio(amount_in(p, "W", lab), la)).cast("double")
+                   .alias(f"inflow_to_lending_{lab}"))
+    return out
+
+
+def monthly_coverage(ctx: Context, p: Parts) -> list[Column]:
     """Lifetime mean monthly inflow over lifetime mean monthly lending."""
-    pay = ctx.payment_days.groupBy(K).agg(
-        F.sum(F.col("n_mid") + F.col("n_rest")).alias("rows"),
-        F.sum(F.col("amt_mid") + F.col("amt_rest")).alias("inflow_all"),
-        F.min(F.trunc(D(), "month")).alias("pm0"), F.max(F.trunc(D(), "month")).alias("pm1"))
-    base = ctx.finish(pay, _lending(ctx, {}))
-    inflow_mean = (_nz(F.col("inflow_all")).cast("double")
-                   / (F.months_between("pm1", "pm0").cast("int") + 1))
-    lend_mean = (_nz(F.col("lent_all")).cast("double")
-                 / (F.months_between("lm1", "lm0").cast("int") + 1))
-    value = (F.when(~_has("rows") | ~_has("loan_rows"), F.lit(None).cast("double"))
+    inflow = p.agg("pay_days", "sum_all", lambda: F.sum(F.col("amt_mid") + F.col("amt_rest")))
+    pm0 = p.agg("pay_days", "m0", lambda: F.min(F.trunc(D(), "month")))
+    pm1 = p.agg("pay_days", "m1", lambda: F.max(F.trunc(D(), "month")))
+    month = F.trunc(F.to_date("loan_at"), "month")
+    lent = p.agg("loans", "sum_all", lambda: F.sum("amount"))
+    lm0 = p.agg("loans", "m0", lambda: F.min(month))
+    lm1 = p.agg("loans", "m1", lambda: F.max(month))
+    inflow_mean = _nz(inflow).cast("double") / (F.months_between(pm1, pm0).cast("int") + 1)
+    lend_mean = _nz(lent).cast("double") / (F.months_between(lm1, lm0).cast("int") + 1)
+    value = (F.when(~has_payments(p) | ~has_loans(p), F.lit(None).cast("double"))
              .when(lend_mean == 0, F.lit(-1.0))
              .otherwise(inflow_mean / lend_mean))
-    return base.select(*K, value.alias("monthly_coverage"))
+    return [value.alias("monthly_coverage")]
 
 
-def idle_vs_lending(ctx: Context) -> DataFrame:
+def idle_vs_lending(ctx: Context, p: Parts) -> list[Column]:
     """Zero-inflow days per ten thousand lent, and the inverse; 7d, 14d, 1m, 3m."""
-    ss = spans("7d", "14d", "1m", "3m")
-    zero = _active_day_count(ctx, "z", ss, lambda w: _bucket(w, "amt") > 0)
-    base = ctx.finish(zero, _lending(ctx, {s.label: trailing(AS(), s) for s in ss}))
-    cols_a, cols_b = [], []
-    for s in ss:
-        z = (s.days(AS()) - _nz(F.col(f"hit_{s.label}"))).cast("double")
-        d = _nz(F.col(f"la_{s.label}")).cast("double") / 10000
-        ok = _has("rows") & _has("loan_rows")
-        cols_a.append(F.when(ok & (d > 0), z / d).otherwise(F.lit(-1.0))
-                      .alias(f"idle_per_lent_{s.label}"))
-        cols_b.append(F.when(ok & (z > 0), d / z).otherwise(F.lit(-1.0))
-                      .alias(f"lent_per_idle_{s.label}"))
-    return base.select(*K, *cols_a, *cols_b)
+    labels = ("7d", "14d", "1m", "3m")
+    ok = has_payments(p) & has_loans(p)
+    a, b = [], []
+    for lab in labels:
+        z = (days_of(lab) - dates_with(p, lab, "pos")).cast("double")
+        d = lent_in(p, lab)[1].cast("double") / 10000
+        a.append(F.when(ok & (d > 0), z / d).otherwise(F.lit(-1.0)).alias(f"idle_per_lent_{lab}"))
+        b.append(F.when(ok & (z > 0), d / z).otherwise(F.lit(-1.0)).alias(f"lent_per_idle_{lab}"))
+    return a + b
 
 
 # ---------------------------------------------------------------------------
-# peers
+# row-level outputs and peers
 # ---------------------------------------------------------------------------
 
+def daily_inflow_series(ctx: Context) -> DataFrame:
+    """Zero-filled daily totals per store from its first to its last visible payment day."""
+    days = ctx.payment_days.select(
+        *K, DAY, (F.col("amt_mid") + F.col("amt_rest")).alias("total"),
+        (F.col("n_mid") + F.col("n_rest")).alias("payments"))
+    span = days.groupBy(*K).agg(F.min(DAY).alias("first"), F.max(DAY).alias("last"))
+    spine = span.select(*K, F.explode(F.sequence("first", "last")).alias(DAY))
+    out = spine.join(days, [*K, DAY], "left")
+    return out.select(*K, DAY, _nz(F.col("total")).cast("decimal(28,2)").alias("total"),
+                      _nz(F.col("payments")).cast("bigint").alias("payments"))
+
+
 def peer_deviation(ctx: Context) -> DataFrame:
     """3-month payment amount variance minus the mean of the level-2 industry peers."""
     from riskloom.operators.peers import deviation_from_group
-    var = amount_variance(ctx, ("3m",))
+
+    def variance_3m(c: Context, p: Parts) -> list[Column]:
+        return amount_variance(c, p, ("3m",))
+
+    var = run(ctx, variance_3m)
     stores = ctx.src["stores"].select(KEY, "industry_l2").dropDuplicates([KEY])
     joined = var.join(stores, KEY, "left")
     out = deviation_from_group(joined, "variance_3m", "industry_l2", [AS_OF], "deviation")
@@ -575,11 +554,14 @@ def peer_deviation(ctx: Context) -> DataFrame:
 def industry_peer_summary(ctx: Context) -> DataFrame:
     """Per level-2 industry: stores, stores with inflow in 3 months, their mean inflow."""
     from riskloom.operators.peers import group_key
-    s3 = {"3m": trailing(AS(), Span(3, "m"))}
-    per_store = ctx.finish(_gross(ctx, s3))
+
+    def window_3m(c: Context, p: Parts) -> list[Column]:
+        return [rows_in(p, "W", "3m").alias("n_3m"), amount_in(p, "W", "3m").alias("a_3m")]
+
+    per_store = run(ctx, window_3m)
     stores = ctx.src["stores"].select(KEY, "industry_l2").dropDuplicates([KEY])
     j = per_store.join(stores, KEY, "left").withColumn("grp", group_key(F.col("industry_l2")))
-    active = _has("n_3m")
+    active = F.col("n_3m") > 0
     return j.groupBy(AS_OF, "grp").agg(
         F.count_distinct(KEY).alias("stores"),
         F.count_distinct(F.when(active, F.col(KEY))).alias("active"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.asof import AS_OF
 from riskloom.plans.context import KEY, K, Context
+from riskloom.plans.parts import Parts
 
 PROFILE_COLUMNS = ("name", "industry_l1", "industry_l2", "business_loan_flag", "staff",
                    "profit_grade", "delinquency_grade")
@@ -36,21 +37,15 @@ def store_profile(ctx: Context) -> DataFrame:
     return base.select(*K, *PROFILE_COLUMNS, years.alias("years_to_end"))
 
 
-def family_flags(ctx: Context) -> DataFrame:
+def family_flags(ctx: Context, p: Parts) -> list[Column]:
     """Which feature families a store gets: payment, credit, and the resulting field count."""
-    pay = ctx.payment_presence
-    credit_apps = ctx.applications.where(ctx.not_test_product()).groupBy(K).agg(
-        F.count(F.lit(1)).alias("app_rows"))
-    credit_loans = ctx.loans.groupBy(K).agg(F.count(F.lit(1)).alias("loan_rows"))
-    base = ctx.finish(pay, credit_apps, credit_loans)
-
-    def has(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0)) > 0
-
-    p = F.when(has("pay_rows") | has("refund_rows"), 1).otherwise(0).cast("int")
-    c = F.when(has("app_rows") | has("loan_rows"), 1).otherwise(0).cast("int")
-    return base.select(*K, p.alias("payment_family"), c.alias("credit_family"),
-                       (F.lit(15) + F.lit(102) * p + F.lit(174) * c).cast("int").alias("field_count"))
+    from riskloom.plans.loans import has_loans
+    from riskloom.plans.payments import has_payments, has_refunds
+    apps = F.coalesce(p.agg("apps", "pc_rows", lambda: F.count_if(ctx.not_test_product())), F.lit(0)) > 0
+    pay = F.when(has_payments(p) | has_refunds(p), 1).otherwise(0).cast("int")
+    credit = F.when(apps | has_loans(p), 1).otherwise(0).cast("int")
+    return [pay.alias("payment_family"), credit.alias("credit_family"),
+            (F.lit(15) + F.lit(102) * pay + F.lit(174) * credit).cast("int").alias("field_count")]
 
 
 def point_in_time_counts(ctx: Context) -> DataFrame:

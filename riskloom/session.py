@@ -15,6 +15,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Building the feature matrix makes thousands of Column calls on the
+    # driver; capturing the Python call site of each one dominates plan
+    # construction time, so it is switched off.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
