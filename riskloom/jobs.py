@@ -400,3 +400,113 @@ def keep_script(spark, path):
     """Store names reduced to their common CJK ideographs."""
     from riskloom.plans import quality
     return quality.keep_script(Sources(spark, path)["stores"], "store_id", "name")
+
+
+# -- feature matrix, snapshots and exports --------------------------------------
+
+def _target(spark, target: str | None, name: str) -> str:
+    from riskloom.session import work_dir
+    return target or work_dir(spark, name)
+
+
+def daily_feature_snapshot(spark, path, as_of=DEFAULT_AS_OF, target: str | None = None, run_date=None):
+    """Nightly job: the full feature matrix at ``as_of`` written as the run date's snapshot partition."""
+    from riskloom.plans import pipeline
+    return pipeline.daily_snapshot(Sources(spark, path), _target(spark, target, "feature_snapshot"),
+                                   as_of, run_date)
+
+
+def backtest_feature_matrix(spark, path, target: str | None = None, run_date=DEFAULT_AS_OF):
+    """The feature matrix at each store's first bad month end, written to its own table."""
+    from riskloom.plans import pipeline
+    return pipeline.backtest(Sources(spark, path), _target(spark, target, "feature_backtest"),
+                             run_date=run_date)
+
+
+def incremental_refresh(spark, path, as_of=DEFAULT_AS_OF, target: str | None = None, run_date=None):
+    """Restartable nightly run: only stores missing from the day's partition are computed."""
+    from riskloom.plans import pipeline
+    return pipeline.incremental_refresh(Sources(spark, path), _target(spark, target, "feature_snapshot"),
+                                        as_of, run_date)
+
+
+def pending_stores(spark, path, target: str | None = None, run_date=DEFAULT_AS_OF):
+    """Stores not yet present in the run date's saved snapshot partition."""
+    from riskloom.plans import pipeline
+    from riskloom.sinks.snapshots import read_partition
+    saved = read_partition(spark, target, run_date) if target else None
+    return pipeline.pending_stores(Sources(spark, path)["stores"], saved)
+
+
+def feature_dictionary(spark, path, as_of=DEFAULT_AS_OF):
+    """Labels and definitions of every snapshot column, last entry per upper-cased id."""
+    from riskloom.plans import matrix
+    from riskloom.sinks.dictionary import DICTIONARY_SCHEMA, attach
+    ctx = Context.at(Sources(spark, path), as_of)
+    snapshot = matrix.feature_matrix(ctx)
+    dictionary = spark.createDataFrame(matrix.dictionary_rows(ctx), DICTIONARY_SCHEMA)
+    return attach(snapshot, dictionary)[1]
+
+
+def feature_json_export(spark, path, as_of=DEFAULT_AS_OF, target: str | None = None):
+    """The day's feature records as JSON lines, numerics as doubles; returns the written lines."""
+    from riskloom.plans import matrix
+    from riskloom.sinks.exports import export_json
+    out = _target(spark, target, "feature_json")
+    ctx = Context.at(Sources(spark, path), as_of, materialize=True)
+    export_json(matrix.feature_matrix(ctx), out)
+    return spark.read.text(out)
+
+
+def database_write(spark, path, as_of=DEFAULT_AS_OF, url: str | None = None, table: str = "store_features",
+                   properties: dict | None = None, batch_size: int = 256):
+    """Insert the day's feature records into a relational table in batches, NaN as NULL.
+
+    Without ``url`` nothing is written and the prepared rows are returned.
+    """
+    from riskloom.plans import matrix
+    from riskloom.sinks.exports import jdbc_write, nan_to_null
+    from riskloom.sinks.snapshots import stamp
+    ctx = Context.at(Sources(spark, path), as_of, materialize=True)
+    rows = nan_to_null(stamp(matrix.feature_matrix(ctx), as_of))
+    if url:
+        jdbc_write(rows, url, table, properties, batch_size)
+    return rows
+
+
+def snapshot_write(spark, path, as_of=DEFAULT_AS_OF, run_date=None, target: str | None = None):
+    """Write the store profile as the run date's partition; return that partition."""
+    from riskloom.sinks.snapshots import read_partition, write_snapshot
+    run_date = run_date or as_of
+    out = _target(spark, target, "store_profile_snapshot")
+    write_snapshot(store_profile(spark, path, as_of), out, run_date)
+    return read_partition(spark, out, run_date)
+
+
+def latest_snapshot_report(spark, path, dates=("2024-06-30", "2024-09-30"), target: str | None = None,
+                           report: str | None = None):
+    """Snapshot the store profile at each date, then export the newest partition as CSV."""
+    from riskloom.sinks.exports import export_report
+    from riskloom.sinks.snapshots import latest_snapshot, read_snapshots, write_snapshot
+    out = _target(spark, target, "store_profile_snapshot")
+    for d in dates:
+        write_snapshot(store_profile(spark, path, d), out, d)
+    latest = latest_snapshot(read_snapshots(spark, out), order_by="store_id")
+    return export_report(latest, _target(spark, report, "store_profile_report"))
+
+
+def validated_sources(spark, path, target: str | None = None):
+    """Row counts read, kept and quarantined per source table; rows written by outcome."""
+    from riskloom.sources.validation import validate
+    return validate(Sources(spark, path), _target(spark, target, "validated_sources"))
+
+
+def streaming_daily_inflow(spark, path, output: str | None = None, checkpoint: str | None = None):
+    """Per-store daily successful totals kept up to date from the payments read as a stream."""
+    from riskloom.streaming import daily_inflow
+    output = _target(spark, output, "stream_daily_inflow")
+    checkpoint = _target(spark, checkpoint, "stream_daily_inflow_checkpoint")
+    query = daily_inflow.start(spark, path, output, checkpoint)
+    query.awaitTermination()
+    return daily_inflow.current(spark, output)
+

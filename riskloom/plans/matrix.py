@@ -110,6 +110,17 @@ PEER_FEATURES = ("refund_rate_6m_12m", "variance_1m", "variance_3m", "variance_3
                  "rel_max_3m_7", "rel_min_3m_7", "rel_max_6m_14", "rel_min_6m_14", "rel_max_6m_3",
                  "rel_min_6m_3", "rel_max_6m_7", "rel_min_6m_7")
 
+# Labels of the identity, gate and profile columns of the matrix.
+PROFILE_LABELS = (
+    ("store_id", "store id"), ("name", "store name"), ("industry_l1", "industry, level 1"),
+    ("industry_l2", "industry, level 2"), ("business_loan_flag", "store takes business loans"),
+    ("payment_family", "payment features computed (1) or not (0)"),
+    ("credit_family", "credit features computed (1) or not (0)"),
+    ("field_count", "number of feature fields the store gets"), ("as_of", "observation date"),
+    ("staff", "staff count"), ("profit_grade", "profit grade"), ("delinquency_grade", "delinquency grade"),
+    ("years_to_end", "signed whole years from the observation date to the licence end"),
+)
+
 IDENTITY = ("name", "industry_l1", "industry_l2", "business_loan_flag")
 PROFILE = ("staff", "profit_grade", "delinquency_grade", "years_to_end")
 
@@ -177,6 +188,10 @@ def dictionary_rows(ctx: Context) -> list[tuple]:
     names = column_names(wide, CATALOGUE)
     rows = []
     pos = 0
+    for col, label in PROFILE_LABELS:
+        pos += 1
+        rows.append((col, "profile", "store_profile", label, wide.schema[col].dataType.simpleString(),
+                     "Store attribute or run bookkeeping column", pos))
     for g in CATALOGUE:
         types = {f.name: f.dataType.simpleString() for f in wide.schema[g.name].dataType.fields}
         for c, out in names[g.name].items():
