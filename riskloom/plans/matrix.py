@@ -106,7 +106,7 @@ CATALOGUE: tuple[Group, ...] = (
 
 # Features compared with their level-2 industry peers (matrix column names).
 PEER_FEATURES = ("refund_rate_6m_12m", "variance_1m", "variance_3m", "variance_3d",
-                 "payment_amount_growth_amount_growth_3m", "refund_rate_6m", "variance_7d",
+                 "amount_growth_3m", "refund_rate_6m", "variance_7d",
                  "rel_max_3m_7", "rel_min_3m_7", "rel_max_6m_14", "rel_min_6m_14", "rel_max_6m_3",
                  "rel_min_6m_3", "rel_max_6m_7", "rel_min_6m_7")
 
@@ -164,7 +164,10 @@ def base_matrix(ctx: Context, families=(PAYMENT, CREDIT)) -> DataFrame:
 
 
 def with_peers(matrix: DataFrame, peer_keys=(AS_OF,), features=PEER_FEATURES) -> DataFrame:
-    """Add ``peer_{feature}``: value minus its level-2 industry mean (sentinels and NULL skipped)."""
+    """Add ``peer_{feature}``: value minus its level-2 industry mean (sentinels and NULL skipped).
+
+    Features of a family left out of the matrix are skipped.
+    """
     present = [f for f in features if f in matrix.columns]
     return deviations_from_group(matrix, present, "industry_l2", list(peer_keys),
                                  [f"peer_{f}" for f in present])
