@@ -10,6 +10,14 @@ from riskloom.streaming import daily_inflow
 from tests.fixtures import payment
 
 
+def publish(spark, rows, root, src, name):
+    """Write rows as one Parquet file and move it into the stream's folder in one step."""
+    staging = os.path.join(root, f"staging-{name}")
+    spark.createDataFrame(rows, SCHEMAS["payments"]).coalesce(1).write.parquet(staging)
+    part = next(f for f in os.listdir(staging) if f.endswith(".parquet"))
+    os.rename(os.path.join(staging, part), os.path.join(src, f"{name}.parquet"))
+
+
 def test_late_rows_update_their_day_and_restart_resumes(spark):
     root = tempfile.mkdtemp(prefix="riskloom-stream-")
     src, out, ckpt = (os.path.join(root, x) for x in ("in", "out", "ckpt"))
@@ -22,15 +30,12 @@ def test_late_rows_update_their_day_and_restart_resumes(spark):
         [payment("e", "s1", "2024-01-01 23:00:00", 7)],
     ]
     for i, rows in enumerate(batches[:2]):
-        spark.createDataFrame(rows, SCHEMAS["payments"]).coalesce(1).write.parquet(
-            os.path.join(root, f"tmp{i}"))
-        os.rename(os.path.join(root, f"tmp{i}"), os.path.join(src, f"payments-{i}"))
+        publish(spark, rows, root, src, f"payments-{i}")
     daily_inflow.start(spark, src, out, ckpt, file_glob="*.parquet").awaitTermination()
     first = {(r.store_id, str(r.day)): (float(r.total), r.payments)
              for r in daily_inflow.current(spark, out).collect()}
     assert first == {("s1", "2024-01-01"): (100.0, 2), ("s1", "2024-01-02"): (100.0, 2)}
-    spark.createDataFrame(batches[2], SCHEMAS["payments"]).coalesce(1).write.parquet(os.path.join(root, "tmp2"))
-    os.rename(os.path.join(root, "tmp2"), os.path.join(src, "payments-2"))
+    publish(spark, batches[2], root, src, "payments-2")
     daily_inflow.start(spark, src, out, ckpt, file_glob="*.parquet").awaitTermination()
     second = {(r.store_id, str(r.day)): (float(r.total), r.payments)
               for r in daily_inflow.current(spark, out).collect()}
