@@ -102,6 +102,29 @@ class Anchors:
         joined = facts.join(self.frame.withColumnRenamed(self.key, key), key, "inner")
         return joined if t is None else joined.where(t <= midnight(F.col(AS_OF)))
 
+    def cut_buckets(self, buckets: DataFrame, day_col: str = "day", key: str | None = None) -> DataFrame:
+        """Daily buckets (see ``day_buckets``) visible at each anchor, with an ``as_of`` column.
+
+        A day before ``as_of`` is wholly visible; on ``as_of`` itself only the
+        rows timed exactly at midnight are, so its ``*_rest`` columns become 0.
+        Rolling facts up to days before attaching the anchors means a list of
+        dates multiplies the small daily table, not the raw rows, and the raw
+        rows are partially aggregated before any shuffle.
+        """
+        key = key or self.key
+        d = F.col(day_col)
+        if self.dates is not None:
+            days = F.filter(F.array(*[F.lit(x) for x in self.dates]), lambda a: a >= d)
+            out = buckets.where(d <= F.lit(max(self.dates))).withColumn(AS_OF, F.explode(days))
+        else:
+            out = (buckets.join(self.frame.withColumnRenamed(self.key, key), key, "inner")
+                   .where(d <= F.col(AS_OF)))
+        on_day = d == F.col(AS_OF)
+        rest = [c for c in buckets.columns if c == "n_rest" or c.endswith("_rest")]
+        return out.select(*[
+            F.when(on_day, F.lit(0).cast(buckets.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+            if c in rest else F.col(c) for c in out.columns])
+
     def finish(self, *aggregates: DataFrame) -> DataFrame:
         """Left-join per-anchor aggregates onto the anchors: one row per anchor."""
         out = self.frame

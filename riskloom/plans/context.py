@@ -166,13 +166,24 @@ class Context:
 
     @cached_property
     def payment_days(self) -> DataFrame:
-        """Daily rollup of gross successful payments (see ``day_buckets``)."""
+        """Daily rollup of gross successful payments (see ``day_buckets``).
+
+        For one date the cut is a filter pushed to the scan.  For several
+        dates or per-store dates the payments are rolled up to store and day
+        once, and the anchors are attached to the daily rows, because gross
+        daily totals do not depend on the observation date.
+        """
         amount = F.col("amount")
-        return self.stage(day_buckets(self.payments, K, "created_at", {
+        sums = {
             "amt": amount,
             "cnt": F.when(amount.isNotNull(), F.lit(1)).otherwise(F.lit(0)),
             "sq": amount * amount,
-        }))
+        }
+        if self.anchors.is_single:
+            return self.stage(day_buckets(self.payments, K, "created_at", sums))
+        paid = self.src["payments"].where(self.success())
+        days = day_buckets(paid, [KEY], "created_at", sums)
+        return self.stage(self.anchors.cut_buckets(days).select(*K, *days.columns[1:]))
 
     @cached_property
     def net_days(self) -> DataFrame:
