@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.sources.tables import EVENT_TIME, REQUIRED, TABLE_NAMES, Sources
@@ -63,21 +63,39 @@ def annotate(df: DataFrame, table: str, vocab: Vocabulary = DEFAULT) -> DataFram
     return df.withColumn("failed_rule", rule).withColumn("outcome", outcome)
 
 
+def _count_columns() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("outcome").isin("kept", "kept_quarantined")).alias("rows_kept"),
+        F.count_if(F.col("failed_rule").isNotNull()).alias("rows_quarantined"),
+    ]
+
+
 def validate(sources: Sources, target: str | None = None, tables=TABLE_NAMES,
              vocab: Vocabulary = DEFAULT) -> DataFrame:
-    """Counts per table; with ``target``, kept and quarantined rows are written under it."""
+    """Counts per table; with ``target``, kept and quarantined rows are written under it.
+
+    When writing, the counts are observed metrics of the write itself, so each
+    table is scanned once.  The write has no shuffle, so every partition's
+    metrics are applied exactly once even when a task is retried.
+    """
     spark: SparkSession = sources.spark
     counts = []
+    measured = []
     for name in tables:
         annotated = annotate(sources[name], name, vocab)
         if target:
-            (annotated.where(F.col("outcome") != "dropped").write.mode("overwrite")
-             .partitionBy("outcome").parquet(f"{target.rstrip('/')}/{name}"))
-        counts.append(annotated.agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(F.col("outcome").isin("kept", "kept_quarantined")).alias("rows_kept"),
-            F.count_if(F.col("failed_rule").isNotNull()).alias("rows_quarantined"),
-        ).select(F.lit(name).alias("table_name"), "*"))
-    out = reduce(DataFrame.unionByName, counts)
+            seen = Observation(f"validate_{name}")
+            (annotated.observe(seen, *_count_columns()).where(F.col("outcome") != "dropped")
+             .write.mode("overwrite").partitionBy("outcome").parquet(f"{target.rstrip('/')}/{name}"))
+            m = seen.get
+            measured.append((name, m["rows_read"], m["rows_kept"], m["rows_quarantined"]))
+        else:
+            counts.append(annotated.agg(*_count_columns()).select(F.lit(name).alias("table_name"), "*"))
+    if measured:
+        out = spark.createDataFrame(measured, "table_name string, rows_read long, rows_kept long, "
+                                              "rows_quarantined long")
+    else:
+        out = reduce(DataFrame.unionByName, counts)
     return out.select("table_name", *[F.col(c).cast("bigint").alias(c)
                                       for c in ("rows_read", "rows_kept", "rows_quarantined")])
