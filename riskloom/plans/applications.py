@@ -376,7 +376,9 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 def latest_score(src) -> DataFrame:
     """Latest score row per application present in both tables, with store and time."""
-    apps = src["applications"].select("app_id", KEY, "applied_at").dropDuplicates(["app_id"])
+    # Rows sharing an app_id are copies, so a hash distinct keeps one row per
+    # application without the sort that dropDuplicates' first() over strings needs.
+    apps = src["applications"].select("app_id", KEY, "applied_at").distinct()
     return latest_scores(src["scores"]).join(apps, "app_id", "inner").select(
         "app_id", KEY, "applied_at", "scored_at", *SCORE_COLS)
 
@@ -390,7 +392,7 @@ def _scored_applications(ctx: Context) -> DataFrame:
     scored_industries = [i for i, _ in v.score_by_industry]
     a = ctx.applications.where(ctx.decided() & ctx.not_test_product() & ctx.scoped()
                                & F.col("industry_l2").isin(*scored_industries))
-    apps = a.select(*K, "app_id", "applied_at").dropDuplicates([*K, "app_id"])
+    apps = a.select(*K, "app_id", "applied_at").distinct()
     scored = apps.join(latest_scores(ctx.src["scores"]), "app_id", "inner")
     stores = ctx.src["stores"].select(KEY, F.col("industry_l2").alias("store_industry")).dropDuplicates([KEY])
     j = scored.join(stores, KEY, "left")
@@ -421,4 +423,4 @@ def failed_receipts(src, vocab=None) -> DataFrame:
     a = src["applications"]
     cond = (F.col("status").isin(*v.decided_statuses) & (F.col("product_code") != v.test_product_code)
             & F.col("upload_status").isin(*v.failed_upload_states))
-    return a.where(cond).select("app_id", KEY, "customer_id", "applied_at").dropDuplicates(["app_id"])
+    return a.where(cond).select("app_id", KEY, "customer_id", "applied_at").distinct()

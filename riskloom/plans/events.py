@@ -66,7 +66,7 @@ def counting_complaints(src, vocab) -> DataFrame:
     scoped = reduce(lambda a, p: a | F.col("product_type").startswith(p),
                     vocab.scoped_type_prefixes, F.lit(False))
     apps = (src["applications"].where(F.coalesce(scoped, F.lit(False)))
-            .select("app_id", KEY).dropDuplicates(["app_id"]))
+            .select("app_id", KEY).distinct())
     return c.where(ok).join(apps, "app_id", "inner").select("app_id", KEY, "created_at", "type")
 
 

@@ -56,7 +56,7 @@ def point_in_time_counts(ctx: Context) -> DataFrame:
         rows = ctx.cut(df.where(F.col(time_col).isNotNull()), time_col)
         return rows.groupBy(K).agg(F.count(F.lit(1)).alias(name))
 
-    apps = src["applications"].select("app_id", KEY).dropDuplicates(["app_id"])
+    apps = src["applications"].select("app_id", KEY).distinct()
     complaints = src["complaints"].join(apps, "app_id", "inner")
     parts = [count(src["payments"], "created_at", "payments"),
              count(src["refunds"], "updated_at", "refunds"),
