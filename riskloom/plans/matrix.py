@@ -181,8 +181,13 @@ def clamp_all(matrix: DataFrame) -> DataFrame:
 
 
 def feature_matrix(ctx: Context, families=(PAYMENT, CREDIT), peer_keys=(AS_OF,)) -> DataFrame:
-    """The full matrix: base features, peer deviations, clamping."""
-    return clamp_all(with_peers(base_matrix(ctx, families), peer_keys))
+    """The full matrix: base features, peer deviations, clamping.
+
+    The peer means and the rows they are subtracted from both read the base
+    matrix; a materialising context checkpoints it first, so it is computed
+    once and the peer step restarts from the saved rows after a failure.
+    """
+    return clamp_all(with_peers(ctx.stage(base_matrix(ctx, families)), peer_keys))
 
 
 def dictionary_rows(ctx: Context) -> list[tuple]:
