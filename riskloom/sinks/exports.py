@@ -57,15 +57,15 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def jdbc_write(df: DataFrame, url: str, table: str, properties: dict | None = None,
-               batch_size: int = 256, mode: str = "append", partitions: int | None = None) -> None:
+               batch_size: int = 256, mode: str = "append", connections: int = 16) -> None:
     """Insert ``df`` into a relational table in batches of ``batch_size`` rows, NaN as NULL.
 
-    ``partitions`` bounds the number of concurrent connections (each task
-    opens one); the default keeps the frame's partitioning.
+    Each writing task opens one connection, so the JDBC writer coalesces to at
+    most ``connections`` partitions first; a large cluster never opens more
+    sessions than the database is sized for.
     """
     out = nan_to_null(df)
-    if partitions:
-        out = out.coalesce(partitions)
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
+    props.setdefault("numPartitions", str(connections))
     out.write.mode(mode).option("batchsize", str(batch_size)).jdbc(url, table, mode=mode, properties=props)
