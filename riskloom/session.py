@@ -19,6 +19,11 @@ RECOMMENDED_CONF = {
     # driver; capturing the Python call site of each one dominates plan
     # construction time, so it is switched off.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streaming daily totals keep one state key per store and day; RocksDB
+    # keeps that state on local disk with changelog checkpoints instead of in
+    # executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -3,7 +3,8 @@
 The payments folder is read as an unbounded file stream.  A stateful
 aggregation keeps one running total per ``(store_id, day)``; there is no
 watermark, because a payment posted long after its day must still update
-that day (the state is bounded by stores times days, not by rows).  Each
+that day (the state is bounded by stores times days, not by rows, and the
+package's session settings keep it in the RocksDB state store).  Each
 micro-batch emits only the keys it changed ("update" mode) and
 ``foreachBatch`` appends them as a new epoch folder of the result table, so
 a replayed epoch overwrites itself and the job restarts from its checkpoint
