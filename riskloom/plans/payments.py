@@ -302,7 +302,9 @@ def _has_net(p: Parts) -> Column:
 
 
 def _has_pay_or_refund(p: Parts) -> Column:
-    return has_payments(p) | has_refunds(p)
+    # Every visible successful payment is a row of the net rollup (the refund
+    # join keeps all payments), so the net features need no gross rollup.
+    return _has_net(p) | has_refunds(p)
 
 
 NET_SPANS = ("month", "3d", "14d", "3m", "6m", "12m", "24m")
