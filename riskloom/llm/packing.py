@@ -18,6 +18,7 @@ each on its own; an empty table gives no sequence; extra columns are ignored.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right, insort
 from collections import defaultdict
 
 import numpy as np
@@ -29,6 +30,8 @@ CAPACITY = 2048
 END_ID = 1
 POOL = 4096
 WORD_CACHE = 1_000_000
+WORDS_PER_CALL = 64
+BAR = b"|"
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -44,6 +47,7 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.bar, = self.tokenizer.encode("|", add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -53,16 +57,32 @@ class WordTokenizer:
             fresh.update(words)
         if len(self.known) > WORD_CACHE:
             self.known = {}
-        fresh = list(fresh.difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-        self.known.update(zip(fresh, (np.array(x.ids, "<u4").tobytes() for x in found)))
+        fresh.difference_update(self.known)
+        self._learn([w for w in fresh if BAR not in w], [w for w in fresh if BAR in w])
         return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
+    def _learn(self, plain: list[bytes], barred: list[bytes]) -> None:
+        """Encode many words in one call, with bars between them: no word without a bar yields a bar's id."""
+        for i in range(0, len(plain), WORDS_PER_CALL):
+            words = plain[i: i + WORDS_PER_CALL]
+            text = b" | ".join([*words, BAR]).decode()
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(words, (4 * np.flatnonzero(ids == self.bar)).tolist()):
+                self.known[word] = data[start:end]
+                start = end + 4
+        for word in barred:
+            self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
-def best_fill(counts: dict[int, int], room: int) -> dict[int, int]:
-    """How many pieces of each length, within ``counts``, fill ``room`` as closely as possible."""
+
+def best_fill(counts: dict[int, int], lengths: list[int], room: int) -> dict[int, int]:
+    """How many pieces of each length fill ``room`` as closely as possible.
+
+    ``counts`` says how many there are of each of the ascending ``lengths``.
+    """
     reach, steps, mask = 1, [], (2 << room) - 1
-    for length in sorted((k for k, n in counts.items() if n and k <= room), reverse=True):
+    for i in range(bisect_right(lengths, room) - 1, -1, -1):
+        length = lengths[i]
         left, part = min(counts[length], room // length), 1
         while left:
             part = min(part, left)
@@ -85,6 +105,7 @@ class Packer:
     def __init__(self, capacity: int = CAPACITY, first_sequence: int = 0):
         self.capacity, self.sequence = capacity, first_sequence
         self.pool, self.counts, self.size, self.tokens = defaultdict(list), defaultdict(int), 0, 0
+        self.lengths: list[int] = []  # those in the pool, ascending
 
     def add(self, doc_id, ids: bytes):
         n, cut = len(ids) // 4, len(ids) // 4 // self.capacity * self.capacity
@@ -96,9 +117,9 @@ class Packer:
     def pack(self, keep: int = 0):
         """Fill sequences while more than ``keep`` remainders wait; with 0, place them all."""
         while self.size > keep and self.tokens >= self.capacity:
-            pieces = [self._take(max(k for k, n in self.counts.items() if n))]
+            pieces = [self._take(self.lengths[-1])]
             room = self.capacity - len(pieces[0][2]) // 4
-            for length, n in best_fill(self.counts, room).items():
+            for length, n in best_fill(self.counts, self.lengths, room).items():
                 pieces += [self._take(length) for _ in range(n)]
                 room -= length * n
             yield from self._place(pieces + self._cut(room))
@@ -108,6 +129,8 @@ class Packer:
 
     def _put(self, piece):
         length = len(piece[2]) // 4
+        if not self.counts[length]:
+            insort(self.lengths, length)
         self.pool[length].append(piece)
         self.counts[length] += 1
         self.size, self.tokens = self.size + 1, self.tokens + length
@@ -115,7 +138,7 @@ class Packer:
     def _take(self, length: int):
         self.counts[length] -= 1
         if not self.counts[length]:
-            del self.counts[length]
+            self.lengths.remove(length)
         self.size, self.tokens = self.size - 1, self.tokens - length
         return self.pool[length].pop()
 
@@ -123,7 +146,7 @@ class Packer:
         """Pieces of exactly ``room`` ids together; the last one is cut and its rest put back."""
         pieces = []
         while room:
-            doc_id, start, ids, n = self._take(max(self.counts))
+            doc_id, start, ids, n = self._take(self.lengths[-1])
             pieces.append((doc_id, start, ids[:4 * room], n))
             if len(ids) > 4 * room:
                 self._put((doc_id, start + room, ids[4 * room:], n))
