@@ -63,16 +63,17 @@ class WordTokenizer:
 
     def _learn(self, plain: list[bytes], barred: list[bytes]) -> None:
         """Encode many words in one call, with bars between them: no word without a bar yields a bar's id."""
-        for i in range(0, len(plain), WORDS_PER_CALL):
-            words = plain[i: i + WORDS_PER_CALL]
-            text = b" | ".join([*words, BAR]).decode()
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        groups = [plain[i: i + WORDS_PER_CALL] for i in range(0, len(plain), WORDS_PER_CALL)]
+        for words, ids in zip(groups, self._ids([b" | ".join([*g, BAR]) for g in groups])):
             data, start = ids.tobytes(), 0
             for word, end in zip(words, (4 * np.flatnonzero(ids == self.bar)).tolist()):
                 self.known[word] = data[start:end]
                 start = end + 4
-        for word in barred:
-            self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self.known.update(zip(barred, (ids.tobytes() for ids in self._ids(barred))))
+
+    def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(x.ids, "<u4") for x in found]
 
 
 def best_fill(counts: dict[int, int], lengths: list[int], room: int) -> dict[int, int]:
