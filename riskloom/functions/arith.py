@@ -38,11 +38,6 @@ def floor_days(start: Column, end: Column) -> Column:
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
-def dsum(value: Column) -> Column:
-    """Sum of a decimal money column as double-ready decimal; NULL when nothing to add."""
-    return F.sum(value)
-
-
 def nz(value: Column) -> Column:
     """NULL as 0."""
     return F.coalesce(value, F.lit(0))

@@ -18,14 +18,17 @@ from riskloom.plans import events as ev
 from riskloom.plans import loans as ln
 from riskloom.plans import payments as pay
 from riskloom.plans import profile as prof
-from riskloom.plans.context import DEFAULT_AS_OF, Context
+from riskloom.plans.context import DEFAULT_AS_OF, Context, has_checkpoint_dir
 from riskloom.plans.parts import run
 from riskloom.sources.tables import Sources
 
 
-def store_features(spark: SparkSession, path: str, fn, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Evaluate one feature function for all stores at one date; ``as_of`` is dropped."""
-    ctx = Context.at(Sources(spark, path), as_of)
+def store_features(spark: SparkSession, path: str, fn, as_of=DEFAULT_AS_OF, shared: bool = False) -> DataFrame:
+    """Evaluate one feature function for all stores at one date; ``as_of`` is dropped.
+
+    With ``shared`` the rollups are materialised, for features that read one several times.
+    """
+    ctx = Context.at(Sources(spark, path), as_of, materialize=shared and has_checkpoint_dir(spark))
     return run(ctx, fn).drop(AS_OF)
 
 
@@ -120,11 +123,11 @@ def amount_variance(spark, path, as_of=DEFAULT_AS_OF):
 
 
 def rolling_extreme(spark, path, as_of=DEFAULT_AS_OF):
-    return store_features(spark, path, pay.rolling_extreme, as_of)
+    return store_features(spark, path, pay.rolling_extreme, as_of, shared=True)
 
 
 def rolling_vs_baseline(spark, path, as_of=DEFAULT_AS_OF):
-    return store_features(spark, path, pay.rolling_vs_baseline, as_of)
+    return store_features(spark, path, pay.rolling_vs_baseline, as_of, shared=True)
 
 
 def refund_rate(spark, path, as_of=DEFAULT_AS_OF):
@@ -149,7 +152,7 @@ def industry_peer_summary(spark, path, as_of=DEFAULT_AS_OF):
 
 def inflow_health_slice(spark, path, as_of=DEFAULT_AS_OF):
     """Days without inflow in three months and the best and worst seven-day takings."""
-    return store_features(spark, path, pay.inflow_health_slice, as_of)
+    return store_features(spark, path, pay.inflow_health_slice, as_of, shared=True)
 
 
 def month_end_history(spark, path, year: int = 2024):
@@ -157,7 +160,7 @@ def month_end_history(spark, path, year: int = 2024):
     import calendar
     import datetime as dt
     dates = [dt.date(year, m, calendar.monthrange(year, m)[1]) for m in range(1, 13)]
-    ctx = Context.at_dates(Sources(spark, path), dates)
+    ctx = Context.at_dates(Sources(spark, path), dates, materialize=has_checkpoint_dir(spark))
     return run(ctx, pay.inflow_health_slice)
 
 
@@ -423,6 +426,20 @@ def backtest_feature_matrix(spark, path, target: str | None = None, run_date=DEF
                              run_date=run_date)
 
 
+def fraud_verdict_backtest(spark, path, target: str | None = None, run_date=DEFAULT_AS_OF):
+    """The feature matrix at each store's first concluded fraud verdict, written to its own table.
+
+    Returns the features that most often move before a fraud case.
+    """
+    from riskloom.plans import pipeline, profile
+    from riskloom.sources.vocabulary import DEFAULT
+    sources = Sources(spark, path)
+    anchors = profile.first_fraud_verdict(sources["investigations"], DEFAULT)
+    table = pipeline.backtest(sources, _target(spark, target, "feature_fraud_backtest"), anchors, run_date)
+    return table.select("store_id", "as_of", "net_inflow_3m", "refund_rate_3m", "applicants_90d", "late1_90d",
+                        "complaints_90d")
+
+
 def incremental_refresh(spark, path, as_of=DEFAULT_AS_OF, target: str | None = None, run_date=None):
     """Restartable nightly run: only stores missing from the day's partition are computed."""
     from riskloom.plans import pipeline
@@ -431,11 +448,11 @@ def incremental_refresh(spark, path, as_of=DEFAULT_AS_OF, target: str | None = N
 
 
 def pending_stores(spark, path, target: str | None = None, run_date=DEFAULT_AS_OF):
-    """Stores not yet present in the run date's saved snapshot partition."""
+    """Stores not yet present in the run date's saved snapshot partition or partial results."""
     from riskloom.plans import pipeline
     from riskloom.sinks.snapshots import read_partition
-    saved = read_partition(spark, target, run_date) if target else None
-    return pipeline.pending_stores(Sources(spark, path)["stores"], saved)
+    saved = [read_partition(spark, t, run_date) for t in (target, pipeline.partial_path(target))] if target else []
+    return pipeline.pending_stores(Sources(spark, path)["stores"], *saved)
 
 
 def feature_dictionary(spark, path, as_of=DEFAULT_AS_OF):
@@ -506,7 +523,7 @@ def streaming_daily_inflow(spark, path, output: str | None = None, checkpoint: s
     from riskloom.streaming import daily_inflow
     output = _target(spark, output, "stream_daily_inflow")
     checkpoint = _target(spark, checkpoint, "stream_daily_inflow_checkpoint")
-    query = daily_inflow.start(spark, path, output, checkpoint)
+    query = daily_inflow.start(spark, f"{path.rstrip('/')}/payments.parquet", output, checkpoint)
     query.awaitTermination()
     return daily_inflow.current(spark, output)
 

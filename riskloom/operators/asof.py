@@ -100,13 +100,17 @@ class Anchors:
                                lambda d: midnight(d) >= t)
             return facts.where(t <= F.lit(latest)).withColumn(AS_OF, F.explode(seen_by))
         joined = facts.join(self.frame.withColumnRenamed(self.key, key), key, "inner")
-        return joined if t is None else joined.where(t <= midnight(F.col(AS_OF)))
+        if t is None:
+            return joined
+        # Dealt out by time as well, so that the rows of a hot entity don't stay in one task after the join.
+        return joined.where(t <= midnight(F.col(AS_OF))).repartition(F.col(key), t)
 
     def cut_buckets(self, buckets: DataFrame, day_col: str = "day", key: str | None = None) -> DataFrame:
         """Daily buckets (see ``day_buckets``) visible at each anchor, with an ``as_of`` column.
 
         A day before ``as_of`` is wholly visible; on ``as_of`` itself only the
-        rows timed exactly at midnight are, so its ``*_rest`` columns become 0.
+        rows timed exactly at midnight are, so its ``*_rest`` columns become 0,
+        and a day without any visible row is left out.
         Rolling facts up to days before attaching the anchors means a list of
         dates multiplies the small daily table, not the raw rows, and the raw
         rows are partially aggregated before any shuffle.
@@ -123,7 +127,7 @@ class Anchors:
         rest = [c for c in buckets.columns if c == "n_rest" or c.endswith("_rest")]
         return out.select(*[
             F.when(on_day, F.lit(0).cast(buckets.schema[c].dataType)).otherwise(F.col(c)).alias(c)
-            if c in rest else F.col(c) for c in out.columns])
+            if c in rest else F.col(c) for c in out.columns]).where("n_mid + n_rest > 0")
 
     def finish(self, *aggregates: DataFrame) -> DataFrame:
         """Left-join per-anchor aggregates onto the anchors: one row per anchor."""

@@ -37,15 +37,6 @@ def _nz(c: Column) -> Column:
     return F.coalesce(c, F.lit(0))
 
 
-def _has(col: str) -> Column:
-    return _nz(F.col(col)) > 0
-
-
-def _share(hit: str, base: str, min_base: int = 1) -> Column:
-    h, b = _nz(F.col(hit)), _nz(F.col(base))
-    return F.when(b >= min_base, h.cast("double") / b).otherwise(F.lit(-1.0))
-
-
 def _any_prefix(c: Column, prefixes) -> Column:
     return F.coalesce(reduce(lambda a, p: a | c.startswith(p), prefixes, F.lit(False)), F.lit(False))
 
@@ -71,7 +62,8 @@ def application_rows(ctx: Context) -> DataFrame:
     amount = F.col("amount")
     far = (valid_position(F.col("lat"), F.col("lon")) & valid_position(F.col("s_lat"), F.col("s_lon"))
            & (distance_m(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon")) > 3000))
-    return a.join(stores, KEY, "left").select(
+    # Dealt out by customer after the join, so that a hot store's rows don't stay in one task.
+    return a.join(stores, KEY, "left").repartition(KEY, "customer_id").select(
         KEY, AS_OF, "customer_id", "app_id", "applied_at", "status", "amount", "industry_l1",
         "industry_l2", "upload_status", "reject_type", "reject_reason",
         F.coalesce(ctx.not_test_product(), F.lit(False)).alias("pc_ok"),
@@ -395,7 +387,7 @@ def _scored_applications(ctx: Context) -> DataFrame:
     apps = a.select(*K, "app_id", "applied_at").distinct()
     scored = apps.join(latest_scores(ctx.src["scores"]), "app_id", "inner")
     stores = ctx.src["stores"].select(KEY, F.col("industry_l2").alias("store_industry")).dropDuplicates([KEY])
-    j = scored.join(stores, KEY, "left")
+    j = scored.join(stores, KEY, "left").repartition(KEY, "app_id")
     pick = None
     for industry, col in v.score_by_industry:
         cond = F.col("store_industry") == industry

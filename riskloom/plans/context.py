@@ -28,6 +28,10 @@ K = [KEY, AS_OF]
 DEFAULT_AS_OF = dt.date(2024, 9, 30)
 
 
+def has_checkpoint_dir(spark) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def ensure_checkpoint_dir(spark) -> str:
     """The session's reliable checkpoint folder (``spark.checkpoint.dir``), applied to the context."""
     sc = spark.sparkContext
@@ -41,6 +45,10 @@ def ensure_checkpoint_dir(spark) -> str:
     return sc.getCheckpointDir()
 
 
+# Longest window over due dates: the cure rate looks back 180 days.
+DUE_DAYS = 180
+
+
 class Context:
     """Sources, anchors and vocabulary, with memoised shared rollups.
 
@@ -92,7 +100,7 @@ class Context:
             "refunds": lambda: self.settled_refunds,
             "loans": lambda: self.loans,
             "dloans": lambda: self.distinct_loans,
-            "inst": lambda: self.instalments,
+            "inst": lambda: self.recent_instalments,
             "apps": lambda: self.applications,
         }
         if name in builders:
@@ -192,13 +200,6 @@ class Context:
         non_round = F.when(F.pmod(net, F.lit(10000)) != 0, net)
         return self.stage(day_buckets(self.net_payments, K, "created_at", {"net": net, "nr": non_round}))
 
-    @cached_property
-    def payment_presence(self) -> DataFrame:
-        """Per anchor: visible successful payment rows and settled refund rows."""
-        p = self.payments.groupBy(K).agg(F.count(F.lit(1)).alias("pay_rows"))
-        r = self.settled_refunds.groupBy(K).agg(F.count(F.lit(1)).alias("refund_rows"))
-        return self.stage(p.join(r, K, "full"))
-
     # -- loans -----------------------------------------------------------------
     @cached_property
     def loans(self) -> DataFrame:
@@ -222,12 +223,28 @@ class Context:
         finish (``T`` when unpaid) and ``delay`` the floored days from due to
         ``f``.
         """
+        return self.instalments_of(self.distinct_loans, self.src["instalments"])
+
+    @cached_property
+    def recent_instalments(self) -> DataFrame:
+        """Instalments due from ``DUE_DAYS`` before ``T`` on, the longest window over due dates.
+
+        With fixed dates the bound is a literal that reaches the scan.
+        """
+        inst, due = self.src["instalments"], F.col("due_at")
+        if self.anchors.dates is not None:
+            inst = inst.where(due >= F.lit(dt.datetime.combine(min(self.anchors.dates), dt.time())
+                                           - dt.timedelta(DUE_DAYS)))
+        return self.instalments_of(self.distinct_loans, inst).where(due >= midnight(F.date_sub(self.T, DUE_DAYS)))
+
+    def instalments_of(self, loans: DataFrame, inst: DataFrame) -> DataFrame:
+        """``inst`` joined to ``loans``; see :attr:`instalments`."""
         from riskloom.functions.arith import floor_days
 
-        loans = self.distinct_loans.select(KEY, AS_OF, "loan_id",
+        loans = loans.select(KEY, AS_OF, "loan_id",
                                            F.col("product_type").alias("loan_type"),
                                            F.col("settled_at").alias("loan_settled_at"))
-        inst = self.src["instalments"].select("loan_id", "tenor", "due_at", "finished_at",
+        inst = inst.select("loan_id", "tenor", "due_at", "finished_at",
                                               "principal", "overdue_days")
         j = inst.join(loans, "loan_id", "inner")
         fin = F.when(F.to_date("finished_at") <= self.T, F.col("finished_at"))

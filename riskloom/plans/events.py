@@ -22,10 +22,6 @@ def _nz(c: Column) -> Column:
     return F.coalesce(c, F.lit(0))
 
 
-def _has(col: str) -> Column:
-    return _nz(F.col(col)) > 0
-
-
 def _contains_any(c: Column, words) -> Column:
     return F.coalesce(reduce(lambda a, w: a | c.contains(w), words, F.lit(False)), F.lit(False))
 

@@ -25,10 +25,6 @@ def _nz(c: Column) -> Column:
     return F.coalesce(c, F.lit(0))
 
 
-def _has(col: str) -> Column:
-    return _nz(F.col(col)) > 0
-
-
 def _c(ctx: Context, n: int):
     return closed(ctx.T, Span(n, "d"))
 
@@ -182,9 +178,10 @@ def _vintage_frame(ctx: Context, dpd: int = 30) -> DataFrame:
     at most a dozen tenors, so it is gathered into one sorted array per loan.
     """
     v = dict(ctx.v.vintage_products)
-    loans = ctx.distinct_loans.where(ctx.open_at(F.col("settled_at"))).select(
-        *K, "loan_id", "loan_at", "product_type")
-    per_tenor = (ctx.instalments.groupBy(*K, "loan_id", "tenor")
+    oldest = midnight(F.trunc(F.add_months(ctx.T, -max(b for _, _, _, b, _ in VINTAGES)), "month"))
+    open_loans = ctx.distinct_loans.where(ctx.open_at(F.col("settled_at")) & (F.col("loan_at") >= oldest))
+    loans = open_loans.select(*K, "loan_id", "loan_at", "product_type")
+    per_tenor = (ctx.instalments_of(open_loans, ctx.src["instalments"]).groupBy(*K, "loan_id", "tenor")
                  .agg(F.max("delay").alias("delay")))
     schedule = per_tenor.groupBy(*K, "loan_id").agg(
         F.array_sort(F.collect_list(F.struct("tenor", "delay"))).alias("sched"))

@@ -518,7 +518,7 @@ def idle_vs_lending(ctx: Context, p: Parts) -> list[Column]:
     for lab in labels:
         z = (days_of(lab) - dates_with(p, lab, "pos")).cast("double")
         d = lent_in(p, lab)[1].cast("double") / 10000
-        a.append(F.when(ok & (d > 0), z / d).otherwise(F.lit(-1.0)).alias(f"idle_per_lent_{lab}"))
+        a.append(F.when(ok & (d > 0) & (z != -1), z / d).otherwise(F.lit(-1.0)).alias(f"idle_per_lent_{lab}"))
         b.append(F.when(ok & (z > 0), d / z).otherwise(F.lit(-1.0)).alias(f"lent_per_idle_{lab}"))
     return a + b
 

@@ -13,8 +13,8 @@ from riskloom.plans import matrix
 from riskloom.plans.context import KEY, Context
 from riskloom.plans.profile import first_bad_month
 from riskloom.session import work_dir
-from riskloom.sinks.snapshots import SNAPSHOT_DATE, read_partition, write_snapshot
-from riskloom.sources.tables import Sources
+from riskloom.sinks.snapshots import SNAPSHOT_DATE, read_partition, stamp, write_snapshot
+from riskloom.sources.tables import TABLE_NAMES, Sources
 
 
 def _day(value) -> dt.date:
@@ -44,12 +44,26 @@ def backtest(sources: Sources, target: str, anchors: DataFrame | None = None, ru
     return read_partition(spark, target, run_date)
 
 
-def pending_stores(stores: DataFrame, saved: DataFrame | None) -> DataFrame:
-    """Distinct stores without a row in the saved rows of the day."""
+def pending_stores(stores: DataFrame, *saved: DataFrame | None) -> DataFrame:
+    """Distinct stores without a row in any of the day's ``saved`` or partial results."""
     todo = stores.select(KEY).distinct()
-    if saved is None:
-        return todo
-    return todo.join(saved.select(KEY).distinct(), KEY, "left_anti")
+    for done in saved:
+        if done is not None:
+            todo = todo.join(done.select(KEY).distinct(), KEY, "left_anti")
+    return todo
+
+
+def partial_path(target: str) -> str:
+    """Where a refresh keeps the rows it has computed but not yet merged into ``target``."""
+    return f"{target.rstrip('/')}_partial"
+
+
+def only_stores(sources: Sources, stores: DataFrame) -> Sources:
+    """``sources`` with every table that names a store cut down to ``stores``."""
+    for name in TABLE_NAMES:
+        if KEY in sources[name].columns:
+            sources = sources.with_frame(name, sources[name].join(stores, KEY, "left_semi"))
+    return sources
 
 
 def _unclamp(df: DataFrame, columns) -> DataFrame:
@@ -59,32 +73,44 @@ def _unclamp(df: DataFrame, columns) -> DataFrame:
         .otherwise(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
-def incremental_refresh(sources: Sources, target: str, as_of, run_date=None) -> DataFrame:
+def incremental_refresh(sources: Sources, target: str, as_of, run_date=None, slices: int = 1) -> DataFrame:
     """Restartable nightly run.
 
-    Only stores missing from the day's partition (an earlier run may have
-    stopped part-way) are computed; their rows are merged with the saved
-    ones, peer deviations are recomputed over the whole day because every
-    store's peers may have changed, and the day's partition is replaced.  The
-    merged rows are staged in the shared work folder first, so the partition
-    is never read and overwritten by the same job.
+    Only stores missing from the day's partition and from the partial results
+    of a stopped run are computed, from their own rows alone.  They are
+    computed in ``slices``, each saved when done, so a run that is stopped
+    loses one slice at most.  The new rows are merged with the saved ones,
+    peer deviations are recomputed over the whole day because every store's
+    peers may have changed, and the day's partition is replaced.  With no
+    store missing nothing is computed.  The merged rows are staged in the
+    shared work folder first, so the partition is never read and overwritten
+    by the same job.
     """
     spark = sources.spark
     run_date = _day(run_date or as_of)
     saved = read_partition(spark, target, run_date)
-    todo = pending_stores(sources["stores"], saved)
-    anchors = Anchors(todo.withColumn(AS_OF, F.lit(_day(as_of))), KEY, (_day(as_of),))
-    ctx = Context(sources, anchors, materialize=True)
-    fresh = matrix.base_matrix(ctx)
-    peer_cols = [f"peer_{f}" for f in matrix.PEER_FEATURES]
+    partial = partial_path(target)
+    todo_path = work_dir(spark, "pending-stores")
+    pending_stores(sources["stores"], saved, read_partition(spark, partial, run_date)).write.parquet(todo_path)
+    todo = spark.read.parquet(todo_path)
+    for i in range(slices):
+        own = todo.where(F.pmod(F.xxhash64(KEY), F.lit(slices)) == i)
+        if own.isEmpty():
+            continue
+        anchors = Anchors(own.withColumn(AS_OF, F.lit(_day(as_of))), KEY, (_day(as_of),))
+        fresh = matrix.base_matrix(Context(only_stores(sources, own), anchors, materialize=True))
+        stamp(fresh, run_date).write.mode("append").partitionBy(SNAPSHOT_DATE).parquet(partial)
+    fresh = read_partition(spark, partial, run_date)
+    if fresh is not None and saved is not None:
+        fresh = fresh.join(saved.select(KEY), KEY, "left_anti")
+    if fresh is None or fresh.isEmpty():
+        return saved
+    merged = fresh.drop(SNAPSHOT_DATE)
     if saved is not None:
+        peer_cols = [f"peer_{f}" for f in matrix.PEER_FEATURES]
         old = saved.drop(SNAPSHOT_DATE, *[c for c in peer_cols if c in saved.columns])
-        feature_cols = [c for c in old.columns if c in matrix.PEER_FEATURES]
-        merged = _unclamp(old, feature_cols).unionByName(fresh)
-    else:
-        merged = fresh
+        merged = _unclamp(old, [c for c in old.columns if c in matrix.PEER_FEATURES]).unionByName(merged)
     staging = work_dir(spark, "refresh-staging")
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    write_snapshot(matrix.clamp_all(matrix.with_peers(staged)), target, run_date)
+    merged.write.parquet(staging)
+    write_snapshot(matrix.clamp_all(matrix.with_peers(spark.read.parquet(staging))), target, run_date)
     return read_partition(spark, target, run_date)

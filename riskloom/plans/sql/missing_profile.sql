@@ -16,5 +16,5 @@ m AS (
   ) ON COLUMNS(*) INTO NAME column_name VALUE missing
 )
 SELECT column_name, CAST(missing AS BIGINT) AS missing, CAST(total - missing AS BIGINT) AS available,
-  CAST(total AS BIGINT) AS total, CAST(round(CAST(missing AS DECIMAL(38, 10)) * 100 / total, 4) AS DOUBLE) AS percent
+  CAST(total AS BIGINT) AS total, (2000000 * missing + total) // (2 * total) / 10000.0::DOUBLE AS percent
 FROM m, t

@@ -17,8 +17,6 @@ class Vocabulary:
     rejected_status: int = 140
     # product_code of the internal test product, excluded everywhere.
     test_product_code: str = "1"
-    # Partner-channel product code prefix.
-    partner_prefix: str = "DDG"
     # Product types in scope for most credit features (prefix match).
     scoped_type_prefixes: tuple[str, ...] = ("cardless", "revolving")
     # Industry level-1 values of the age-mix features.
@@ -67,20 +65,28 @@ DEFAULT = Vocabulary()
 # 无卡 and 自付 (self-pay); age-mix industries 医疗 (medical), 美容 (beauty);
 # recent industries 口腔 (dental), 眼科 (eye), 听力 (hearing); cosmetic 整形;
 # score map 口腔 1, 植发 3, 整形 5, 皮肤科 6, 祛痘 7, 职培 8; policy rejection
-# 策略拒绝; score words 分 and XGB, decoys 分流, 分期, 分类, veto 人脸; complaint
+# 策略拒绝; treatment keywords from fillers and face slimming to childlike-face
+# needles; fraud findings and verdicts from merchant fraud to beauty loan scams;
+# verdicts that don't count, such as suspected fraud; score words 分 and XGB, decoys 分流, 分期, 分类, veto 人脸; complaint
 # types 商户欺诈, 商户纠纷, 学生贷.
+FRAUD_WORDS = ("商户欺诈", "中介欺诈", "联合客户作案", "联合中介作案", "套现", "传销", "工作套路贷", "返现", "美容套路贷")
 CHINESE = replace(
     DEFAULT,
     scoped_type_prefixes=("无卡", "超G"),
     age_mix_industries=("医疗", "美容"),
     recent_industries=("口腔", "眼科", "听力"),
     cosmetic_industry="整形",
+    item_keywords=("玻尿酸", "除皱瘦脸", "皮肤美容", "面部美容", "抗衰", "抗初老", "激光脱毛", "热玛吉", "美白", "嫩肤",
+                   "净肤", "美肤", "注射", "护理", "补水", "童颜针"),
     score_by_industry=(("口腔", "score_1"), ("植发", "score_3"), ("整形", "score_5"),
                        ("皮肤科", "score_6"), ("祛痘", "score_7"), ("职培", "score_8")),
     policy_reject_type="策略拒绝",
     score_reason_words=("分", "XGB"),
     score_reason_decoys=("分流", "分期", "分类"),
     score_reason_veto="人脸",
+    fraud_findings=FRAUD_WORDS,
+    fraud_verdicts=FRAUD_WORDS,
+    excluded_verdicts=("代申请", "疑似欺诈", "虚假术后", "未能定性欺诈", "白马欺诈"),
     complaint_words=("商户欺诈", "商户纠纷", "学生贷"),
     vintage_products=(("cardless", "无卡"), ("selfpay", "自付")),
 )

@@ -1,6 +1,7 @@
 """Running per-store daily totals of successful payments, maintained from a stream.
 
-The payments folder is read as an unbounded file stream.  A stateful
+The payments table, one Parquet file or a folder of part files, is read as
+an unbounded file stream.  A stateful
 aggregation keeps one running total per ``(store_id, day)``; there is no
 watermark, because a payment posted long after its day must still update
 that day (the state is bounded by stores times days, not by rows, and the
@@ -27,11 +28,17 @@ def daily_totals(stream: DataFrame, success: str = DEFAULT.success_status) -> Da
         F.count(F.lit(1)).alias("payments"))
 
 
-def start(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-          file_glob: str = "payments*.parquet", files_per_batch: int = 1, available_now: bool = True):
-    """Start the stream; returns the running query (``awaitTermination`` to wait)."""
-    stream = (spark.readStream.schema(SCHEMAS["payments"]).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+def start(spark: SparkSession, payments: str, output: str, checkpoint: str,
+          bytes_per_batch: int = 64 << 30, available_now: bool = True):
+    """Start the stream; returns the running query (``awaitTermination`` to wait).
+
+    A micro-batch takes as many new files as fit ``bytes_per_batch``, at least one.
+    """
+    # A file stream takes a plain path for a folder; as a pattern the path may also name a single file.
+    payments = payments.rstrip("/")
+    payments = f"{payments[:-1]}[{payments[-1]}]"
+    stream = (spark.readStream.schema(SCHEMAS["payments"]).option("maxBytesPerTrigger", bytes_per_batch)
+              .parquet(payments))
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         (batch.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.asof import AS_OF
 from riskloom.operators.rollups import day_buckets
+from riskloom.plans import payments
 from riskloom.plans.context import K, Context
+from riskloom.plans.parts import run
 from tests.fixtures import empty_sources, payment, store
 
 DATES = (dt.date(2024, 3, 15), dt.date(2024, 3, 31))
@@ -33,10 +35,26 @@ def _direct(ctx: Context):
 
 
 def _visible(df):
-    """Buckets with at least one visible row, as comparable tuples."""
+    """All buckets as comparable tuples."""
     cols = ["store_id", AS_OF, "day", "n_mid", "n_rest", "amt_mid", "amt_rest", "cnt_mid", "cnt_rest",
             "sq_mid", "sq_rest"]
-    return sorted(tuple(r) for r in df.where("n_mid + n_rest > 0").select(*cols).collect())
+    return sorted(tuple(r) for r in df.select(*cols).collect())
+
+
+def test_later_payment_on_the_anchor_day_changes_no_feature(spark):
+    """Made-up store paid on two days, once more later on its anchor day."""
+    rows = [payment("a", "s1", "2024-03-10 10:00:00", 30), payment("b", "s1", "2024-02-10 10:00:00", 10)]
+    late = payment("c", "s1", "2024-03-15 08:00:00", 999)
+    anchors = spark.createDataFrame([("s1", DATES[0])], ["store_id", AS_OF])
+    found = []
+    for table in (rows, rows + [late]):
+        src = empty_sources(spark, stores=[store("s1")], payments=table)
+        for ctx in (Context.at(src, DATES[0]), Context.at_anchors(src, anchors), Context.at_dates(src, DATES)):
+            for feature in (payments.active_period_means, payments.monthly_coverage, payments.monthly_mean_drift):
+                found.append((feature.__name__, run(ctx, feature).where("as_of = '2024-03-15'").first().asDict()))
+    for name in {n for n, _ in found}:
+        first, *others = [v for n, v in found if n == name]
+        assert all(o == first for o in others), name
 
 
 def test_date_list_buckets_equal_raw_cut(spark):

@@ -103,3 +103,9 @@ def _vincenty(lat1, lon1, lat2, lon2):
 def test_distance_matches_vincenty_at_a_few_km(lat, lon, dlat, dlon):
     ours = distance_m_py(lat, lon, lat + dlat, lon + dlon)
     assert abs(ours - _vincenty(lat, lon, lat + dlat, lon + dlon)) < 0.001
+
+
+def test_padded_period_text_is_rejected(spark):
+    from riskloom.functions.cleaning import parse_period
+    df = spark.createDataFrame([(" 202401",), ("202401 ",), ("202401",)], "t string").select(parse_period(F.col("t")).alias("p"))
+    assert [r.p is None for r in df.collect()] == [True, True, False]

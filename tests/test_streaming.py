@@ -31,12 +31,12 @@ def test_late_rows_update_their_day_and_restart_resumes(spark):
     ]
     for i, rows in enumerate(batches[:2]):
         publish(spark, rows, root, src, f"payments-{i}")
-    daily_inflow.start(spark, src, out, ckpt, file_glob="*.parquet").awaitTermination()
+    daily_inflow.start(spark, src, out, ckpt, bytes_per_batch=1).awaitTermination()
     first = {(r.store_id, str(r.day)): (float(r.total), r.payments)
              for r in daily_inflow.current(spark, out).collect()}
     assert first == {("s1", "2024-01-01"): (100.0, 2), ("s1", "2024-01-02"): (100.0, 2)}
     publish(spark, batches[2], root, src, "payments-2")
-    daily_inflow.start(spark, src, out, ckpt, file_glob="*.parquet").awaitTermination()
+    daily_inflow.start(spark, src, out, ckpt).awaitTermination()
     second = {(r.store_id, str(r.day)): (float(r.total), r.payments)
               for r in daily_inflow.current(spark, out).collect()}
     assert second == {("s1", "2024-01-01"): (107.0, 3), ("s1", "2024-01-02"): (100.0, 2)}
@@ -46,10 +46,19 @@ def test_stream_equals_batch_totals(spark):
     from tests.conftest import sf_dir
     root = tempfile.mkdtemp(prefix="riskloom-stream-")
     out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
-    daily_inflow.start(spark, sf_dir("sf0.001"), out, ckpt).awaitTermination()
+    daily_inflow.start(spark, os.path.join(sf_dir("sf0.001"), "payments.parquet"), out, ckpt).awaitTermination()
     got = daily_inflow.current(spark, out)
     pay = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "payments.parquet"))
     want = pay.where("status = 'S'").groupBy("store_id", F.to_date("created_at").alias("day")).agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total"),
         F.count(F.lit(1)).alias("payments"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_reads_a_folder_of_part_files(spark):
+    from riskloom import jobs
+    root = tempfile.mkdtemp(prefix="riskloom-stream-")
+    rows = [payment(f"o{i}", "s1", "2024-01-01 10:00:00", 10) for i in range(6)]
+    spark.createDataFrame(rows, SCHEMAS["payments"]).repartition(3).write.parquet(os.path.join(root, "payments.parquet"))
+    got = jobs.streaming_daily_inflow(spark, root, os.path.join(root, "out"), os.path.join(root, "ckpt")).collect()
+    assert [(r.store_id, float(r.total), r.payments) for r in got] == [("s1", 60.0, 6)]
