@@ -73,7 +73,7 @@ def bucket_keys(x: np.ndarray, hashes: int, tables: int) -> np.ndarray:
                 found.append((2 * axis + (np.take_along_axis(y, axis, 1) > 0))[:, 0].astype(np.uint64))
                 np.put_along_axis(size, axis, -1.0, 1)
         for probe in range(hashes + 1):
-            key = np.full(len(x), table + 1 + (n << 16), np.uint64)
+            key = np.full(len(x), (table + 1 << 32) + (n << 44), np.uint64)
             for i in range(hashes):
                 key = (key ^ (second if i + 1 == probe else nearest)[i]) * np.uint64(0x9E3779B97F4A7C15)
                 key ^= key >> np.uint64(29)
@@ -138,7 +138,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col: str =
 
     listed = distinct.select("rep", "copies", "v").mapInArrow(
         code, "rep long, copies long, x binary, keys array<long>")
-    listed = saved(listed, "listed-vectors").withColumn("key", F.explode("keys"))
+    listed = saved(listed, "listed-vectors").withColumn("key", F.explode(F.array_distinct("keys")))
     large = (listed.groupBy("key").count().where(F.col("count") > BLOCK)
              .select("key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
