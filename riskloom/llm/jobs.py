@@ -13,6 +13,7 @@ from riskloom.llm.language import language_detector
 from riskloom.llm.mixing import mixture
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.simhash import near_duplicates
+from riskloom.llm.staging import saved
 from riskloom.llm.substrings import remove_repeats
 from riskloom.llm.toxicity import toxicity_scorer
 from riskloom.llm.vectors import near_vectors
@@ -78,7 +79,9 @@ def archived_pages(spark: SparkSession, path: str, target: str | None = None) ->
     target = target or work_dir(spark, "archives")
     write_archives(_table(spark, path, "pages"), target)
     page = F.udf(page_of, "long", useArrow=True)
-    return assemble_captures(read_records(spark, target)).select(
+    # The report needs no payloads; kept as a table, so that the archives are parsed once.
+    records = saved(read_records(spark, target).drop("payload"), "records")
+    return assemble_captures(records).select(
         page("capture_id").alias("page_id"), "response.payload_bytes", "response.payload_digest",
         F.col("response.type").alias("record_type"), page("response.refers_to").alias("refers_to"),
         F.col("response.target_uri").alias("url"))
