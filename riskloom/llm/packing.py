@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_right, insort
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ END_ID = 1
 POOL = 4096
 WORD_CACHE = 1_000_000
 WORDS_PER_CALL = 64
-BAR = b"|"
+MARKS = b".,;:!?"
+WORD_END = "</w>"  # closes the last token of a word in the vocabulary
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -47,7 +49,9 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.bar, = self.tokenizer.encode("|", add_special_tokens=False).ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -58,24 +62,47 @@ class WordTokenizer:
         if len(self.known) > WORD_CACHE:
             self.known = {}
         fresh.difference_update(self.known)
-        self._learn([w for w in fresh if BAR not in w], [w for w in fresh if BAR in w])
+        marked = []
+        for word in [w for w in fresh if w[-1] in MARKS]:
+            head = word.rstrip(MARKS)
+            if head and head.decode().lower().isalpha():  # the marks after a word of letters are a word of their own
+                marked.append((word, head, word[len(head):]))
+        fresh.difference_update([word for word, _, _ in marked])
+        for _, head, marks in marked:
+            fresh.update((head, marks))
+        self._learn([w for w in fresh if w not in self.known])
+        self.known.update((word, self.known[head] + self.known[marks]) for word, head, marks in marked)
         return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
-    def _learn(self, plain: list[bytes], barred: list[bytes]) -> None:
-        """Encode many words in one call, with bars between them: no word without a bar yields a bar's id."""
+    def _learn(self, fresh: list[bytes]) -> None:
+        """Encode words of letters only many at a time: each ends at the one id that closes a word."""
+        plain, other = [], []
+        for word in fresh:
+            text = word.decode()
+            (plain if text.isalpha() else other).append((word, text))
         groups = [plain[i: i + WORDS_PER_CALL] for i in range(0, len(plain), WORDS_PER_CALL)]
-        for words, ids in zip(groups, self._ids([b" | ".join([*g, BAR]) for g in groups])):
+        for group, ids in zip(groups, self._ids([" ".join([text for _, text in g]) for g in groups])):
+            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+            if len(ends) != len(group):  # some letters are split up when lower-cased
+                other += group
+                continue
             data, start = ids.tobytes(), 0
-            for word, end in zip(words, (4 * np.flatnonzero(ids == self.bar)).tolist()):
+            for (word, _), end in zip(group, ends):
                 self.known[word] = data[start:end]
-                start = end + 4
-        self.known.update(zip(barred, (ids.tobytes() for ids in self._ids(barred))))
+                start = end
+        self.known.update(zip([w for w, _ in other], (x.tobytes() for x in self._ids([text for _, text in other]))))
 
-    def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4") for x in found]
 
 
+@lru_cache(1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process, so that a task finds the words of the tasks before it."""
+    return WordTokenizer(path)
+
+
 def best_fill(counts: dict[int, int], lengths: list[int], room: int) -> dict[int, int]:
     """How many pieces of each length fill ``room`` as closely as possible.
 
@@ -173,7 +200,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path)
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
 
         def rows(pieces):
