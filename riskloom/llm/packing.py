@@ -18,6 +18,7 @@ each on its own; an empty table gives no sequence; extra columns are ignored.
 from __future__ import annotations
 
 import os
+import string
 from bisect import bisect_right, insort
 from collections import defaultdict
 from functools import lru_cache
@@ -31,8 +32,8 @@ CAPACITY = 2048
 END_ID = 1
 POOL = 4096
 WORD_CACHE = 1_000_000
-WORDS_PER_CALL = 64
-MARKS = b".,;:!?"
+WORDS_PER_CALL = 256
+MARKS = string.punctuation.encode()
 WORD_END = "</w>"  # closes the last token of a word in the vocabulary
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -40,15 +41,18 @@ PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long
 class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit bytes.
 
-    The tokenizer drops white space and never joins across it, so a text's ids are those of its
-    words in a row.  Most words recur, so their ids are remembered; the memory starts afresh when
-    it holds ``WORD_CACHE`` words.
+    The tokenizer lower-cases, drops white space and never joins across it, so a text's ids are
+    those of its words in a row.  Most words recur, so their ids are remembered; the memory starts
+    afresh when it holds ``WORD_CACHE`` words.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
+        # Lower-case ASCII letters need no normalising and no search for word borders.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
@@ -56,45 +60,43 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         texts = [t.split() for t in texts]
-        fresh = set()
-        for words in texts:
-            fresh.update(words)
         if len(self.known) > WORD_CACHE:
             self.known = {}
-        fresh.difference_update(self.known)
+        fresh = set().union(*texts).difference(self.known)
         marked = []
         for word in [w for w in fresh if w[-1] in MARKS]:
             head = word.rstrip(MARKS)
-            if head and head.decode().lower().isalpha():  # the marks after a word of letters are a word of their own
+            if head.isalpha() or head.decode().lower().isalpha():  # the marks after a word of letters are a word of their own
                 marked.append((word, head, word[len(head):]))
         fresh.difference_update([word for word, _, _ in marked])
         for _, head, marks in marked:
-            fresh.update((head, marks))
-        self._learn([w for w in fresh if w not in self.known])
-        self.known.update((word, self.known[head] + self.known[marks]) for word, head, marks in marked)
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
-
-    def _learn(self, fresh: list[bytes]) -> None:
+            fresh.add(head)
+            fresh.add(marks)
+        self._learn(fresh.difference(self.known))
+        known = self.known
+        known.update([(word, known[head] + known[marks]) for word, head, marks in marked])
+        return [b"".join(map(known.__getitem__, words)) for words in texts]
+
+    def _learn(self, fresh: set[bytes]) -> None:
         """Encode words of letters only many at a time: each ends at the one id that closes a word."""
-        plain, other = [], []
-        for word in fresh:
-            text = word.decode()
-            (plain if text.isalpha() else other).append((word, text))
-        groups = [plain[i: i + WORDS_PER_CALL] for i in range(0, len(plain), WORDS_PER_CALL)]
-        for group, ids in zip(groups, self._ids([" ".join([text for _, text in g]) for g in groups])):
-            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
-            if len(ends) != len(group):  # some letters are split up when lower-cased
-                other += group
-                continue
-            data, start = ids.tobytes(), 0
-            for (word, _), end in zip(group, ends):
-                self.known[word] = data[start:end]
-                start = end
-        self.known.update(zip([w for w, _ in other], (x.tobytes() for x in self._ids([text for _, text in other]))))
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4") for x in found]
+        ascii_letters = [w for w in fresh if w.isalpha()]
+        fresh = fresh.difference(ascii_letters)
+        letters = [w for w in fresh if w.decode().isalpha()]
+        other = list(fresh.difference(letters))
+        for tokenizer, words, lower in ((self.letters, ascii_letters, bytes.lower), (self.tokenizer, letters, bytes)):
+            groups = [words[i: i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
+            for group, ids in zip(groups, _ids(tokenizer, [lower(b" ".join(g)) for g in groups])):
+                ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+                if len(ends) == len(group):
+                    self.known.update(zip(group, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
+                else:  # some letters are split up when lower-cased
+                    other += group
+        self.known.update(zip(other, (x.tobytes() for x in _ids(self.tokenizer, other))))
+
+
+def _ids(tokenizer, texts: list[bytes]) -> list[np.ndarray]:
+    found = tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+    return [np.array(x.ids, "<u4") for x in found]
 
 
 @lru_cache(1)

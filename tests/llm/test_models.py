@@ -56,7 +56,7 @@ def test_best_fill_is_the_closest():
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     rng = random.Random(4)
-    texts = [" ".join(rng.choices(["the", "Loan|s", "don't", "übung", "x\x1fy", "<|endoftext|>", "|", "12", "İstanbul", "İ.", "Straße,", "a)."], k=rng.randrange(900)))
+    texts = [" ".join(rng.choices(["the", "Loan|s", "don't", "übung", "x\x1fy", "<|endoftext|>", "|", "12", "İstanbul", "İ.", "Straße,", "a).", "SOS!?", "Zoë&&&", "it's.", "a_b_"], k=rng.randrange(900)))
              for _ in range(60)] + [None, "", "word " * 9000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces, sequences = defaultdict(dict), defaultdict(dict)
