@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators.asof import AS_OF
 from riskloom.plans import applications as app
@@ -412,11 +413,21 @@ def _target(spark, target: str | None, name: str) -> str:
     return target or work_dir(spark, name)
 
 
-def daily_feature_snapshot(spark, path, as_of=DEFAULT_AS_OF, target: str | None = None, run_date=None):
+def daily_feature_snapshot(spark, path, as_of=DEFAULT_AS_OF, target: str | None = None, run_date=None,
+                           old_slips: bool = False):
     """Nightly job: the full feature matrix at ``as_of`` written as the run date's snapshot partition."""
     from riskloom.plans import pipeline
     return pipeline.daily_snapshot(Sources(spark, path), _target(spark, target, "feature_snapshot"),
-                                   as_of, run_date)
+                                   as_of, run_date, old_slips)
+
+
+def literal_quirk_mode(spark, path, as_of=DEFAULT_AS_OF):
+    """Net inflow with the slips of early snapshots, to reproduce those."""
+    ctx = Context.at(Sources(spark, path), as_of, old_slips=True)
+    found = run(ctx, pay.net_inflow, pay.net_inflow_non_round, pay.year_over_year, pay.net_growth)
+    return found.selectExpr(
+        "store_id", "net_inflow_month inflow_month", "non_round_month", "net_inflow_12m inflow_12m", "non_round_12m",
+        "net_inflow_24m inflow_24m", "non_round_24m", "yoy_12m", "net_growth_6m growth_6m")
 
 
 def backtest_feature_matrix(spark, path, target: str | None = None, run_date=DEFAULT_AS_OF):
@@ -512,6 +523,102 @@ def latest_snapshot_report(spark, path, dates=("2024-06-30", "2024-09-30"), targ
     return export_report(latest, _target(spark, report, "store_profile_report"))
 
 
+def latest_feature_report(spark, path, dates=("2024-06-30", "2024-09-30"), target: str | None = None,
+                          report: str | None = None):
+    """Daily report for risk staff: the newest feature matrix as CSV, with the feature dictionary beside it.
+
+    ``dates`` are computed first; the report holds the newest date of the snapshot table.
+    """
+    from riskloom.plans import pipeline
+    from riskloom.sinks.dictionary import last_entries
+    from riskloom.sinks.exports import export_report
+    from riskloom.sinks.snapshots import latest_snapshot, read_snapshots
+    out, report = _target(spark, target, "feature_snapshot"), _target(spark, report, "feature_report")
+    for d in dates:
+        pipeline.daily_snapshot(Sources(spark, path), out, d)
+    latest = latest_snapshot(read_snapshots(spark, out), order_by="applicants_90d")
+    rows = export_report(latest, f"{report}/features")
+    catalogue = spark.read.parquet(f"{path.rstrip('/')}/catalogue.parquet")
+    last_entries(catalogue).write.mode("overwrite").option("header", True).csv(f"{report}/dictionary")
+    return rows.select("store_id", "name", "snapshot_date", "applicants_90d", "late1_90d", "net_inflow_3m")
+
+
+def feature_catalogue_check(spark, path, as_of=DEFAULT_AS_OF):
+    """Feature ids that only the catalogue or only the nightly matrix has, and those that both have."""
+    from riskloom.plans import matrix
+    from riskloom.sinks.dictionary import compare_ids
+    ids = matrix.feature_ids(matrix.feature_matrix(Context.at(Sources(spark, path), as_of)))
+    return compare_ids(ids.values(), spark.read.parquet(f"{path.rstrip('/')}/catalogue.parquet"))
+
+
+# -- early warning ----------------------------------------------------------------
+
+def labelled_store_months(spark, path, target: str | None = None):
+    """Training set of risk models: the feature matrix of each store-month before trouble, with its outcome."""
+    from riskloom.plans import screening
+    table = screening.training_matrix(Sources(spark, path), _target(spark, target, "labelled_store_months"))
+    return table.select("store_id", AS_OF, "label", "bad_rate", *screening.INDICATORS)
+
+
+def feature_screening(spark, path, target: str | None = None, report: str | None = None):
+    """How well each feature alone separates stores about to turn bad from the others.
+
+    Figures of every numeric feature go to ``report``; those of the leading indicators are returned.
+    """
+    from riskloom.plans import matrix, screening
+    table = screening.training_matrix(Sources(spark, path), _target(spark, target, "labelled_store_months"))
+    report = _target(spark, report, "feature_screening")
+    features = ["bad_rate", *[c for c in matrix.numeric_features(table) if c not in ("label", "bad_rate")]]
+    screening.screen(table, features).write.mode("overwrite").parquet(report)
+    return spark.read.parquet(report).where(F.col("feature").isin("bad_rate", *screening.INDICATORS))
+
+
+def feature_drift(spark, path, dates=("2024-06-30", "2024-09-30"), report: str | None = None):
+    """Which features moved between two nightly snapshots.
+
+    Figures of every numeric feature go to ``report``; those of the leading indicators are returned.
+    """
+    from riskloom.plans import matrix, screening
+    contexts = [Context.at(Sources(spark, path), d, materialize=True) for d in dates]
+    leading = [c.stage(screening.indicators(c, gated=False)) for c in contexts]
+    whole = [c.stage(matrix.feature_matrix(c)) for c in contexts]
+    screening.drift(*whole, matrix.numeric_features(whole[0])).write.mode("overwrite").parquet(
+        _target(spark, report, "feature_drift"))
+    return screening.drift(*leading, list(screening.INDICATORS))
+
+
+def bad_month_forecast(spark, path, model: str | None = None, train_until="2023-12-31", score_from="2024-03-31"):
+    """Early-warning list: the probability that a store turns bad within three months.
+
+    The model is saved to ``model`` for later scoring.
+    """
+    import datetime as dt
+
+    from riskloom.plans import screening
+    sources = Sources(spark, path)
+    labels = screening.saved(screening.labelled_months(sources["performance"]), "labelled-months")
+    found = screening.indicators(Context.at_anchors(sources, labels))
+    rows = screening.saved(labels.join(found, ["store_id", AS_OF], "left"), "forecast-rows")
+    return screening.forecast(rows, _target(spark, model, "bad_month_model"),
+                              dt.date.fromisoformat(train_until), dt.date.fromisoformat(score_from))
+
+
+def hll_applicant_sketches(spark, path, as_of=DEFAULT_AS_OF, target: str | None = None):
+    """Applicants per store over 7 to 360 days, estimated from a table of daily sketches.
+
+    The table ``target`` first takes the applications up to a month before ``as_of``, then the later ones.
+    """
+    from riskloom.operators.sketches import add_load, distinct_in_windows
+    sources, target = Sources(spark, path), _target(spark, target, "applicant_sketches")
+    ctx = Context.at(sources, as_of)
+    rows = sources["applications"].where(ctx.decided() & ctx.not_test_product() & ctx.scoped())
+    recent = F.col("applied_at") >= F.date_sub(F.lit(as_of).cast("date"), 30)
+    for load in (rows.where(~recent), rows.where(recent)):
+        add_load(load, "store_id", "customer_id", "applied_at", target)
+    return distinct_in_windows(spark.read.parquet(target), sources["stores"], "store_id", as_of,
+                               (7, 14, 30, 60, 90, 180, 360), "applicants")
+
+
 def validated_sources(spark, path, target: str | None = None):
     """Row counts read, kept and quarantined per source table; rows written by outcome."""
     from riskloom.sources.validation import validate

@@ -58,10 +58,16 @@ class Context:
     such as the feature matrix then read them instead of recomputing them,
     their plans stay small, and a lost executor never forces a rerun from
     the raw sources.
+
+    ``old_slips=True`` repeats known slips of early snapshots in net inflow, so
+    that those can be reproduced: a payment counts once per refund of its order,
+    the current month holds only payments timed at its first instant, 24-month
+    sums stand in the 12-month columns, and two comparison periods overlap.
     """
 
     def __init__(self, sources: Sources, anchors: Anchors, vocab: Vocabulary = DEFAULT,
-                 materialize: bool = False):
+                 materialize: bool = False, old_slips: bool = False):
+        self.old_slips = old_slips
         self.src = sources
         self.anchors = anchors
         self.v = vocab
@@ -76,9 +82,9 @@ class Context:
 
     @classmethod
     def at(cls, sources: Sources, as_of=DEFAULT_AS_OF, vocab: Vocabulary = DEFAULT,
-           materialize: bool = False) -> "Context":
+           materialize: bool = False, old_slips: bool = False) -> "Context":
         """All distinct stores of ``stores`` at one observation date."""
-        return cls(sources, Anchors.single(sources["stores"], as_of), vocab, materialize)
+        return cls(sources, Anchors.single(sources["stores"], as_of), vocab, materialize, old_slips)
 
     @classmethod
     def at_dates(cls, sources: Sources, dates, vocab: Vocabulary = DEFAULT,
@@ -167,7 +173,10 @@ class Context:
         Refunds are summed per order before the join, so an order refunded
         several times is still one payment row.
         """
-        j = self.payments.join(self.refund_per_order, [KEY, "order_no", AS_OF], "left")
+        refunds = self.refund_per_order
+        if self.old_slips:
+            refunds = self.settled_refunds.select(KEY, "order_no", AS_OF, F.col("amount").alias("refunded"))
+        j = self.payments.join(refunds, [KEY, "order_no", AS_OF], "left")
         refunded = F.coalesce(F.col("refunded"), F.lit(0).cast("decimal(28,2)"))
         return j.select("order_no", KEY, "created_at", "amount", AS_OF,
                         refunded.alias("refunded"), (F.col("amount") - refunded).alias("net"))

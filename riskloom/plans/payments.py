@@ -276,23 +276,29 @@ def net_of_refunds(ctx: Context) -> DataFrame:
         F.col("net").cast("decimal(29,2)").alias("net"))
 
 
-def _net_win(label: str, year_ago: bool = False) -> Window:
+def _net_win(p: Parts, label: str, year_ago: bool = False) -> Window:
     w = trailing(AS(), Span.parse(label))
+    if p.ctx.old_slips and label == "month":
+        w = Window(w.lo, w.lo, True, True)
+    if p.ctx.old_slips and label == "12m" and year_ago:
+        return Window(F.add_months(AS(), -36), F.add_months(AS(), -12), False, True)
     return w.shifted_months(12) if year_ago else w
 
 
 def net_rows(p: Parts, label: str, year_ago: bool = False) -> Column:
     key = f"n_{'Y' if year_ago else ''}{label}"
-    return _nz(p.agg("net_days", key, lambda: F.sum(_rows_in(_net_win(label, year_ago)))))
+    return _nz(p.agg("net_days", key, lambda: F.sum(_rows_in(_net_win(p, label, year_ago)))))
 
 
 def net_sum(p: Parts, label: str, part: str = "net", year_ago: bool = False) -> Column:
     key = f"{part}_{'Y' if year_ago else ''}{label}"
-    return _nz(p.agg("net_days", key, lambda: F.sum(_bucket(_net_win(label, year_ago), part))))
+    return _nz(p.agg("net_days", key, lambda: F.sum(_bucket(_net_win(p, label, year_ago), part))))
 
 
 def net_prior(p: Parts, label: str) -> tuple[Column, Column]:
     w = prior_trailing(AS(), Span.parse(label))
+    if p.ctx.old_slips and label == "6m":
+        w = Window(F.add_months(AS(), -12), F.add_months(AS(), -3), False, True)
     return (_nz(p.agg("net_days", f"n_P{label}", lambda: F.sum(_rows_in(w)))),
             _nz(p.agg("net_days", f"net_P{label}", lambda: F.sum(_bucket(w, "net")))))
 
@@ -307,19 +313,27 @@ def _has_pay_or_refund(p: Parts) -> Column:
     return _has_net(p) | has_refunds(p)
 
 
+def _inflow(p: Parts, label: str, part: str = "net") -> Column:
+    """Net inflow over a span, with its fallbacks."""
+    if not p.ctx.old_slips:
+        return _fallback(_has_pay_or_refund(p), net_sum(p, label, part)).cast("double")
+    value = net_sum(p, "24m" if label == "12m" else label, part)
+    if label == "24m":
+        value = F.when(net_rows(p, "24m") == 0, F.lit(0))
+    return F.when(_has_net(p), value).when(has_refunds(p), F.lit(-1)).cast("double")
+
+
 NET_SPANS = ("month", "3d", "14d", "3m", "6m", "12m", "24m")
 
 
 def net_inflow(ctx: Context, p: Parts) -> list[Column]:
     """Net inflow this month and over 3d, 14d, 3m, 6m, 12m, 24m."""
-    has = _has_pay_or_refund(p)
-    return [_fallback(has, net_sum(p, lab)).cast("double").alias(f"net_inflow_{lab}") for lab in NET_SPANS]
+    return [_inflow(p, lab).alias(f"net_inflow_{lab}") for lab in NET_SPANS]
 
 
 def net_inflow_non_round(ctx: Context, p: Parts) -> list[Column]:
     """Net inflow without payments whose net is a multiple of 10000; month, 14d to 24m."""
-    has = _has_pay_or_refund(p)
-    return [_fallback(has, net_sum(p, lab, "nr")).cast("double").alias(f"non_round_{lab}")
+    return [_inflow(p, lab, "nr").alias(f"non_round_{lab}")
             for lab in ("month", "14d", "3m", "6m", "12m", "24m")]
 
 
@@ -329,7 +343,7 @@ def _mean_daily(p: Parts, label: str | None) -> Column:
         d0 = p.agg("net_days", "d0_all", lambda: F.min(D()))
         d1 = p.agg("net_days", "d1_all", lambda: F.max(D()))
     else:
-        w = _net_win(label)
+        w = _net_win(p, label)
         net = net_sum(p, label)
         d0 = p.agg("net_days", f"d0_{label}", lambda: F.min(F.when(_rows_in(w) > 0, D())))
         d1 = p.agg("net_days", f"d1_{label}", lambda: F.max(F.when(_rows_in(w) > 0, D())))

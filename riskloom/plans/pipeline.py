@@ -21,11 +21,14 @@ def _day(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
-def daily_snapshot(sources: Sources, target: str, as_of, run_date=None) -> DataFrame:
-    """Compute the matrix for every store at ``as_of`` and replace the ``run_date`` partition."""
+def daily_snapshot(sources: Sources, target: str, as_of, run_date=None, old_slips: bool = False) -> DataFrame:
+    """Compute the matrix for every store at ``as_of`` and replace the ``run_date`` partition.
+
+    ``old_slips`` repeats the known slips of early snapshots in net inflow (see ``Context``).
+    """
     spark = sources.spark
     run_date = _day(run_date or as_of)
-    ctx = Context.at(sources, as_of, materialize=True)
+    ctx = Context.at(sources, as_of, materialize=True, old_slips=old_slips)
     write_snapshot(matrix.feature_matrix(ctx), target, run_date)
     return read_partition(spark, target, run_date)
 
@@ -70,7 +73,7 @@ def _unclamp(df: DataFrame, columns) -> DataFrame:
     """Stored +/-LIMIT back to +/-infinity before peers are recomputed."""
     return df.select(*[
         F.when(F.col(c) == LIMIT, F.lit(float("inf"))).when(F.col(c) == -LIMIT, F.lit(float("-inf")))
-        .otherwise(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
+        .otherwise(F.col(c)).alias(c, metadata=df.schema[c].metadata) if c in columns else F.col(c) for c in df.columns])
 
 
 def incremental_refresh(sources: Sources, target: str, as_of, run_date=None, slices: int = 1) -> DataFrame:

@@ -92,3 +92,13 @@ def first_fraud_verdict(investigations: DataFrame, vocab) -> DataFrame:
     ok = F.coalesce(hit & ~miss, F.lit(False)) & F.col("concluded_at").isNotNull()
     return (investigations.where(ok).groupBy(KEY)
             .agg(F.min(F.to_date("concluded_at")).alias(AS_OF)))
+
+
+def case_history(sources, as_of, vocab) -> DataFrame:
+    """Keyword purchases, fraud cases and first fraud verdict per store, by the match words of ``vocab``."""
+    from riskloom.plans.applications import keyword_high_ticket_share
+    from riskloom.plans.events import fraud_case_count
+    from riskloom.plans.parts import run
+    found = run(Context.at(sources, as_of, vocab), keyword_high_ticket_share, fraud_case_count)
+    verdicts = first_fraud_verdict(sources["investigations"], vocab).withColumnRenamed(AS_OF, "first_verdict")
+    return found.join(verdicts, KEY, "left").select(KEY, "keyword_share_30d", "fraud_cases_360d", "first_verdict")

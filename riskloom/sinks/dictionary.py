@@ -37,3 +37,20 @@ def attach(snapshot: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, DataF
         F.col(f"`{c}`").alias(c, metadata={"comment": comments[c]}) if c in comments else F.col(f"`{c}`")
         for c in snapshot.columns])
     return commented, matched
+
+
+def last_entries(catalogue: DataFrame) -> DataFrame:
+    """``feature_id, family, label`` of a catalogue's last entry per upper-cased id."""
+    return (catalogue.groupBy(F.upper("feature_id").alias("feature_id"))
+            .agg(F.max_by(F.struct("family", "label"), "entry_no").alias("last"))
+            .select("feature_id", "last.family", "last.label"))
+
+
+def compare_ids(ids, catalogue: DataFrame) -> DataFrame:
+    """``feature_id, status, label``: whether the catalogue, a matrix with ``ids``, or both have a feature."""
+    found = catalogue.sparkSession.createDataFrame([(i,) for i in ids], "id string").select(
+        F.upper("id").alias("feature_id"), F.lit(True).alias("computed")).distinct()
+    entered = last_entries(catalogue.where("feature_id is not null")).withColumn("entered", F.lit(True))
+    status = (F.when(F.col("computed") & F.col("entered"), "present").when(F.col("entered"), "missing")
+              .otherwise("unexpected"))
+    return found.join(entered, "feature_id", "full").select("feature_id", status.alias("status"), "label")
