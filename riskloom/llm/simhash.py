@@ -118,11 +118,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row left of each component: the one with its smallest id.
 
-    Rows that repeat a ``doc_id`` count as one document; a single row of them stays.
+    Rows that repeat a ``doc_id`` with different texts are documents of their own, NULL ids included;
+    of rows that repeat both, one stays.
     """
-    near = near_duplicates(docs, shingle, max_bits)
-    kept = near.where("id <=> component_id").select(F.col("id").alias("_kept_id")).distinct()
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
-    repeated = Window.partitionBy("doc_id").orderBy(F.lit(0))
+    same = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"),
+                    F.xxhash64(F.col("text").cast("string")).alias("text"))
+    near = near_duplicates(docs.select(same.alias("doc_id"), "text"), shingle, max_bits)
+    kept = near.where("id <=> component_id").select(F.col("id").alias("same")).distinct()
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    return rows.select(row, F.row_number().over(repeated).alias("place")).where("place = 1").select("row.*")
+    rows = docs.select(row, same.alias("same")).join(kept, "same", "left_semi")
+    repeated = Window.partitionBy("same").orderBy(F.lit(0))
+    return rows.select("row", F.row_number().over(repeated).alias("place")).where("place = 1").select("row.*")

@@ -52,6 +52,14 @@ def test_repeated_rows_leave_one(spark):
     assert drop_near_duplicates(twice.union(twice)).count() == 2
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    rows = [(i, t) for i in (None, 5) for t in ("red green blue pink", "one two three four", "RED green blue pink")]
+    left = drop_near_duplicates(spark.createDataFrame(rows + rows[:1], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text.lower()) for r in left) == [(5, "one two three four"), (5, "red green blue pink")]
+    left = drop_near_duplicates(spark.createDataFrame(rows[:2], "doc_id long, text string")).collect()
+    assert len(left) == 2
+
+
 def test_near_duplicates(spark):
     rng = random.Random(1)
     base = [rng.choices("abcdefghijklmnop", k=400) for _ in range(6)]
