@@ -38,20 +38,21 @@ RESULT_DDL = ("doc_id long, held_out boolean, n_tokens long, n_known long, train
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
-    """Factor for items seen r times, at position r; ``seen[r]`` items were seen r times.
+    """Good-Turing factor for items seen r times, at position r; ``seen[r]`` items were seen r times.
 
-    Good-Turing estimates are used when they all lie between 0 and 1, as they do for large corpora;
-    otherwise half an occurrence is taken off each item.
+    The counts of counts are smoothed by a line through their logarithms, each weighted by its size, as
+    groups of copied texts raise single ones.  Where they don't fall faster than 1/r, as in a handful of
+    texts, they are taken to fall by Zipf's law, as 1/r^2.  So every factor lies between 0 and 1.
     """
-    r = np.arange(1, DISCOUNTED + 1)
-    factor = (r - 0.5) / r
-    if seen[1:].all():
-        high = (DISCOUNTED + 1) * seen[DISCOUNTED + 1] / seen[1]
-        if high < 1:
-            turing = ((r + 1) * seen[r + 1] / (r * seen[r]) - high) / (1 - high)
-            if (turing > 0).all() and (turing < 1).all():
-                factor = turing
-    return np.r_[1.0, factor]
+    r = np.arange(1, DISCOUNTED + 2)
+    n, slope = seen[r].astype(float), -2.0
+    if np.count_nonzero(n) > 1:
+        x, y = np.log(r), np.log(np.maximum(n, 1))
+        x = x - np.average(x, weights=n)
+        fitted = (n * x * y).sum() / (n * x * x).sum()
+        slope = fitted if fitted < -1 else slope
+    r, high = r[:-1], (DISCOUNTED + 1) ** (slope + 1)
+    return np.r_[1.0, (((r + 1) / r) ** (slope + 1) - high) / (1 - high)]
 
 
 def histogram(counts: np.ndarray) -> np.ndarray:

@@ -81,6 +81,15 @@ def test_squeezed_integers():
         assert expand(squeeze(np.array(values, np.int64))).tolist() == values
 
 
+def test_copies_leave_the_discounts_in_place():
+    plain = np.array([0, 3600, 900, 400, 225, 144, 100])
+    assert katz.discounts(plain)[1:] == pytest.approx([0.4, 0.6, 0.7, 0.76, 0.8], abs=0.001)
+    copied = plain + [0, 0, 0, 0, 0, 150, 0]  # words that only five copies of one text hold
+    assert katz.discounts(copied) == pytest.approx(katz.discounts(plain), abs=0.08)
+    for few in ([0] * 7, [0, 0, 3, 0, 0, 0, 0], [0, 1, 5, 9, 0, 0, 2], [0, 9, 0, 0, 0, 0, 1]):
+        assert all(0 < f < 1 for f in katz.discounts(np.array(few))[1:])
+
+
 def test_language_model_equals_a_plain_one(spark):
     rng = random.Random(5)
     texts = [" ".join(rng.choices("abcdefghij", weights=range(1, 11), k=rng.randrange(40))) for _ in range(60)]
