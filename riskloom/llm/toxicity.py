@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
 A bounded sample of labelled documents (at most ``EXAMPLES`` per label, chosen by a hash of the id,
-near-copies dropped) forms an inverted index.  The words whose presence depends on the label span
-the vector space; their document frequencies are counted over all documents.  A document is compared
-with the examples by exact TF-IDF cosine: examples lie in blocks, the index keeps each word's largest
-weight per block, and a block is opened only if those bounds let it beat the neighbours found so far.
+near-copies dropped) forms an inverted index of all their words; the words' document frequencies are
+counted over all documents.  A document is compared with the examples by exact TF-IDF cosine, in which
+words weigh more the more their presence depends on the label.  Examples lie in blocks, the index keeps
+each word's largest weight per block, and a block is opened only if those bounds let it beat the
+neighbours found so far.
 
 The neighbours vote with weights that grow as the distance shrinks.  Leaving each example out in turn
 gives votes with known labels; a monotone fit to them, weighted to the labels' true shares, turns a
@@ -29,13 +30,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXAMPLES = 1500
-MIN_EXAMPLES = 4
 NEIGHBOURS = 15
 BLOCK = 64
 FIRST_BLOCKS = 6
 SHARPNESS = 2
 DOUBT = 0.2  # weight of an undecided vote, so that distant neighbours alone prove little
-DEPENDENCE = 25.0  # chi-square with one degree of freedom: one unrelated word in about 2 million passes
+DEPENDENCE = 25.0  # chi-square at which a word has its full weight; one unrelated word in about 2 million gets there
+UNRELATED = 0.05  # weight of a word that doesn't depend on the label
 NOT_WORDS = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
 
 
@@ -43,18 +44,22 @@ def words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().translate(NOT_WORDS).split()
 
 
-def telling_words(texts: list[list[bytes]], labels, min_examples: int = MIN_EXAMPLES) -> dict[bytes, int]:
-    """Words of at least ``min_examples`` examples whose presence depends on the label, by a chi-square test."""
+def label_weights(texts: list[list[bytes]], labels) -> dict[bytes, float]:
+    """Weight of each word of the examples, from ``UNRELATED`` to 1 as its presence depends on the label.
+
+    The dependence is a chi-square with Yates' correction, so that single examples prove little.
+    """
     toxic = Counter(w for t, y in zip(texts, labels) if y for w in set(t))
     found = Counter(w for t in texts for w in set(t))
     n, ones = len(texts), sum(1 for y in labels if y)
 
-    def depends(w):
+    def weight(w):
         a, both = toxic[w], found[w]
         spread = both * (n - both) * ones * (n - ones)
-        return spread and n * (a * n - both * ones) ** 2 / spread >= DEPENDENCE
+        chi_square = n * max(0.0, abs(a * n - both * ones) - n / 2) ** 2 / spread if spread else 0.0
+        return UNRELATED + (1 - UNRELATED) * min(1.0, chi_square / DEPENDENCE)
 
-    return {w: m for w, m in found.items() if m >= min_examples and depends(w)}
+    return {w: weight(w) for w in found}
 
 
 def without_copies(texts: list[list[bytes]]) -> list[int]:
@@ -72,16 +77,26 @@ def without_copies(texts: list[list[bytes]]) -> list[int]:
     return kept
 
 
+def _ranges(first: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions from ``first[i]`` up to ``first[i + 1]`` for each of ``items``, and how many each has."""
+    size = first[items + 1] - first[items]
+    return np.repeat(first[items] - np.cumsum(size) + size, size) + np.arange(size.sum()), size
+
+
 class BlockMaxIndex:
-    """Examples' TF-IDF vectors as postings by word, with the largest weight of each word and block."""
+    """Examples' TF-IDF vectors as postings by word, with the largest weight of each word and block.
+
+    The postings of a word in a block are a cell; only cells that hold any are kept.  Words of over a
+    quarter of the examples have a row of weights instead, which is faster than their postings.
+    """
 
-    def __init__(self, texts: list[list[bytes]], labels, ids, rows: int = 0, held: dict[bytes, int] | None = None,
-                 min_examples: int = MIN_EXAMPLES):
-        found = telling_words(texts, labels, min_examples)
-        terms = sorted(found)
+    def __init__(self, texts: list[list[bytes]], labels, ids, rows: int = 0, held: dict[bytes, int] | None = None):
+        weights = label_weights(texts, labels)
+        terms = sorted(weights)
         self.term = {w: i for i, w in enumerate(terms)}
-        counts = np.array([(held or found).get(w, 1) for w in terms], float)
-        self.idf = np.log1p((rows or len(texts)) / np.maximum(counts, 1))
+        held = held or Counter(w for t in texts for w in set(t))
+        counts = np.array([held.get(w, 1) for w in terms], float)
+        self.idf = np.log1p((rows or len(texts)) / np.maximum(counts, 1)) * np.array([weights[w] for w in terms])
         vectors = [self.vector(t) for t in texts]
         # examples of one label that share their weightiest word lie together, which keeps the bounds low
         order = sorted(range(len(texts)), key=lambda i: (
@@ -93,12 +108,18 @@ class BlockMaxIndex:
         weight = np.concatenate([vectors[i][1] for i in order] or [np.empty(0)])
         example = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
         by_term = np.lexsort((example, term))
-        self.example, self.weight = example[by_term], weight[by_term]
-        cell = term[by_term] * self.blocks + self.example // BLOCK
-        self.first = np.searchsorted(cell, np.arange(len(terms) * self.blocks + 1))
-        self.most = np.zeros(len(terms) * self.blocks)
-        np.maximum.at(self.most, cell, self.weight)
-        self.most = self.most.reshape(len(terms), self.blocks)
+        term, example, weight = term[by_term], example[by_term], weight[by_term]
+        frequent = np.bincount(term, minlength=len(terms)) * 4 > len(texts)
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1).astype(np.int32)
+        self.rows = np.zeros((frequent.sum(), len(texts)), np.float32)
+        own = frequent[term]
+        self.rows[self.row[term[own]], example[own]] = weight[own]
+        term, self.example, self.weight = term[~own], example[~own].astype(np.int32), weight[~own]
+        cell, start = np.unique(term * self.blocks + self.example // BLOCK, return_index=True)
+        self.postings = np.r_[start, len(term)]
+        self.most = np.maximum.reduceat(self.weight, start) if len(start) else self.weight
+        self.block = (cell % max(1, self.blocks)).astype(np.int32)
+        self.cells = np.searchsorted(cell, np.arange(len(terms) + 1) * self.blocks)
 
     def vector(self, text: list[bytes]):
         known = np.fromiter((self.term[w] for w in text if w in self.term), np.int64)
@@ -106,29 +127,33 @@ class BlockMaxIndex:
         weight = (1 + np.log(n)) * self.idf[terms]
         return terms, weight / np.sqrt(np.square(weight).sum() or 1.0)
 
-    def _open(self, terms, weights, blocks):
-        """Exact cosines of the examples in ``blocks``."""
-        cells = (terms[:, None] * self.blocks + blocks).ravel()
-        start, size = self.first[cells], self.first[cells + 1] - self.first[cells]
-        at = np.repeat(start - np.r_[0, np.cumsum(size)[:-1]], size) + np.arange(size.sum())
-        return np.bincount(self.example[at], self.weight[at] * np.repeat(np.repeat(weights, len(blocks)), size),
-                           len(self.labels))
+    def _open(self, cells, weights):
+        """What ``cells`` add to the examples' cosines, given the weights of their words in the text."""
+        at, size = _ranges(self.postings, cells)
+        return np.bincount(self.example[at], self.weight[at] * np.repeat(weights, size), len(self.labels))
 
     def nearest(self, text: list[bytes], k: int = NEIGHBOURS, without: int = -1):
         """The ``k`` examples with the largest cosine above 0, and their cosines; ties by position."""
         terms, weights = self.vector(text)
         if not len(terms):
             return np.empty(0, int), np.empty(0)
-        bound = weights @ self.most[terms]
-        order = np.argsort(-bound, kind="stable")
-        cosine = self._open(terms, weights, order[:FIRST_BLOCKS])
+        row = self.row[terms]
+        cosine = (weights[row >= 0].astype(np.float32) @ self.rows[row[row >= 0]]).astype(float)
+        terms, weights = terms[row < 0], weights[row < 0]
+        cells, size = _ranges(self.cells, terms)
+        weights, block = np.repeat(weights, size), self.block[cells]
+        bound = np.bincount(block, weights * self.most[cells], self.blocks) + np.maximum.reduceat(
+            cosine, np.arange(0, len(cosine), BLOCK))
+        first = np.zeros(self.blocks, bool)
+        first[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
+        now = first[block]
+        cosine += self._open(cells[now], weights[now])
         if without >= 0:
             cosine[without] = 0
         least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
-        rest = order[FIRST_BLOCKS:]
-        rest = rest[bound[rest] >= least]
-        if len(rest):
-            cosine = cosine + self._open(terms, weights, rest)
+        rest = (~first & (bound >= least - 1e-6))[block]
+        if rest.any():
+            cosine = cosine + self._open(cells[rest], weights[rest])
             if without >= 0:
                 cosine[without] = 0
         best = np.argsort(-cosine, kind="stable")[:k]
@@ -165,8 +190,7 @@ def _document_counts(docs: DataFrame, terms: set[bytes]) -> dict[bytes, int]:
     return {bytes(r["term"]): r["n"] for r in counted.groupBy("term").agg(F.sum("n").alias("n")).collect()}
 
 
-def toxicity_scorer(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
-                    min_examples: int = MIN_EXAMPLES) -> Callable[[Column], Column]:
+def toxicity_scorer(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Callable[[Column], Column]:
     """Learn from ``labels`` and return a function from a text column to ``struct<score, evidence>``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or NULL) and should hold only what may be learned
@@ -183,8 +207,8 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES
     texts = [words(r["text"]) for r in rows]
     kept = without_copies(texts)
     texts, marks, ids = [texts[i] for i in kept], [rows[i]["toxic"] for i in kept], [rows[i]["doc_id"] for i in kept]
-    held = _document_counts(docs, set(telling_words(texts, marks, min_examples)))
-    index = BlockMaxIndex(texts, marks, ids, docs.count(), held, min_examples)
+    held = _document_counts(docs, set().union(*texts))
+    index = BlockMaxIndex(texts, marks, ids, docs.count(), held)
 
     at, sampled = {int(x): i for i, x in enumerate(index.ids)}, Counter(marks)
     votes = np.array([index.vote(*index.nearest(t, without=at[i])) for t, i in zip(texts, ids)])

@@ -175,6 +175,15 @@ def test_index_finds_the_exact_nearest():
         assert index.nearest(query)[1] == pytest.approx(np.sort(dense[:, terms] @ weights)[::-1][:15])
 
 
+def test_rare_words_find_their_example():
+    texts = [[b"the", b"word%d" % i, b"rare%d" % i] for i in range(200)]
+    index = BlockMaxIndex(texts, [i % 2 for i in range(200)], list(range(200)))
+    for i in (0, 7, 199):
+        best, cosine = index.nearest(texts[i])
+        assert index.ids[best[0]] == i and cosine[0] == pytest.approx(1)
+        assert index.ids[index.nearest([b"rare%d" % i])[0]].tolist() == [i]
+
+
 def test_archive_round_trip(spark):
     pages = [(3, "http://a/ b", "same\r\n\r\nWARC/1.1\r\n"), (1, None, "same\r\n\r\nWARC/1.1\r\n"), (2, "http://c", None),
              (9, "http://d", ""), (-5, "http://é", "ü" * 90_000)]
