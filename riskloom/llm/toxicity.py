@@ -19,7 +19,7 @@ carried along untouched.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
 
 import numpy as np
@@ -37,6 +37,8 @@ SHARPNESS = 2
 DOUBT = 0.2  # weight of an undecided vote, so that distant neighbours alone prove little
 DEPENDENCE = 25.0  # chi-square at which a word has its full weight; one unrelated word in about 2 million gets there
 UNRELATED = 0.05  # weight of a word that doesn't depend on the label
+COPY = 0.8
+HASHES = 5  # miss one in 3,000 pairs that are just alike enough
 NOT_WORDS = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
 
 
@@ -63,17 +65,28 @@ def label_weights(texts: list[list[bytes]], labels) -> dict[bytes, float]:
 
 
 def without_copies(texts: list[list[bytes]]) -> list[int]:
-    """Positions of the texts left when near-copies are dropped: those sharing a smallest shingle hash.
+    """Positions of the texts left when near-copies of earlier ones left are dropped.
 
-    Words that only copies of one text hold would otherwise look typical of its label.
+    Near-copies have at least ``COPY`` of their three-word shingles in common (Jaccard); only texts that
+    share one of ``HASHES`` smallest shingle hashes are compared.  Words that only copies of one text hold
+    would otherwise look typical of its label.
     """
-    kept, seen = [], set()
+    kept, shingles, sharing = [], {}, defaultdict(list)
     for i, text in enumerate(texts):
-        shingles = set(zip(text, text[1:], text[2:])) or {tuple(text)}
-        smallest = {(k, min(xxhash.xxh64_intdigest(b" ".join(s), k) for s in shingles)) for k in range(3)}
-        if not smallest & seen:
+        own = {b" ".join(s) for s in zip(text, text[1:], text[2:])} or {b" ".join(text)}
+        own = np.unique(np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own)))
+        smallest = [(k, int((own * np.uint64(xxhash.xxh64_intdigest(b"", k) | 1)).min())) for k in range(HASHES)]
+        for j in {j for key in smallest for j in sharing[key]}:
+            other = shingles[j]
+            if min(len(own), len(other)) >= COPY * max(len(own), len(other)):
+                common = len(np.intersect1d(own, other, assume_unique=True))
+                if common >= COPY * (len(own) + len(other) - common):
+                    break
+        else:
             kept.append(i)
-        seen |= smallest
+            shingles[i] = own
+            for key in smallest:
+                sharing[key].append(i)
     return kept
 
 

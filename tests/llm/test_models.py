@@ -14,7 +14,7 @@ from riskloom.llm.batches import expand, squeeze
 from riskloom.llm.language import language_detector
 from riskloom.llm.mixing import mix_sources, mixture
 from riskloom.llm.packing import best_fill, pack_documents
-from riskloom.llm.toxicity import BlockMaxIndex, toxicity_scorer
+from riskloom.llm.toxicity import BlockMaxIndex, toxicity_scorer, without_copies
 from riskloom.llm.warc import (assemble_captures, page_of, parse_archive, payload_digest, read_records, record_id,
                                write_archives)
 from riskloom.session import work_dir
@@ -184,6 +184,13 @@ def test_rare_words_find_their_example():
         assert index.ids[index.nearest([b"rare%d" % i])[0]].tolist() == [i]
 
 
+def test_a_shared_passage_makes_no_copy():
+    licence = [b"licence%d" % i for i in range(40)]
+    texts = [licence + [b"own%d-%d" % (i, j) for j in range(40)] for i in range(30)]
+    assert without_copies(texts) == list(range(30))
+    assert without_copies(texts + [t[:-2] + [b"new"] for t in texts] + [[], []]) == list(range(30)) + [60]
+
+
 def test_archive_round_trip(spark):
     pages = [(3, "http://a/ b", "same\r\n\r\nWARC/1.1\r\n"), (1, None, "same\r\n\r\nWARC/1.1\r\n"), (2, "http://c", None),
              (9, "http://d", ""), (-5, "http://é", "ü" * 90_000)]
