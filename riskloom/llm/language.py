@@ -3,8 +3,8 @@
 Each language has a table of byte-trigram probabilities, counted over all labelled texts.  A word's
 likelihood under a language is the product of its trigrams', word ends included.  Expectation-
 maximisation over a document's words then estimates in what proportions it mixes the languages.
-This is done for the best one, two, ... up to ``MOST_LANGUAGES`` languages; the set with the highest
-likelihood after a penalty per language is the document's.
+This is done for the best one, two, ... up to all languages; the set with the highest likelihood after
+a penalty per language is the document's.  A document's search ends early once no larger set can win.
 
 Defined results: a text that is NULL or has no letter is ``und`` with score 0; without labelled
 texts every text is ``und``; ties go to the language first in code-point order; repeated rows are
@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 3
 ROUNDS = 12
 BUCKETS = 1 << 16
 WORDS_AT_ONCE = 1 << 15
@@ -90,15 +89,26 @@ def proportions(texts: list[list[bytes]], table: np.ndarray) -> np.ndarray:
     scores = np.concatenate(scores).astype(float)
     top = scores.max(1, keepdims=True)
     likelihood, first = np.exp(scores - top), np.r_[0, np.cumsum(sizes)[:-1]]
-    share, _ = mixture(likelihood, np.ones((len(texts), table.shape[1])), first, sizes)
+    share, most = mixture(likelihood, np.ones((len(texts), table.shape[1])), first, sizes)
+    # no proportions beat the likelihood found by more than this, as the logarithm is concave
+    total = (likelihood * np.repeat(share, sizes, 0)).sum(1, keepdims=True)
+    gain = np.add.reduceat(likelihood / np.maximum(total, 1e-300), first).max(1) / sizes
+    most += sizes * np.log(np.maximum(gain, 1))
     rank = np.argsort(np.argsort(-share, 1, kind="stable"), 1)
-    best, value = None, None
-    for n in range(1, min(MOST_LANGUAGES, table.shape[1]) + 1):
-        share, found = mixture(likelihood, (rank < n).astype(float), first, sizes)
-        found -= n * (1 + np.log(sizes))
-        better = np.ones(len(texts), bool) if best is None else found > value
-        best = share if best is None else np.where(better[:, None], share, best)
-        value = found if value is None else np.where(better, found, value)
+    penalty = 1 + np.log(sizes)
+    best, value, going = np.zeros_like(share), np.full(len(texts), -np.inf), np.arange(len(texts))
+    for n in range(1, table.shape[1] + 1):
+        going = going[most[going] - n * penalty[going] > value[going]]
+        if not len(going):
+            break
+        own = np.zeros(len(texts), bool)
+        own[going] = True
+        size = sizes[going]
+        share, found = mixture(likelihood[np.repeat(own, sizes)], (rank[going] < n).astype(float),
+                               np.r_[0, np.cumsum(size)[:-1]], size)
+        found -= n * penalty[going]
+        better = found > value[going]
+        best[going[better]], value[going[better]] = share[better], found[better]
     return best
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import katz
 from riskloom.llm.batches import expand, squeeze
-from riskloom.llm.language import language_detector
+from riskloom.llm.language import BUCKETS, language_detector, proportions, trigrams
 from riskloom.llm.mixing import mix_sources, mixture
 from riskloom.llm.packing import best_fill, pack_documents
 from riskloom.llm.toxicity import BlockMaxIndex, toxicity_scorer, without_copies
@@ -146,6 +146,17 @@ def test_languages_and_mixtures(spark):
     assert set(got[0].mixture) == {"xx"} and got[2].mixture["yy"] == pytest.approx(1 / 3, abs=0.05)
 
 
+def test_a_text_may_mix_all_languages():
+    rng = random.Random(9)
+    letters = ["abcd", "efgh", "ijkl", "mnop", "qrst"]
+    text = lambda k, n: [bytes(rng.choices(letters[k].encode(), k=6)) for _ in range(n)]
+    counts = np.stack([np.bincount(trigrams(text(k, 3000))[0], minlength=BUCKETS) + 0.5 for k in range(5)], 1)
+    table = np.log(counts / counts.sum(0)).astype(np.float32)
+    mixed = proportions([sum((text(k, 40) for k in range(n)), []) for n in range(1, 6)], table)
+    for n, share in enumerate(mixed, 1):
+        assert share == pytest.approx([1 / n] * n + [0] * (5 - n), abs=0.02)
+
+
 def test_toxicity(spark):
     rng = random.Random(7)
     plain = [f"w{i}" for i in range(300)]
