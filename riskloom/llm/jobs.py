@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.bpe import byte_pair_codec
 from riskloom.llm.exact import duplicate_groups
 from riskloom.llm.katz import score_texts
 from riskloom.llm.language import language_detector
@@ -106,3 +107,12 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
 def text_scores(spark: SparkSession, path: str) -> DataFrame:
     """Log-probability of each document under a language model trained on four fifths of them."""
     return score_texts(_table(spark, path, "documents"), _fold("doc_id", 5) == 1)
+
+
+def encoded_documents(spark: SparkSession, path: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of each document's byte-level BPE ids, and a digest of the text they decode to."""
+    encode, decode = byte_pair_codec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ids = _table(spark, path, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                      F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
