@@ -8,7 +8,7 @@ open agree on it, which happens within a bounded distance.  Sets of open ways ar
 determinised machine; only those that the texts reach are ever built.
 
 Text is first split by a pattern, and each match is encoded on its own.  A match that is itself a
-token is that token.  Words recur, so workers remember the ids of what lies between white space.
+token is that token.  Words recur, so workers remember their ids.
 
 Decoding puts the tokens' bytes together and reads them with an incremental UTF-8 decoder, so a text
 arrives in pieces of bounded size and a character that spans tokens or pieces stays whole.
@@ -24,23 +24,24 @@ import base64
 import codecs
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How the rank files' own encoder splits text.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACE = "".join(c for c in map(chr, range(0x3001)) if regex.match(r"\s", c))
-#: Stretches that no match of ``PATTERN`` crosses: a word with the white-space character before it.
-_STRETCH = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
+#: White space that stands alone begins a match or is one, so a single space always separates words.
+_LOOSE = re.compile(f"^$|^[{_SPACE}]|[{_SPACE}]$")
 STATES = 200_000
-STRETCHES = 300_000
+WORDS = 300_000
 DECODED_AT_ONCE = 1 << 16
+TEXTS_AT_ONCE = 256
 NEVER = float("inf")
 
 
@@ -119,12 +120,12 @@ class Transducer:
         self.states = {self.start.ways: self.start}
 
     def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        ways, letter, merges = [], bytes([byte]), self.merges
+        ways, letter, finished = [], bytes([byte]), None
         for last, part, ids in state.ways:
             part += letter
             if part in self.beginnings:
                 ways.append((last, part, ids))
-            if part in self.ranks and merges.follows(last, part):
+            if finished is None and part in self.ranks and self.merges.follows(last, part):
                 finished = (part, b"", (*ids, self.ranks[part]))
         ways.append(finished)
         # What all ways have in common is certain.  The oldest way comes first and has the fewest ids.
@@ -154,23 +155,27 @@ class Transducer:
 
 
 class Encoder:
-    """Token ids of whole texts."""
+    """Token ids of whole texts.
+
+    Remembers the ids of words with a space before them, up to ``WORDS`` of them.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.machine, self.split, self.known = Transducer(ranks), regex.compile(pattern).findall, {}
 
-    def _learn(self, stretch: str) -> bytes:
-        ids = [i for piece in self.split(stretch) for i in self.machine.encode(piece.encode())]
-        found = array("i", ids).tobytes()
-        if len(stretch) < 64:
-            self.known[stretch] = found
-        return found
+    def _ids(self, text: str) -> bytes:
+        return array("i", [i for piece in self.split(text) for i in self.machine.encode(piece.encode())]).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        if len(self.known) > STRETCHES:
-            self.known = {}
-        known, learn = self.known.get, self._learn
-        return np.frombuffer(b"".join([known(s) or learn(s) for s in _STRETCH.findall(text)]), np.int32)
+        first, *words = text.split(" ")
+        fresh = set(words).difference(self.known)
+        if _LOOSE.search(first) or any(map(_LOOSE.search, fresh)):
+            return np.frombuffer(self._ids(text), np.int32)  # white space next to a space belongs with it
+        if len(self.known) > WORDS:
+            self.known, fresh = {}, set(words)
+        for word in fresh:
+            self.known[word] = self._ids(" " + word)
+        return np.frombuffer(b"".join([self._ids(first), *map(self.known.__getitem__, words)]), np.int32)
 
 
 def decode_stream(ids: Iterable[np.ndarray], tokens: dict[int, bytes]) -> Iterator[str]:
@@ -198,20 +203,38 @@ def _tokens(path: str) -> dict[int, bytes]:
     return {i: token for token, i in _vocabulary(path).items()}
 
 
-def byte_pair_codec(ranks_path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Functions from a text column to its ids (``array<int>``) and back.
+def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` and ``ids`` (``array<int>``) per row of ``docs``.
 
     ``ranks_path`` names a file of tokens and ranks that all executors can open.
     """
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches):
         encoder = _encoder(ranks_path)
-        return pd.Series([encoder.encode(text or "") for text in texts], dtype=object)
+        for batch in batches:
+            for part in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
+                ids = [encoder.encode(text or "") for text in part.column(1).to_pylist()]
+                starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids)))], [id_col, "ids"])
+
+    rows = docs.select(id_col, F.col(text_col).cast("string"))
+    return rows.mapInArrow(encode, rows.select(id_col, F.lit(None).cast("array<int>").alias("ids")).schema)
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
+
+def decode_texts(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """The rows of ``encoded`` with the ``text`` that their ``ids`` stand for."""
+    def decode(batches):
         tokens = _tokens(ranks_path)
-        return pd.Series(["" if x is None else "".join(decode_stream(
-            (x[i: i + DECODED_AT_ONCE] for i in range(0, len(x), DECODED_AT_ONCE)), tokens)) for x in ids], dtype=object)
+        for batch in batches:
+            for part in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
+                texts = ["" if x is None else "".join(decode_stream(
+                    (x[i: i + DECODED_AT_ONCE] for i in range(0, len(x), DECODED_AT_ONCE)), tokens))
+                    for x in map(_numbers, part.column("ids"))]
+                yield part.append_column("text", pa.array(texts, pa.string()))
+
+    encoded = encoded.drop("text")
+    return encoded.mapInArrow(decode, encoded.withColumn("text", F.lit("")).schema)
+
 
-    return lambda text: encode(text.cast("string")), lambda ids: decode(ids.cast("array<int>"))
+def _numbers(ids: pa.ListScalar) -> np.ndarray | None:
+    return ids.values.to_numpy() if ids.is_valid else None

@@ -6,9 +6,8 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from riskloom.llm.bpe import PATTERN, Encoder, Transducer, byte_pair_codec, decode_stream, read_ranks
+from riskloom.llm.bpe import PATTERN, Encoder, Transducer, decode_stream, decode_texts, encode_texts, read_ranks
 from riskloom.llm.jobs import encoded_documents
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
@@ -67,6 +66,6 @@ def test_round_trip_of_a_table(spark, other, tmp_path):
     expected = {i: (len(ids), digest(" ".join(map(str, ids))), digest(t or ""))
                 for i, t in enumerate(texts) for ids in [other.encode_ordinary(t or "")]}
     assert {r[0]: tuple(r)[1:] for r in encoded_documents(spark, str(tmp_path)).collect()} == expected
-    encode, decode = byte_pair_codec(RANKS)
-    assert docs.where("false").select(encode(F.col("text"))).count() == 0
-    assert docs.select(decode(F.lit(None))).first()[0] == ""
+    assert encode_texts(docs.where("false"), RANKS).count() == 0
+    rows = spark.createDataFrame([(None, "x"), ([], "y")], "ids array<int>, text string")
+    assert [r["text"] for r in decode_texts(rows, RANKS).collect()] == ["", ""]
