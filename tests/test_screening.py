@@ -1,7 +1,10 @@
 """Labelled store-months, screening, drift, forecast, sketches and the feature catalogue on small made-up rows."""
 
 import datetime as dt
+import math
 import os
+import random
+import statistics
 import tempfile
 
 import pytest
@@ -50,6 +53,33 @@ def test_forecast_without_two_labels(spark):
     assert run(("a", "2023-12-31", 1), ("b", "2024-01-31", 0), ("a", "2024-04-30", 0)) == [("a", 1.0)]
 
 
+def test_forecast_beats_simple_rules(spark, tmp_path):
+    """Ranks no worse than the bad-debt rate alone, and is nearer the truth than the training share."""
+    rng, rows = random.Random(7), []
+    for i in range(3000):
+        day = dt.date(2023, 6 + i % 7, 28) if i % 3 else dt.date(2024, 4, 30)
+        rate, complaints = rng.random() * 0.2, rng.choice([None, -1.0, 0.0, 2.0, 9.0])
+        risk = 1 / (1 + math.exp(4 - 12 * rate - 0.5 * (complaints or 0)))
+        rows.append((f"s{i}", day, int(rng.random() < risk), rate, rng.gauss(0, 1e6), None, 5.0, rng.random(), complaints))
+    labelled = spark.createDataFrame(rows, FIELDS)
+    model = str(tmp_path / "model")
+    found = screening.forecast(labelled, model, dt.date(2023, 12, 31), dt.date(2024, 3, 31)).collect()
+    rates = {r[0]: r[3] for r in rows}
+    assert len(found) == sum(r[1].year == 2024 for r in rows)
+
+    def auc(value):
+        bad, good = ([value(r) for r in found if r.label == y] for y in (1, 0))
+        return sum((b > g) + (b == g) / 2 for b in bad for g in good) / len(bad) / len(good)
+
+    def loss(value):
+        return -sum(math.log(value(r) if r.label else 1 - value(r)) for r in found) / len(found)
+    share = statistics.mean(r[2] for r in rows if r[1].year == 2023)
+    assert auc(lambda r: r.probability) > auc(lambda r: rates[r.store_id]) + 0.02
+    assert loss(lambda r: r.probability) < loss(lambda r: share) - 0.02
+    again = screening.score(labelled.where("as_of = '2024-04-30'"), model).collect()
+    assert {tuple(r) for r in again} == {tuple(r) for r in found}
+
+
 def test_a_later_load_touches_only_its_days(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="riskloom-sketches-"), "table")
     load = lambda *rows: add_load(spark.createDataFrame([(s, c, ts(t)) for s, c, t in rows], "s string, c string, t timestamp_ntz"),
