@@ -17,6 +17,7 @@ from riskloom.operators.asof import AS_OF
 from riskloom.plans import applications as app
 from riskloom.plans import events as ev
 from riskloom.plans import loans as ln
+from riskloom.plans import patterns
 from riskloom.plans import payments as pay
 from riskloom.plans import profile as prof
 from riskloom.plans.context import DEFAULT_AS_OF, Context, has_checkpoint_dir
@@ -551,6 +552,36 @@ def feature_catalogue_check(spark, path, as_of=DEFAULT_AS_OF):
     return compare_ids(ids.values(), spark.read.parquet(f"{path.rstrip('/')}/catalogue.parquet"))
 
 
+def loan_activity_means(spark, path, as_of=DEFAULT_AS_OF):
+    return store_frame(spark, path, ln.activity_means, as_of)
+
+
+# -- patterns over the whole history ------------------------------------------------
+
+def score_before_application(spark, path):
+    return patterns.score_before_application(Sources(spark, path))
+
+
+def peak_open_exposure(spark, path):
+    return patterns.peak_open_exposure(Sources(spark, path))
+
+
+def peak_refunds_24h(spark, path):
+    return patterns.peak_refunds(Sources(spark, path))
+
+
+def application_bursts(spark, path):
+    return patterns.application_bursts(Sources(spark, path))
+
+
+def trouble_sequences(spark, path):
+    return patterns.trouble_sequences(Sources(spark, path))
+
+
+def rejection_cube(spark, path):
+    return patterns.rejection_cube(Sources(spark, path))
+
+
 # -- early warning ----------------------------------------------------------------
 
 def labelled_store_months(spark, path, target: str | None = None):

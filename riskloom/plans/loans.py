@@ -210,3 +210,18 @@ def vintage_bad_rate(ctx: Context, p: Parts) -> list[Column]:
         v_ = F.when(n > 0, b.cast("double") / n).otherwise(F.lit(0.0))
         out.append(F.when(has, v_).otherwise(F.lit(-1.0)).alias(name))
     return out
+
+
+def activity_means(ctx: Context, partner_prefix: str = "DDG") -> DataFrame:
+    """Mean number and amount of loans per active day and per active month, partner channels left out.
+
+    Loans are summed up by day first, so a busy store's rows stay spread.
+    """
+    loans = ctx.src["loans"].where(~F.col("product_code").startswith(partner_prefix))
+    once = ctx.cut(loans, "loan_at").select(*K, "loan_id", "loan_at", "amount").distinct()
+    days = once.groupBy(*K, F.to_date("loan_at").alias("day")).agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    count, amount = F.sum("n").cast("double"), F.coalesce(F.sum("amount"), F.lit(0)).cast("double")
+    months = F.count_distinct(F.trunc("day", "month"))
+    return ctx.finish(days.groupBy(*K).agg(
+        (count / F.count("*")).alias("daily_loans"), (amount / F.count("*")).alias("daily_amount"),
+        (count / months).alias("monthly_loans"), (amount / months).alias("monthly_amount")))

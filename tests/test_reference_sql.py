@@ -20,6 +20,10 @@ KEYS = {
     "cardinality_profile": ["column_name"],
     "date_gaps": ["loan_id", "tenor", "due_at", "finished_at"],
     "shift_periods": ["month"],
+    "score_before_application": ["app_id"],
+    "application_bursts": ["store_id", "started_at"],
+    "trouble_sequences": ["case_id"],
+    "rejection_cube": ["level", "industry_l2", "product_type", "month"],
 }
 
 
