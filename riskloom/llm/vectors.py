@@ -33,18 +33,6 @@ ROTATIONS = 3
 MISSED = 1e-3
 
 
-def layout(rows: int, dims: int = 64) -> tuple[int, int]:
-    """Hashes per bucket and number of tables.
-
-    Buckets grow with the table so that their mean size stays the same.  At a cosine of 0.9 a pair
-    shares a table with two hashes with probability 0.63, and 0.69 times that with each further
-    hash; the number of tables keeps the share of missed pairs below ``MISSED``.
-    """
-    hashes = max(2, round(math.log(max(rows, 1)) / math.log(2 * dims)))
-    shared = 0.63 * 0.69 ** (hashes - 2)
-    return hashes, math.ceil(math.log(MISSED) / math.log(1 - shared))
-
-
 def hadamard(x: np.ndarray) -> np.ndarray:
     """Fast Walsh-Hadamard transform of the rows of ``x``; their length is a power of two."""
     rows, n = x.shape
@@ -81,6 +69,31 @@ def bucket_keys(x: np.ndarray, hashes: int, tables: int) -> np.ndarray:
     return np.stack(keys, 1)
 
 
+def shared_table(dims: int, hashes: int, threshold: float = THRESHOLD, pairs: int = 500, tables: int = 4) -> float:
+    """How likely two vectors of ``dims`` components and cosine ``threshold`` share a bucket of one table.
+
+    Measured on random pairs, the same ones each time.
+    """
+    rng = np.random.default_rng(dims)
+    x, y = rng.normal(size=(2, pairs, dims))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(1)[:, None] * x
+    y *= (math.sqrt(1 - threshold ** 2) / np.maximum(np.linalg.norm(y, axis=1), 1e-12))[:, None]
+    keys = [bucket_keys(v, hashes, tables).reshape(pairs, tables, 1, -1) for v in (x, threshold * x + y)]
+    return float((keys[0] == np.swapaxes(keys[1], 2, 3)).any((2, 3)).mean())
+
+
+def layout(rows: int, dims: int = 64, threshold: float = THRESHOLD) -> tuple[int, int]:
+    """Hashes per bucket and number of tables for ``rows`` vectors of up to ``dims`` components.
+
+    Buckets grow with the table so that their mean size stays the same; the number of tables keeps
+    the share of missed pairs below ``MISSED``.
+    """
+    hashes = max(2, round(math.log(max(rows, 1)) / math.log(2 * max(dims, 2))))
+    shared = min(max(shared_table(dims, hashes, threshold), 1e-3), 1 - 1e-3)
+    return hashes, math.ceil(math.log(MISSED) / math.log(1 - shared))
+
+
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``n`` nodes the smallest node its edges ``a - b`` lead to."""
     root = np.arange(n)
@@ -119,7 +132,8 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col: str =
     digest = [F.xxhash64("v").alias("h"), F.xxhash64("v", F.lit(1)).alias("g")]
     distinct = saved(rows.where(usable).groupBy("v").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
                      .select("rep", "copies", "v", *digest), "distinct-vectors")
-    hashes, tables = layout(distinct.count())
+    count, dims = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(1))).first()
+    hashes, tables = layout(count, dims, threshold)
 
     def code(batches):
         for batch in batches:

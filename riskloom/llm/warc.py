@@ -30,6 +30,7 @@ CAPTURED = ("response", "revisit", "resource")
 KINDS = ("response", "request", "metadata")
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 8 << 20
+RECORDS_PER_FILE = 30_000  # a file is read back as one value
 RECORD = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("target_uri", pa.string()),
                     ("date", pa.string()), ("concurrent_to", pa.list_(pa.string())), ("refers_to", pa.string()),
                     ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
@@ -99,7 +100,8 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
 
     (pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "first_id")
      .mapInArrow(write, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
+     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
 def parse_archive(content: bytes):
@@ -146,17 +148,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: ``capture_id, response, request, metadata``."""
+    """One nested row per capture: ``capture_id, response, requests, metadata``.
+
+    ``requests`` and ``metadata`` hold all linked records of their kind, none of them lost, by record id.
+    """
     main, other = records.where(F.col("type").isin(*CAPTURED)), records.where(F.col("type").isin("request", "metadata"))
     links = main.select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("capture_id")).union(
         other.select("record_id", F.explode("concurrent_to").alias("capture_id"))).distinct()
     fields = F.struct(*[c for c in records.columns if c != "type"])
     parts = (other.join(links, "record_id", "left")
              .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
-             .agg(F.max(F.when(F.col("type") == "request", fields)).alias("request"),
-                  F.max(F.when(F.col("type") == "metadata", fields)).alias("metadata")))
+             .agg(*[F.sort_array(F.collect_list(F.when(F.col("type") == kind, fields))).alias(name)
+                    for kind, name in (("request", "requests"), ("metadata", "metadata"))]))
     response = main.groupBy(F.col("record_id").alias("capture_id")).agg(
         *[F.first(c).alias(c) for c in records.columns if c != "record_id"])
     return response.join(parts, "capture_id", "full").select(
         "capture_id", F.when(F.col("type").isNotNull(), F.struct(*[c for c in records.columns if c != "record_id"]))
-        .alias("response"), "request", "metadata")
+        .alias("response"), *[F.coalesce(c, F.array()).alias(c) for c in ("requests", "metadata")])

@@ -1,6 +1,7 @@
 """Exact, near and passage deduplication and vector links against brute force.  All texts are made up."""
 
 import hashlib
+import math
 import random
 
 import numpy as np
@@ -11,7 +12,7 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.exact import drop_exact_duplicates, duplicate_groups
 from riskloom.llm.simhash import drop_near_duplicates, near_duplicates
 from riskloom.llm.substrings import remove_repeats
-from riskloom.llm.vectors import near_vectors
+from riskloom.llm.vectors import bucket_keys, layout, near_vectors
 
 DOCS = "doc_id long, text string, row string, digest string, key long"
 
@@ -147,3 +148,15 @@ def test_empty_tables(spark):
     for found in (duplicate_groups(none), drop_exact_duplicates(none), near_duplicates(none), drop_near_duplicates(none),
                   remove_repeats(none), near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))):
         assert found.count() == 0
+
+
+@pytest.mark.parametrize("dims", [16, 64, 768])
+def test_few_links_are_missed_at_any_length(dims):
+    """Random pairs at the threshold share a bucket nearly always."""
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(2, 3000, dims))
+    y -= (x * y).sum(1)[:, None] / np.square(x).sum(1)[:, None] * x
+    y = 0.9 * x / np.linalg.norm(x, axis=1)[:, None] + math.sqrt(0.19) * y / np.linalg.norm(y, axis=1)[:, None]
+    hashes, tables = layout(50_000, dims)
+    a, b = (bucket_keys(v, hashes, tables) for v in (x, y))
+    assert np.mean([not set(p).isdisjoint(q) for p, q in zip(a.tolist(), b.tolist())]) >= 0.995

@@ -212,7 +212,7 @@ def test_archive_round_trip(spark):
     assert set(got) == set(html)
     for i, r in got.items():
         assert (r.response.payload_digest, r.response.payload_bytes) == (payload_digest(html[i]), len(html[i]))
-        assert r.request.concurrent_to == r.metadata.concurrent_to == [r.capture_id]
+        assert [x.concurrent_to for x in r.requests + r.metadata] == [[r.capture_id]] * 2
     assert {i: page_of(r.response.refers_to) for i, r in got.items()} == {3: 1, 1: None, 2: None, 9: 2, -5: None}
     assert bytes(got[1].response.payload) == html[1]
 
@@ -221,9 +221,10 @@ def test_links_are_followed_from_either_side(spark):
     record = lambda kind, name, to: (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\n" + "".join(
         f"WARC-Concurrent-To: {t}\r\n" for t in to) + "Content-Length: 2\r\n\r\nhi\r\n\r\n").encode()
     content = record("response", "r", ["q"]) + record("request", "q", []) + record("metadata", "m", ["r"]) + record("request", "x", [])
+    content += record("request", "q2", ["r"]) + record("metadata", "m2", ["r"])
     rows = [tuple(r[k] for k in ("record_id", "type", "concurrent_to")) for r in parse_archive(content)]
     got = {r.capture_id: r for r in assemble_captures(spark.createDataFrame(
         rows, "record_id string, type string, concurrent_to array<string>")).collect()}
-    assert (got["r"].request.record_id, got["r"].metadata.record_id) == ("q", "m")
-    assert got["x"].response is None and got["x"].request.record_id == "x"
+    assert [x.record_id for x in got["r"].requests + got["r"].metadata] == ["q", "q2", "m", "m2"]
+    assert got["x"].response is None and [x.record_id for x in got["x"].requests] == ["x"] and got["x"].metadata == []
     assert page_of(record_id(None)) is None and page_of(record_id(-(1 << 63))) == -(1 << 63)
