@@ -582,6 +582,28 @@ def rejection_cube(spark, path):
     return patterns.rejection_cube(Sources(spark, path))
 
 
+def payment_size_quantiles(spark, path, as_of=DEFAULT_AS_OF, target: str | None = None):
+    """Payment sizes per industry and window, from summaries in ``target`` that are built a year at a time."""
+    sources, target = Sources(spark, path), _target(spark, target, "payment_sizes")
+    for year, rows in _by_year(sources["payments"], "created_at"):
+        patterns.add_payment_sizes(rows, sources["stores"], target, year)
+    return patterns.payment_sizes(spark.read.parquet(target), as_of)
+
+
+def returning_applicants(spark, path, target: str | None = None):
+    """Applicants each store shares between spring and summer of 2024, from monthly summaries in ``target``."""
+    sources, target = Sources(spark, path), _target(spark, target, "monthly_applicants")
+    for year, rows in _by_year(sources["applications"], "applied_at"):
+        patterns.add_applicants(rows, target, year)
+    return patterns.returning_applicants(spark.read.parquet(target), sources["stores"])
+
+
+def _by_year(rows, time_col: str):
+    """The rows up to 2023, and those of 2024 and later, as loads that arrive one after the other."""
+    recent = F.col(time_col) >= F.lit("2024-01-01").cast("timestamp_ntz")
+    return ("until-2023", rows.where(~recent)), ("since-2024", rows.where(recent))
+
+
 # -- early warning ----------------------------------------------------------------
 
 def labelled_store_months(spark, path, target: str | None = None):

@@ -1,4 +1,7 @@
-"""Patterns over a store's or an applicant's whole history: peaks, bursts and sequences of events."""
+"""Patterns over a store's or an applicant's whole history: peaks, bursts and sequences of events.
+
+Also payment sizes and shared applicants, answered from saved summaries.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators import summaries
 from riskloom.operators.timeline import latest_before, peak_overlap
 from riskloom.plans.context import KEY
 from riskloom.plans.events import counting_complaints
@@ -108,3 +112,39 @@ def rejection_cube(sources: Sources) -> DataFrame:
         F.grouping_id().cast("int").alias("level"), decided.alias("decided"), rejected.alias("rejected"),
         (rejected / decided).alias("rejection_rate")).select(
         "level", "industry_l2", "product_type", "month", "decided", "rejected", "rejection_rate")
+
+
+# -- answers from saved summaries ---------------------------------------------------
+
+def add_payment_sizes(payments: DataFrame, stores: DataFrame, target: str, load: str) -> None:
+    """Add the sizes of successful payments to the summaries per industry and day in ``target``."""
+    industries = stores.select(KEY, F.nullif("industry_l2", F.lit("")).alias("industry_l2")).distinct()
+    paid = payments.where((F.col("status") == DEFAULT.success_status) & F.col("amount").isNotNull()).select(
+        KEY, "created_at", "amount")
+    summaries.add_load(paid.join(industries, KEY, "left"),
+                       {"industry_l2": F.col("industry_l2"), "day": F.to_date("created_at")},
+                       summaries.value_summaries("amount"), target, load)
+
+
+def payment_sizes(table: DataFrame, as_of, days=(7, 30, 90, 360)) -> DataFrame:
+    """Number, median and 95th percentile of payments per industry and window, from the summaries alone."""
+    return summaries.window_quantiles(table, "industry_l2", "day", as_of, days, median=0.5, p95=0.95).withColumnRenamed(
+        "n", "payments")
+
+
+def add_applicants(applications: DataFrame, target: str, load: str) -> None:
+    """Add the applicants of decided applications to the summaries per store and month in ``target``."""
+    scoped = reduce(lambda a, p: a | F.col("product_type").startswith(p), DEFAULT.scoped_type_prefixes, F.lit(False))
+    decided = applications.where(not_test() & scoped & F.col("status").isin(*DEFAULT.decided_statuses)
+                                 & F.col("customer_id").isNotNull())
+    summaries.add_load(decided, {KEY: F.col(KEY), "month": F.trunc("applied_at", "month")},
+                       [summaries.entity_summary("customer_id")], target, load)
+
+
+def returning_applicants(table: DataFrame, stores: DataFrame, earlier=("2024-04-01", "2024-06-01"),
+                         later=("2024-07-01", "2024-09-01")) -> DataFrame:
+    """Applicants each store had in two periods and in both, from the summaries alone."""
+    found = summaries.shared_between(table, KEY, "month", earlier, later)
+    return stores.select(KEY).distinct().join(found, KEY, "left").select(
+        KEY, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for c, name in (
+            ("earlier", "earlier_applicants"), ("later", "later_applicants"), ("both", "in_both"))])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -23,13 +23,27 @@ def stamp(df: DataFrame, run_date) -> DataFrame:
     return df.withColumn(SNAPSHOT_DATE, F.lit(day))
 
 
+def replace_partition(df: DataFrame, target: str, column: str, value, fmt: str = "parquet") -> None:
+    """Make the rows of ``df`` the partition ``column = value`` of ``target``; no rows empty it.
+
+    Other partitions are untouched.  The rows are counted while they are written, as Spark's dynamic
+    overwrite keeps the old partition when there are none.
+    """
+    written = Observation()
+    (df.withColumn(column, F.lit(value)).observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).format(fmt).save(target))
+    if not written.get["rows"]:
+        df.drop(column).limit(0).write.mode("overwrite").format(fmt).save(f"{target.rstrip('/')}/{column}={value}")
+
+
 def write_snapshot(df: DataFrame, target: str, run_date=None, fmt: str = "parquet") -> None:
     """Write ``df`` as the ``run_date`` partition of ``target``, replacing only that partition.
 
-    ``df`` may already carry ``snapshot_date`` (then ``run_date`` is ignored).
+    Without ``run_date``, ``df`` carries ``snapshot_date`` itself and replaces the partitions it has rows for.
     """
     if run_date is not None:
-        df = stamp(df, run_date)
+        day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
+        return replace_partition(df, target, SNAPSHOT_DATE, day, fmt)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(SNAPSHOT_DATE).format(fmt).save(target))
 
