@@ -468,13 +468,14 @@ def pending_stores(spark, path, target: str | None = None, run_date=DEFAULT_AS_O
 
 
 def feature_dictionary(spark, path, as_of=DEFAULT_AS_OF):
-    """Labels and definitions of every snapshot column, last entry per upper-cased id."""
+    """Label and definition of every column of the day's snapshot, by its last entry in the feature catalogue."""
     from riskloom.plans import matrix
-    from riskloom.sinks.dictionary import DICTIONARY_SCHEMA, attach
+    from riskloom.sinks.dictionary import DICTIONARY_SCHEMA, attach, with_catalogue
     ctx = Context.at(Sources(spark, path), as_of)
     snapshot = matrix.feature_matrix(ctx)
-    dictionary = spark.createDataFrame(matrix.dictionary_rows(ctx), DICTIONARY_SCHEMA)
-    return attach(snapshot, dictionary)[1]
+    own = spark.createDataFrame(matrix.dictionary_rows(ctx), DICTIONARY_SCHEMA)
+    catalogue = spark.read.parquet(f"{path.rstrip('/')}/catalogue.parquet")
+    return attach(snapshot, with_catalogue(own, matrix.feature_ids(snapshot), catalogue))[1]
 
 
 def feature_json_export(spark, path, as_of=DEFAULT_AS_OF, target: str | None = None):

@@ -17,7 +17,7 @@ DICTIONARY_SCHEMA = ("feature_id string, family string, group string, label stri
 
 def latest_entries(dictionary: DataFrame) -> DataFrame:
     """One entry per upper-cased feature id: the one with the largest position."""
-    fields = ["feature_id", "family", "group", "label", "data_type", "definition"]
+    fields = [c for c in dictionary.columns if c != "position"]
     best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in fields]), F.col("position"))
     return (dictionary.groupBy(F.upper("feature_id").alias("key")).agg(best.alias("e"))
             .select("key", "e.*"))
@@ -46,6 +46,19 @@ def last_entries(catalogue: DataFrame) -> DataFrame:
             .select("feature_id", "last.family", "last.label"))
 
 
+def with_catalogue(dictionary: DataFrame, ids: dict[str, str], catalogue: DataFrame) -> DataFrame:
+    """``dictionary`` with the ``catalogue_id`` of each column, and the family and label entered for it.
+
+    ``ids`` gives the short id per snapshot column; a column that isn't entered keeps its own label.
+    """
+    short = catalogue.sparkSession.createDataFrame(
+        [(column, i.upper()) for column, i in ids.items()], "feature_id string, catalogue_id string")
+    entered = last_entries(catalogue).select(F.col("feature_id").alias("catalogue_id"),
+                                             F.struct("family", "label").alias("entered"))
+    return dictionary.join(short, "feature_id", "left").join(entered, "catalogue_id", "left").withColumns(
+        {c: F.coalesce(f"entered.{c}", c) for c in ("family", "label")}).drop("entered")
+
+
 def compare_ids(ids, catalogue: DataFrame) -> DataFrame:
     """``feature_id, status, label``: whether the catalogue, a matrix with ``ids``, or both have a feature."""
     found = catalogue.sparkSession.createDataFrame([(i,) for i in ids], "id string").select(

@@ -32,6 +32,15 @@ def test_rerun_replaces_only_its_partition(spark):
     assert again.select("store_id").distinct().count() == n
 
 
+def test_rerun_without_rows_empties_its_partition(spark):
+    target = os.path.join(fresh_dir(), "t")
+    df = spark.createDataFrame([("a", 1.0)], "store_id string, x double")
+    for day, rows in (("2024-01-01", df), ("2024-01-02", df), ("2024-01-02", df.where("x > 1"))):
+        write_snapshot(rows, target, day)
+    assert [str(r.snapshot_date) for r in read_snapshots(spark, target).collect()] == ["2024-01-01"]
+    assert read_partition(spark, target, "2024-01-02").count() == 0
+
+
 def test_latest_snapshot_and_report(spark):
     target = os.path.join(fresh_dir(), "t")
     df = spark.createDataFrame([("a", 1.234567), ("b", None)], "store_id string, x double")
@@ -76,6 +85,18 @@ def test_dictionary_keeps_last_entry_per_upper_id(spark):
     assert {r.column_name: r.label for r in matched.collect()} == {"store_id": None, "net_3m": "new"}
 
 
+def test_dictionary_reads_the_catalogue(spark):
+    """Every matrix column is described by the last catalogue entry of its id, where there is one."""
+    import duckdb
+    path = sf_dir("sf0.001")
+    rows = jobs.feature_dictionary(spark, path).collect()
+    entries = dict(duckdb.sql(f"SELECT upper(feature_id), arg_max(struct_pack(l := label), entry_no) "
+                              f"FROM '{path}/catalogue.parquet' GROUP BY 1").fetchall())
+    described = [r for r in rows if r.catalogue_id in entries and entries[r.catalogue_id]["l"]]
+    assert len(described) > 250 and all(r.label == entries[r.catalogue_id]["l"] for r in described)
+    assert len({r.column_name for r in rows}) == len(rows) > 299
+
+
 def test_daily_snapshot_and_incremental_refresh_agree(spark):
     """A refresh after a run stopped half-way equals a complete run."""
     from riskloom.plans import matrix, pipeline
