@@ -38,7 +38,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _SPACE = "".join(c for c in map(chr, range(0x3001)) if regex.match(r"\s", c))
 #: White space that stands alone begins a match or is one, so a single space always separates words.
 _LOOSE = re.compile(f"^$|^[{_SPACE}]|[{_SPACE}]$")
-STATES = 200_000
+STATES = 150_000
 WORDS = 300_000
 DECODED_AT_ONCE = 1 << 16
 TEXTS_AT_ONCE = 256
@@ -203,38 +203,49 @@ def _tokens(path: str) -> dict[int, bytes]:
     return {i: token for token, i in _vocabulary(path).items()}
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``ids`` (``array<int>``) per row of ``docs``.
+def _slices(batches):
+    return (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
+
+
+def _encoded(batches, ranks_path: str):
+    """Batches of an id and a text, with the text's ids in its place."""
+    encoder = _encoder(ranks_path)
+    for part in _slices(batches):
+        ids = [encoder.encode(text or "") for text in part.column(1).to_pylist()]
+        starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids)))
+        yield pa.RecordBatch.from_arrays([part.column(0), ids], [part.schema.names[0], "ids"])
+
+
+def _decoded(batches, ranks_path: str):
+    """The batches with the text that their ids stand for."""
+    tokens = _tokens(ranks_path)
+    for part in _slices(batches):
+        texts = []
+        for ids in part.column("ids"):
+            ids = ids.values.to_numpy() if ids.is_valid else ()
+            texts.append("".join(decode_stream(
+                (ids[i: i + DECODED_AT_ONCE] for i in range(0, len(ids), DECODED_AT_ONCE)), tokens)))
+        yield part.append_column("text", pa.array(texts, pa.string()))
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+                 decode: bool = False) -> DataFrame:
+    """``id_col`` and ``ids`` (``array<int>``) per row of ``docs``; with ``decode`` also the ``text`` read back from the ids.
 
     ``ranks_path`` names a file of tokens and ranks that all executors can open.
     """
-    def encode(batches):
-        encoder = _encoder(ranks_path)
-        for batch in batches:
-            for part in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
-                ids = [encoder.encode(text or "") for text in part.column(1).to_pylist()]
-                starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids)))], [id_col, "ids"])
-
     rows = docs.select(id_col, F.col(text_col).cast("string"))
-    return rows.mapInArrow(encode, rows.select(id_col, F.lit(None).cast("array<int>").alias("ids")).schema)
+    result = rows.select(id_col, F.lit(None).cast("array<int>").alias("ids"), *[F.lit("").alias("text")] * decode)
+
+    def run(batches):
+        found = _encoded(batches, ranks_path)
+        return _decoded(found, ranks_path) if decode else found
+
+    return rows.mapInArrow(run, result.schema)
 
 
 def decode_texts(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """The rows of ``encoded`` with the ``text`` that their ``ids`` stand for."""
-    def decode(batches):
-        tokens = _tokens(ranks_path)
-        for batch in batches:
-            for part in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
-                texts = ["" if x is None else "".join(decode_stream(
-                    (x[i: i + DECODED_AT_ONCE] for i in range(0, len(x), DECODED_AT_ONCE)), tokens))
-                    for x in map(_numbers, part.column("ids"))]
-                yield part.append_column("text", pa.array(texts, pa.string()))
-
     encoded = encoded.drop("text")
-    return encoded.mapInArrow(decode, encoded.withColumn("text", F.lit("")).schema)
-
-
-def _numbers(ids: pa.ListScalar) -> np.ndarray | None:
-    return ids.values.to_numpy() if ids.is_valid else None
+    return encoded.mapInArrow(lambda batches: _decoded(batches, ranks_path), encoded.withColumn("text", F.lit("")).schema)

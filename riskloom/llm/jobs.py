@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.bpe import decode_texts, encode_texts
+from riskloom.llm.bpe import encode_texts
 from riskloom.llm.exact import duplicate_groups
 from riskloom.llm.katz import score_texts
 from riskloom.llm.language import language_detector
@@ -112,7 +112,6 @@ def text_scores(spark: SparkSession, path: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, path: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of each document's byte-level BPE ids, and a digest of the text they decode to."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    ids = encode_texts(_table(spark, path, "documents"), ranks).select(
-        "doc_id", "ids", F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"))
-    return decode_texts(ids, ranks).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256",
-                                           F.sha2("text", 256).alias("decoded_sha256"))
+    return encode_texts(_table(spark, path, "documents"), ranks, decode=True).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
