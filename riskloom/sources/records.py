@@ -43,7 +43,8 @@ def as_table(lines: DataFrame) -> DataFrame:
     rows = lines.where("record is not null").select(*[_value(spellings[n], kinds[n]).alias(n) for n in sorted(kinds)])
     texts = [n for n in sorted(kinds) if kinds[n] == "string"]
     if texts:
-        day = lambda n: F.col(n).rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(F.col(n), "yyyy-MM-dd").isNotNull()
+        day = lambda n: F.when(F.col(n).isNotNull(), F.col(n).rlike(r"^\d{4}-\d{2}-\d{2}$")
+                               & F.try_to_date(F.col(n), "yyyy-MM-dd").isNotNull())
         only_days = rows.agg(*[F.bool_and(day(n)).alias(n) for n in texts]).first()
         rows = rows.withColumns({n: F.to_date(n) for n in texts if only_days[n]})
     return rows
