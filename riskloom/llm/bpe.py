@@ -38,8 +38,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _SPACE = "".join(c for c in map(chr, range(0x3001)) if regex.match(r"\s", c))
 #: White space that stands alone begins a match or is one, so a single space always separates words.
 _LOOSE = re.compile(f"^$|^[{_SPACE}]|[{_SPACE}]$")
-STATES = 150_000
-WORDS = 300_000
+STATES = 300_000
+WORDS = 500_000
 DECODED_AT_ONCE = 1 << 16
 TEXTS_AT_ONCE = 256
 NEVER = float("inf")
@@ -92,53 +92,48 @@ class Merges:
                 b, b_ends = next(right)
 
 
-class State:
-    """Open ways through the text read so far: ``(last token, unfinished token, ids not yet emitted)``.
-
-    The last way has nothing unfinished; its ids complete the encoding if the text ends here.
-    """
-
-    __slots__ = ("ways", "next")
-
-    def __init__(self, ways):
-        self.ways, self.next = ways, {}
-
-
 class Transducer:
     """Encodes byte strings; its states are built when a text first reaches them.
 
-    At most ``limit`` states are kept; beyond that the machine starts afresh.
+    A state is a set of open ways through the text read so far, ``(last token, unfinished token, ids not
+    yet emitted)``.  The last way has nothing unfinished; its ids complete the encoding if the text ends
+    here.  States are dictionaries from the next byte to the next state and the ids emitted, with the
+    ways under ``WAYS``.  At most ``limit`` are kept; beyond that the machine starts afresh.
     """
 
+    WAYS = -1
+
     def __init__(self, ranks: dict[bytes, int], limit: int = STATES):
         self.ranks, self.limit, self.merges = ranks, limit, Merges(ranks)
         self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
         self._restart()
 
     def _restart(self):
-        self.start = State(((b"", b"", ()),))
-        self.states = {self.start.ways: self.start}
+        self.states: dict[tuple, dict] = {}
+        self.start = self._state(((b"", b"", ()),))
 
-    def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
+    def _state(self, ways: tuple) -> dict:
+        found = self.states.get(ways)
+        if found is None:
+            found = self.states[ways] = {self.WAYS: ways}
+        return found
+
+    def _step(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
         ways, letter, finished = [], bytes([byte]), None
-        for last, part, ids in state.ways:
+        for last, part, ids in state[self.WAYS]:
             part += letter
             if part in self.beginnings:
                 ways.append((last, part, ids))
             if finished is None and part in self.ranks and self.merges.follows(last, part):
                 finished = (part, b"", (*ids, self.ranks[part]))
         ways.append(finished)
-        # What all ways have in common is certain.  The oldest way comes first and has the fewest ids.
-        sure = 0
-        while all(len(ids) > sure and ids[sure] == finished[2][sure] for _, _, ids in ways):
+        # What all ways have in common is certain.
+        sure, most = 0, min([len(ids) for _, _, ids in ways])
+        while sure < most and len({ids[sure] for _, _, ids in ways}) == 1:
             sure += 1
         emitted = finished[2][:sure]
-        ways = tuple([(last, part, ids[sure:]) for last, part, ids in ways] if sure else ways)
-        found = self.states.get(ways)
-        if found is None:
-            found = self.states[ways] = State(ways)
-        state.next[byte] = found, emitted
-        return found, emitted
+        found = state[byte] = self._state(tuple([(last, part, ids[sure:]) for last, part, ids in ways] if sure else ways)), emitted
+        return found
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
@@ -147,10 +142,10 @@ class Transducer:
             self._restart()
         state, ids = self.start, []
         for byte in piece:
-            state, emitted = state.next.get(byte) or self._step(state, byte)
+            state, emitted = state.get(byte) or self._step(state, byte)
             if emitted:
                 ids += emitted
-        ids += state.ways[-1][2]
+        ids += state[self.WAYS][-1][2]
         return ids
 
 
@@ -166,6 +161,11 @@ class Encoder:
     def _ids(self, text: str) -> bytes:
         return array("i", [i for piece in self.split(text) for i in self.machine.encode(piece.encode())]).tobytes()
 
+    def _word_ids(self, word: str) -> bytes:
+        """Ids of a space and ``word``; with nothing but letters, they are one match of the pattern."""
+        text = " " + word
+        return array("i", self.machine.encode(text.encode())).tobytes() if word.isalpha() else self._ids(text)
+
     def encode(self, text: str) -> np.ndarray:
         first, *words = text.split(" ")
         fresh = set(words).difference(self.known)
@@ -174,7 +174,7 @@ class Encoder:
         if len(self.known) > WORDS:
             self.known, fresh = {}, set(words)
         for word in fresh:
-            self.known[word] = self._ids(" " + word)
+            self.known[word] = self._word_ids(word)
         return np.frombuffer(b"".join([self._ids(first), *map(self.known.__getitem__, words)]), np.int32)
 
 
