@@ -29,7 +29,8 @@ def _arriving(spark: SparkSession, folder: str, table: str, marks: str) -> DataF
     rows = (spark.readStream.schema(SCHEMAS[table]).parquet(folder)
             .where(F.col("status") == DEFAULT.success_status)
             .select(*fields, F.concat_ws(":", "_metadata.file_name", "_metadata.row_index").alias("row")))
-    ends = spark.readStream.schema(MARK).parquet(marks)
+    # Marks have a key and stay in the stream up to the result: a filter would be moved before the watermark.
+    ends = spark.readStream.schema(MARK).parquet(marks).withColumns({"order_no": F.lit(""), "store_id": F.lit("")})
     return (rows.unionByName(ends, allowMissingColumns=True)
             .withColumn("time", F.col("created_at").cast("timestamp")).withWatermark("time", LATENESS))
 
@@ -46,7 +47,7 @@ def take_in(spark: SparkSession, payments: str, refunds: str, work: str) -> None
     same = ((F.col("p.order_no") == F.col("r.order_no")) & (F.col("p.store_id") == F.col("r.store_id"))
             & (F.col("p.time") <= F.col("r.time"))
             & (F.col("p.time") >= F.col("r.time") - F.expr(f"interval {MATCH_HOURS} hours")))
-    found = refunded.join(paid, same, "left").where("r.row is not null").select(
+    found = refunded.join(paid, same, "left").select(
         "r.row", "r.order_no", "r.store_id", F.col("r.created_at").alias("refunded_at"),
         F.col("r.amount").alias("refund_amount"), F.col("p.created_at").alias("paid_at"), F.col("p.amount").alias("paid_amount"))
     (found.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint")
@@ -63,4 +64,4 @@ def matched_refunds(spark: SparkSession, work: str) -> DataFrame:
     """Each refund reported so far with its latest payment; NULL where it has none."""
     refund = ["order_no", "store_id", "refunded_at", "refund_amount"]
     latest = F.max(F.struct("paid_at", "paid_amount")).alias("payment")
-    return spark.read.parquet(f"{work}/matches").groupBy("row", *refund).agg(latest).select(*refund, "payment.*")
+    return spark.read.parquet(f"{work}/matches").where("row is not null").groupBy("row", *refund).agg(latest).select(*refund, "payment.*")
