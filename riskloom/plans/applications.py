@@ -141,9 +141,15 @@ def _decided_source(ctx: Context) -> Column:
     return F.coalesce(ctx.decided() & ctx.not_test_product(), F.lit(False))
 
 
+def first_application(ctx: Context, p: Parts, name: str) -> Column:
+    """A column of :attr:`Context.first_applications`."""
+    p.frame("first_applications", lambda: ctx.first_applications)
+    return F.col(name)
+
+
 def src_ok(ctx: Context, p: Parts) -> Column:
     """A visible decided application without the test product."""
-    return _nz(p.agg("apps", "src_rows", lambda: F.count_if(_decided_source(ctx)))) > 0
+    return first_application(ctx, p, "first_decided_counted").isNotNull()
 
 
 def cust(ctx: Context, p: Parts, flag: str) -> Column:
@@ -162,7 +168,7 @@ def _share(hit: Column, base: Column, min_base: int = 1) -> Column:
 
 def industry_applicants(ctx: Context, p: Parts) -> list[Column]:
     """Distinct applicants of dental, eye and hearing applications over 1, 3, 7 days."""
-    any_app = _nz(p.agg("apps", "app_rows", lambda: F.count(F.lit(1)))) > 0
+    any_app = first_application(ctx, p, "first_applied").isNotNull()
     return [F.when(any_app, cust(ctx, p, f"ind_{i}_{n}")).otherwise(F.lit(-1)).cast("bigint")
             .alias(f"{i}_{n}d") for i in ctx.v.recent_industries for n in (1, 3, 7)]
 
@@ -225,9 +231,7 @@ def applied_growth(ctx: Context, p: Parts) -> list[Column]:
 
 def days_since_first(ctx: Context, p: Parts) -> list[Column]:
     """Whole days from the first decided in-scope application to ``T``."""
-    first_cond = _decided_source(ctx) & ctx.scoped()
-    first = p.agg("apps", "first_scoped", lambda: F.min(F.when(first_cond, F.col("applied_at"))))
-    days = floor_days(first, midnight(AS()))
+    days = floor_days(first_application(ctx, p, "first_in_scope"), midnight(AS()))
     return [F.coalesce(days, F.lit(-1)).cast("bigint").alias("days_since_first")]
 
 
@@ -296,9 +300,9 @@ def approx_applicant_count(ctx: Context, p: Parts, rsd: float = 0.01) -> list[Co
     dec = F.coalesce(ctx.decided(), F.lit(False))
     cond = dec & F.coalesce(ctx.not_test_product(), F.lit(False)) & ctx.scoped() \
         & _c(ctx, 30).rows(F.col("applied_at"))
-    dec_rows = _nz(p.agg("apps", "dec_rows", lambda: F.count_if(dec)))
+    any_decided = first_application(ctx, p, "first_decided").isNotNull()
     est = _nz(p.agg("apps", "hll30", lambda: F.approx_count_distinct(F.when(cond, F.col("customer_id")), rsd)))
-    return [F.when(dec_rows > 0, est).otherwise(F.lit(-1)).cast("bigint").alias("applicants_30d")]
+    return [F.when(any_decided, est).otherwise(F.lit(-1)).cast("bigint").alias("applicants_30d")]
 
 
 # ---------------------------------------------------------------------------

@@ -47,6 +47,8 @@ def ensure_checkpoint_dir(spark) -> str:
 
 # Longest window over due dates: the cure rate looks back 180 days.
 DUE_DAYS = 180
+# Longest window over applications: approval and rejection rates look back 180 days.
+APPLICATION_DAYS = 180
 
 
 class Context:
@@ -173,10 +175,14 @@ class Context:
         Refunds are summed per order before the join, so an order refunded
         several times is still one payment row.
         """
+        return self.net_of(self.payments)
+
+    def net_of(self, payments: DataFrame) -> DataFrame:
+        """Visible ``payments`` less their refunds; see :attr:`net_payments`."""
         refunds = self.refund_per_order
         if self.old_slips:
             refunds = self.settled_refunds.select(KEY, "order_no", AS_OF, F.col("amount").alias("refunded"))
-        j = self.payments.join(refunds, [KEY, "order_no", AS_OF], "left")
+        j = payments.join(refunds, [KEY, "order_no", AS_OF], "left")
         refunded = F.coalesce(F.col("refunded"), F.lit(0).cast("decimal(28,2)"))
         return j.select("order_no", KEY, "created_at", "amount", AS_OF,
                         refunded.alias("refunded"), (F.col("amount") - refunded).alias("net"))
@@ -204,10 +210,24 @@ class Context:
 
     @cached_property
     def net_days(self) -> DataFrame:
-        """Daily rollup of net payments, with the non-round part apart."""
-        net = F.col("net")
-        non_round = F.when(F.pmod(net, F.lit(10000)) != 0, net)
-        return self.stage(day_buckets(self.net_payments, K, "created_at", {"net": net, "nr": non_round}))
+        """Daily rollup of net payments, with the non-round part apart.
+
+        With several anchors per store, only payments of orders that were ever
+        refunded depend on the observation date.  The others are rolled up to
+        store and day once, so a day can have two rows.
+        """
+        def days(rows: DataFrame, keys: list[str], net: str) -> DataFrame:
+            non_round = F.when(F.pmod(F.col(net), F.lit(10000)) != 0, F.col(net))
+            return day_buckets(rows, keys, "created_at", {"net": F.col(net), "nr": non_round})
+
+        if self.anchors.is_single:
+            return self.stage(days(self.net_payments, K, "net"))
+        order = [KEY, "order_no"]
+        paid = self.src["payments"].where(self.success())
+        refunded = self.src["refunds"].where(self.success() & F.col("updated_at").isNotNull()).select(order).distinct()
+        kept = self.anchors.cut_buckets(days(paid.join(refunded, order, "left_anti"), [KEY], "amount"))
+        changing = days(self.net_of(self.cut(paid.join(refunded, order, "left_semi"), "created_at")), K, "net")
+        return self.stage(changing.unionByName(kept))
 
     # -- loans -----------------------------------------------------------------
     @cached_property
@@ -266,5 +286,20 @@ class Context:
     # -- applications ----------------------------------------------------------
     @cached_property
     def applications(self) -> DataFrame:
-        """Visible application rows (repeats kept)."""
-        return self.cut(self.src["applications"], "applied_at")
+        """Visible application rows of the last ``APPLICATION_DAYS`` (repeats kept)."""
+        since = midnight(F.date_sub(self.T, APPLICATION_DAYS))
+        return self.cut(self.src["applications"], "applied_at").where(F.col("applied_at") >= since)
+
+    @cached_property
+    def first_applications(self) -> DataFrame:
+        """When a store's first application of each kind came in; NULL while none is visible.
+
+        One row per store tells for every anchor whether there was any so far.
+        """
+        decided, counted = self.decided(), self.not_test_product()
+        kinds = {"first_applied": F.lit(True), "first_counted": counted, "first_decided": decided,
+                 "first_decided_counted": decided & counted, "first_in_scope": decided & counted & self.scoped()}
+        firsts = self.src["applications"].groupBy(KEY).agg(
+            *[F.min(F.when(kind, F.col("applied_at"))).alias(name) for name, kind in kinds.items()])
+        return self.cut(firsts, None).select(
+            *K, *[F.when(F.col(name) <= midnight(self.T), F.col(name)).alias(name) for name in kinds])

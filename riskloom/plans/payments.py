@@ -12,6 +12,9 @@ empty window, unless a feature states otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as SparkWindow
 from pyspark.sql import functions as F
@@ -215,7 +218,8 @@ def _order_rollup(ctx: Context) -> DataFrame:
         for lab in ORDER_SPANS:
             flags[f"c{lab}"] = trailing(AS(), Span.parse(lab)).rows(t)
             flags[f"p{lab}"] = prior_trailing(AS(), Span.parse(lab)).rows(t)
-        ctx.__dict__[key] = entity_flags(ctx.payments, K, "order_no", flags)
+        recent = reduce(or_, flags.values())
+        ctx.__dict__[key] = entity_flags(ctx.payments.where(recent), K, "order_no", flags)
     return ctx.__dict__[key]
 
 

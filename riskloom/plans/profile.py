@@ -39,9 +39,10 @@ def store_profile(ctx: Context) -> DataFrame:
 
 def family_flags(ctx: Context, p: Parts) -> list[Column]:
     """Which feature families a store gets: payment, credit, and the resulting field count."""
+    from riskloom.plans.applications import first_application
     from riskloom.plans.loans import has_loans
     from riskloom.plans.payments import has_payments, has_refunds
-    apps = F.coalesce(p.agg("apps", "pc_rows", lambda: F.count_if(ctx.not_test_product())), F.lit(0)) > 0
+    apps = first_application(ctx, p, "first_counted").isNotNull()
     pay = F.when(has_payments(p) | has_refunds(p), 1).otherwise(0).cast("int")
     credit = F.when(apps | has_loans(p), 1).otherwise(0).cast("int")
     return [pay.alias("payment_family"), credit.alias("credit_family"),

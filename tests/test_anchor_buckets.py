@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.asof import AS_OF
 from riskloom.operators.rollups import day_buckets
-from riskloom.plans import payments
+from riskloom.plans import applications, payments
 from riskloom.plans.context import K, Context
 from riskloom.plans.parts import run
-from tests.fixtures import empty_sources, payment, store
+from riskloom.sources.tables import SCHEMAS
+from riskloom.sources.vocabulary import DEFAULT
+from tests.fixtures import empty_sources, payment, refund, store, ts
 
 DATES = (dt.date(2024, 3, 15), dt.date(2024, 3, 31))
 
@@ -71,3 +73,48 @@ def test_per_store_buckets_equal_raw_cut(spark):
     assert _visible(got) == _visible(_direct(ctx))
     on_day = got.where("store_id = 's1' AND day = as_of").first()
     assert (on_day.n_mid, on_day.n_rest, float(on_day.amt_mid), float(on_day.amt_rest)) == (1, 0, 20.0, 0.0)
+
+
+def test_net_inflow_at_several_dates_equals_single_dates(spark):
+    """Made-up orders: refunded before, between and after the dates, in parts, and never; one without a number."""
+    payments_ = ROWS + [payment("o9", "s1", "2024-03-01 09:00:00", 20000), payment(None, "s1", "2024-03-02 09:00:00", 3),
+                        payment("o1", "s2", "2024-03-14 10:00:00", 11)]
+    refunds = [refund("o1", "s1", "2024-03-14 12:00:00", 30), refund("o1", "s1", "2024-03-20 12:00:00", 50),
+               refund("o9", "s1", "2024-03-16 00:00:00", 10000), refund("o7", "s2", "2024-04-01 12:00:00", 40),
+               refund("o2", "s1", "2024-03-15 00:00:00", 20, status="F"), refund(None, "s1", "2024-03-03 09:00:00", 3)]
+    src = empty_sources(spark, stores=[store("s1"), store("s2")], payments=payments_, refunds=refunds)
+    features = (payments.net_inflow, payments.net_inflow_non_round, payments.daily_mean_vs_lifetime,
+                payments.payment_order_growth)
+    alone = sorted(tuple(r) for d in DATES for r in run(Context.at(src, d), *features).collect())
+    anchors = spark.createDataFrame([(s, d) for s in ("s1", "s2") for d in DATES], ["store_id", AS_OF])
+    for ctx in (Context.at_dates(src, DATES), Context.at_anchors(src, anchors)):
+        assert sorted(tuple(r) for r in run(ctx, *features).collect()) == alone
+    first = next(r for r in run(Context.at(src, DATES[0]), payments.net_inflow).collect() if r.store_id == "s1")
+    assert first.net_inflow_3m == 100 - 30 + 20 + 20000 + 3
+
+
+def test_only_refunded_orders_are_copied_to_each_date(spark):
+    """Made-up store with 200 payments a day, one of them refunded, seen from 12 months."""
+    rows = [payment(f"o{i}", "s1", "2023-01-05 10:00:00", 10) for i in range(200)]
+    src = empty_sources(spark, stores=[store("s1")], payments=rows, refunds=[refund("o7", "s1", "2023-01-06 10:00:00", 4)])
+    anchors = spark.createDataFrame([("s1", dt.date(2023, m, 28)) for m in range(1, 13)], ["store_id", AS_OF])
+    days = Context.at_anchors(src, anchors).net_days.groupBy(AS_OF, "n_rest").agg(F.sum("net_rest").alias("net"))
+    assert {(r.n_rest, float(r.net)) for r in days.collect()} == {(199, 1990.0), (1, 6.0)}
+
+
+def test_old_applications_count_as_history_at_every_date(spark):
+    """Made-up applications: one years before the dates, one between them."""
+    columns = [c.split()[0] for c in SCHEMAS["applications"].split(", ")]
+    old, new = ({"app_id": a, "store_id": "s1", "customer_id": a, "applied_at": ts(t), "product_code": "P",
+                 "status": DEFAULT.decided_statuses[0], "product_type": DEFAULT.scoped_type_prefixes[0]}
+                for a, t in (("a1", "2020-01-01 10:00:00"), ("a2", "2024-03-20 10:00:00")))
+    src = empty_sources(spark, stores=[store("s1"), store("s2")],
+                        applications=[tuple(r.get(c) for c in columns) for r in (old, new)])
+    anchors = spark.createDataFrame([(s, d) for s in ("s1", "s2") for d in DATES], ["store_id", AS_OF])
+    features = (applications.applicant_count, applications.days_since_first, applications.approval_rate)
+    alone = sorted(tuple(r) for d in DATES for r in run(Context.at(src, d), *features).collect())
+    assert sorted(tuple(r) for r in run(Context.at_anchors(src, anchors), *features).collect()) == alone
+    found = {(r.store_id, r.as_of): (r.applicants_90d, r.days_since_first)
+             for r in run(Context.at_dates(src, DATES), *features[:2]).collect()}
+    assert found == {("s1", DATES[0]): (0, 1534), ("s1", DATES[1]): (1, 1550),
+                     ("s2", DATES[0]): (-1, -1), ("s2", DATES[1]): (-1, -1)}
