@@ -3,8 +3,8 @@
 In each round every node joins the neighbour (or itself) with the smallest hash, and edges are
 redrawn between the joined nodes.  A constant share of the nodes vanishes per round whatever the
 graph's shape, so long chains and large stars both end after a few rounds.  Nodes' minima are
-combined before the shuffle, so a node with very many edges is no hot key.  Only the number of
-remaining edges reaches the driver.
+combined before the shuffle, and the rows of a node that holds a large share of them are spread over
+many tasks, so a node with very many edges is no hot key.  Only numbers of rows reach the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +15,27 @@ from pyspark.sql import functions as F
 from riskloom.llm.staging import saved
 
 
+SLICES = 1000  # a node with more than this part of the rows is broadcast
+
+
+def _moved(rows: DataFrame, key: str, spread_by: str, parents: DataFrame, counted: DataFrame) -> DataFrame:
+    """``rows`` with the node in ``key`` replaced by its parent, where it has one.
+
+    Nodes that hold more than one in ``SLICES`` of the rows of ``counted`` are fewer than ``SLICES``.  So
+    they are broadcast with their parents, and their rows pass the join on the others under a key that
+    also depends on the column ``spread_by``.
+    """
+    often = counted.groupBy(F.col(key).alias("node")).count().where(F.col("count") * SLICES > counted.count())
+    known = parents.join(F.broadcast(often), "node", "left_semi")
+    hubs = often.join(F.broadcast(known), "node", "left").select(
+        F.col("node").alias(key), F.coalesce("parent", "node").alias("hub"))
+    others = parents.select(F.col("node").alias(key), F.col("parent").alias("home"), F.xxhash64("node").alias("place"))
+    # A constant in place of the hash would be folded away, and with it the spreading.
+    place = F.when(F.col("hub").isNull(), F.xxhash64(key)).otherwise(F.xxhash64(key, spread_by))
+    found = rows.join(F.broadcast(hubs), key, "left").withColumn("place", place).join(others, [key, "place"], "left")
+    return found.withColumn(key, F.coalesce("hub", "home", key)).select(rows.columns)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``a, b`` of one type; order doesn't matter).
 
@@ -32,14 +53,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         joined = saved(ends.groupBy("node").agg(F.min("other").alias("other"))
                        .select("node", F.least("other", ranked("node"))["node"].alias("parent")), "parents")
         rounds.append(joined)
-        a, b = (joined.select(F.col("node").alias(c), F.col("parent").alias(f"p{c}")) for c in "ab")
-        edges = saved(edges.join(a, "a").join(b, "b").where("pa != pb")
-                      .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct(), "edges")
+        ends = _moved(_moved(edges, "a", "b", joined, edges), "b", "a", joined, edges)
+        edges = saved(ends.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                      .distinct(), "edges")
     if not rounds:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    found = rounds[0].withColumnRenamed("parent", "component")
-    for later in rounds[1:]:
-        step = later.select(F.col("node").alias("component"), "parent")
-        found = found.join(step, "component", "left").select(
-            "node", F.coalesce("parent", "component").alias("component"))
-    return found
+    # From the last round back, as each holds far fewer nodes than the one before.
+    found = rounds.pop()
+    while rounds:
+        earlier = rounds.pop()
+        found = _moved(earlier, "parent", "node", saved(found, "components"), earlier)
+    return found.withColumnRenamed("parent", "component")

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from riskloom.llm.components import connected_components
+from pyspark.sql import functions as F
+
+from riskloom.llm.components import _moved, connected_components
 from riskloom.llm.exact import drop_exact_duplicates, duplicate_groups
 from riskloom.llm.simhash import drop_near_duplicates, near_duplicates
 from riskloom.llm.substrings import remove_repeats
@@ -87,6 +89,27 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(docs(spark, texts)).collect()) == sorted(set(want))
 
 
+def test_edges_of_a_hub_are_joined_in_many_tasks(spark):
+    """Made-up graph: one node with 20,000 neighbours, and 2,000 separate pairs."""
+    edges = spark.range(1, 20001).selectExpr("0L AS a", "id AS b").union(
+        spark.range(2000).selectExpr("-2 * id - 1 AS a", "-2 * id - 2 AS b"))
+    parents = spark.range(-4000, 20001).selectExpr("id AS node", "id + 100000 AS parent")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold",
+                                             "spark.sql.shuffle.partitions")}
+    try:
+        for k, v in zip(before, ("false", "-1", "8")):
+            spark.conf.set(k, v)
+        tasks = _moved(edges, "a", "b", parents, edges).groupBy(F.spark_partition_id()).agg(
+            F.count_if(F.col("a") == 100000), F.count_if(F.col("a") < 100000)).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(t[1] for t in tasks) == 20000 and sum(t[2] for t in tasks) == 2000
+    assert max(t[1] for t in tasks) < 5000
+    components = {(r.component, r["count"]) for r in connected_components(edges).groupBy("component").count().collect()}
+    assert sorted(n for _, n in components) == [2] * 2000 + [20001]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7), (1, 0)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
