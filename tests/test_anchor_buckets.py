@@ -118,3 +118,21 @@ def test_old_applications_count_as_history_at_every_date(spark):
              for r in run(Context.at_dates(src, DATES), *features[:2]).collect()}
     assert found == {("s1", DATES[0]): (0, 1534), ("s1", DATES[1]): (1, 1550),
                      ("s2", DATES[0]): (-1, -1), ("s2", DATES[1]): (-1, -1)}
+
+
+def test_rolling_sums_need_no_rows_for_days_without_payments(spark):
+    """Made-up payments with gaps, a correction below zero and a midnight at the window's start."""
+    paid = {"2023-12-31 00:00:00": 50, "2024-01-05 09:00:00": 70, "2024-01-09 09:00:00": -30,
+            "2024-02-01 09:00:00": 5, "2024-02-02 09:00:00": 6, "2024-03-20 09:00:00": 40, "2024-03-31 00:00:00": 1}
+    rows = [payment(f"o{i}", "s1", when, amount) for i, (when, amount) in enumerate(paid.items())]
+    ctx = Context.at(empty_sources(spark, stores=[store("s1")], payments=rows), "2024-03-31")
+    pairs = (("1m", 1, ("max", "min")), ("1m", 3, ("max", "min")), ("3m", 7, ("max", "min")))
+    frame = payments.rolling_frame(ctx, pairs)
+    found = frame.first().asDict()
+    for months, k, _ in pairs:
+        start = ts({"1m": "2024-02-29", "3m": "2023-12-31"}[months])
+        totals = {ts(when).date(): amount for when, amount in paid.items() if ts(when) > start}
+        days = [min(totals) + dt.timedelta(i) for i in range((max(totals) - min(totals)).days + 1)]
+        sums = [sum(totals.get(d - dt.timedelta(i), 0) for i in range(k)) for d in days]
+        assert (found[f"ext_max_{months}_{k}"], found[f"ext_min_{months}_{k}"]) == (max(sums), min(sums))
+    assert "Generate" not in frame._jdf.queryExecution().optimizedPlan().toString()
