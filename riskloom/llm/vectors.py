@@ -3,7 +3,9 @@
 A fast Hadamard transform after random sign flips rotates each vector; its hash is the axis it then
 lies closest to.  Several hashes make a bucket, several tables make up for neighbours that fall
 apart in one of them, and each vector is also listed under the buckets it nearly fell into
-(multiprobe).  Vectors that share a bucket are compared exactly, in double precision.
+(multiprobe).  Buckets first hold only a short sketch of each vector, the signs of ``BITS`` random
+projections; vectors whose sketch is close to another's there follow, and are compared exactly, in
+double precision.
 
 A pair that meets in several buckets counts only in the one with the smallest key both are listed
 under, so links are counted without ever listing pairs.  Equal vectors are merged first and count by
@@ -31,6 +33,7 @@ THRESHOLD = 0.9
 BLOCK = 1024
 ROTATIONS = 3
 MISSED = 1e-3
+BITS = 128
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -69,6 +72,18 @@ def bucket_keys(x: np.ndarray, hashes: int, tables: int) -> np.ndarray:
     return np.stack(keys, 1)
 
 
+def sketches(x: np.ndarray) -> np.ndarray:
+    """On which side of ``BITS`` random planes each row of ``x`` lies, as 64-bit words."""
+    planes = np.random.default_rng(x.shape[1] + 1).normal(size=(x.shape[1], BITS))
+    return np.packbits(x @ planes > 0, axis=1).view(np.int64)
+
+
+def most_differing(threshold: float) -> int:
+    """Bits in which sketches of vectors with cosine ``threshold`` differ at most, but for one pair in a million."""
+    share = math.acos(threshold) / math.pi
+    return math.ceil(BITS * share + 5 * math.sqrt(BITS * share * (1 - share)))
+
+
 def shared_table(dims: int, hashes: int, threshold: float = THRESHOLD, pairs: int = 500, tables: int = 4) -> float:
     """How likely two vectors of ``dims`` components and cosine ``threshold`` share a bucket of one table.
 
@@ -124,6 +139,15 @@ def _compare(key, ids, copies, cells, x, keys, threshold):
     return links, ids[local_roots(len(ids), a, b)]
 
 
+def _by_length(vectors):
+    """Per length of the arrays in ``vectors``, the positions of those arrays and their values as a matrix."""
+    sizes, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    starts = np.r_[0, np.cumsum(sizes)]
+    for n in np.unique(sizes):
+        own = np.flatnonzero(sizes == n)
+        yield own, values[starts[own][:, None] + np.arange(n)]
+
+
 def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col: str = "vec_id",
                  vector_col: str = "embedding") -> DataFrame:
     """``id, n_links, component_id`` per row of ``vectors``."""
@@ -137,45 +161,64 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col: str =
 
     def code(batches):
         for batch in batches:
-            sizes = batch.column(2).value_lengths().to_numpy()
-            values = batch.column(2).flatten().to_numpy()
-            starts = np.r_[0, np.cumsum(sizes)]
-            for n in np.unique(sizes):
-                own = np.flatnonzero(sizes == n)
-                x = values[starts[own][:, None] + np.arange(n)]
+            for own, x in _by_length(batch.column(1)):
                 x = x / np.abs(x).max(1)[:, None]
-                keys = bucket_keys(x, hashes, tables)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(own)), batch.column(1).take(pa.array(own)),
-                     pa.array([r.tobytes() for r in x], pa.binary()), pa.array(list(keys), pa.list_(pa.int64()))],
-                    ["rep", "copies", "x", "keys"])
-
-    listed = distinct.select("rep", "copies", "v").mapInArrow(
-        code, "rep long, copies long, x binary, keys array<long>")
-    listed = saved(listed, "listed-vectors").withColumn("key", F.explode(F.array_distinct("keys")))
-    large = (listed.groupBy("key").count().where(F.col("count") > BLOCK)
-             .select("key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    dealt = listed.join(large, "key", "left").withColumn("block", F.coalesce(block, F.lit(0))).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
-    dealt = dealt.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-                         "key", "rep", "copies",
-                         F.when(F.col("block") == F.col("other"), 0).otherwise(
-                             F.when(F.col("block") < F.col("other"), 1).otherwise(2)).alias("side"), "x", "keys")
+                    [batch.column(0).take(pa.array(own)), pa.array(list(bucket_keys(x, hashes, tables)), pa.list_(pa.int64())),
+                     *[pa.array(word) for word in sketches(x).T.copy()]], ["rep", "keys", *words])
+
+    words = [f"sketch_{i}" for i in range(BITS // 64)]
+    listed = saved(distinct.select("rep", "v").mapInArrow(
+        code, "rep long, keys array<long>, " + ", ".join(f"{w} long" for w in words)), "listed-vectors")
+    large = saved(listed.select(F.explode(F.array_distinct("keys")).alias("key")).groupBy("key").count()
+                  .where(F.col("count") > BLOCK)
+                  .select("key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "large-buckets")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """``rows`` once per cell: a bucket, or two blocks of a large one."""
+        block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+        found = (rows.withColumn("key", F.explode(F.array_distinct("keys"))).join(F.broadcast(large), "key", "left")
+                 .withColumn("block", F.coalesce(block, F.lit(0)))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))))
+        side = F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2)
+        return found.withColumn("side", side.cast("byte")).withColumn(
+            "cell", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")))
+
+    most = most_differing(threshold)
+
+    def meet(batches):
+        for table, starts, ends in key_runs(batches):
+            cell, ids, side = (table.column(i).to_numpy() for i in range(3))
+            sketch = np.stack([table.column(i).to_numpy() for i in range(3, table.num_columns)], 1).view(np.uint64)
+            close = np.zeros(len(ids), bool)
+            several = ends - starts > 1
+            for s, e in zip(starts[several], ends[several]):
+                near = sum(np.bitwise_count(w[:, None] ^ w[None, :]) for w in sketch[s:e].T) <= most
+                np.fill_diagonal(near, False)
+                if side[s:e].any():
+                    near &= side[s:e, None] != side[None, s:e]
+                close[s:e] = near.any(1)
+            if close.any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[close]), pa.array(cell[close])], ["rep", "cell"])
+
+    met = saved(dealt(listed).select("cell", "rep", "side", *words).repartition("cell").sortWithinPartitions("cell")
+                .mapInArrow(meet, "rep long, cell long"), "close-vectors")
+    met = met.groupBy("rep").agg(F.collect_set("cell").alias("cells"))
+    close = dealt(distinct.select("rep", "copies", "v").join(met, "rep").join(listed.select("rep", "keys"), "rep")).where(
+        F.array_contains("cells", F.col("cell"))).select("cell", "key", "rep", "copies", "side", "v", "keys")
 
     def compare(batches):
         for table, starts, ends in key_runs(batches):
             key, ids, copies, side = (table.column(i).to_numpy() for i in range(1, 5))
-            xs, keys = table.column(5).to_pylist(), table.column(6).combine_chunks()
-            width = len(keys[0]) if len(keys) else 0
-            keys = keys.flatten().to_numpy().reshape(-1, width)
+            vectors, keys = table.column(5).combine_chunks(), table.column(6).combine_chunks()
+            keys = keys.flatten().to_numpy().reshape(len(ids), -1)
             found = []
             for s, e in zip(starts, ends):
-                by_size = {}
-                for i in range(s, e):
-                    by_size.setdefault(len(xs[i]), []).append(i)
-                for own in (np.array(x) for x in by_size.values() if len(x) > 1):
-                    x = np.frombuffer(b"".join([xs[i] for i in own])).reshape(len(own), -1)
+                for own, x in _by_length(vectors.slice(s, e - s)):
+                    if len(own) < 2:
+                        continue
+                    own = own + s
+                    x = x / np.abs(x).max(1)[:, None]
                     links, root = _compare(key[s], ids[own], copies[own], side[own], x, keys[own], threshold)
                     some = (links > 0) | (root != ids[own])
                     if some.any():
@@ -184,7 +227,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col: str =
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
                                                  ["rep", "links", "root"])
 
-    links = saved(dealt.repartition("cell").sortWithinPartitions("cell")
+    links = saved(close.repartition("cell").sortWithinPartitions("cell")
                   .mapInArrow(compare, "rep long, links long, root long"), "vector-links")
     roots = connected_components(links.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     roots = saved(roots, "vector-roots")

@@ -14,7 +14,7 @@ from riskloom.llm.components import _moved, connected_components
 from riskloom.llm.exact import drop_exact_duplicates, duplicate_groups
 from riskloom.llm.simhash import drop_near_duplicates, near_duplicates
 from riskloom.llm.substrings import remove_repeats
-from riskloom.llm.vectors import bucket_keys, layout, near_vectors
+from riskloom.llm.vectors import bucket_keys, layout, most_differing, near_vectors, sketches
 
 DOCS = "doc_id long, text string, row string, digest string, key long"
 
@@ -183,3 +183,14 @@ def test_few_links_are_missed_at_any_length(dims):
     hashes, tables = layout(50_000, dims)
     a, b = (bucket_keys(v, hashes, tables) for v in (x, y))
     assert np.mean([not set(p).isdisjoint(q) for p, q in zip(a.tolist(), b.tolist())]) >= 0.995
+
+
+def test_sketches_keep_close_vectors_and_spare_the_others():
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(2, 5000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(1)[:, None] * x
+    y /= np.linalg.norm(y, axis=1)[:, None]
+    ours, close, others = (sketches(v).view(np.uint64) for v in (x, 0.9 * x + np.sqrt(0.19) * y, y))
+    assert (np.bitwise_count(ours ^ close).sum(1) <= most_differing(0.9)).all()
+    assert (np.bitwise_count(ours ^ others).sum(1) <= most_differing(0.9)).mean() < 0.001
