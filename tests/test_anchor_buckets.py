@@ -136,3 +136,9 @@ def test_rolling_sums_need_no_rows_for_days_without_payments(spark):
         sums = [sum(totals.get(d - dt.timedelta(i), 0) for i in range(k)) for d in days]
         assert (found[f"ext_max_{months}_{k}"], found[f"ext_min_{months}_{k}"]) == (max(sums), min(sums))
     assert "Generate" not in frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_wide_rows_are_evaluated_in_many_tasks(spark):
+    src = empty_sources(spark, stores=[store(f"s{i}") for i in range(50)], payments=ROWS)
+    found = run(Context.at(src, DATES[0], materialize=True), payments.payment_count)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
