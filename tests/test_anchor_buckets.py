@@ -142,3 +142,15 @@ def test_wide_rows_are_evaluated_in_many_tasks(spark):
     src = empty_sources(spark, stores=[store(f"s{i}") for i in range(50)], payments=ROWS)
     found = run(Context.at(src, DATES[0], materialize=True), payments.payment_count)
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rows_of_one_date_are_evaluated_in_many_tasks_after_sorted_joins(spark):
+    src = empty_sources(spark, stores=[store("a"), store("b")], payments=[payment("o1", "a", "2024-09-01 10:00", 5)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = run(Context.at(src, materialize=True), payments.payment_count)
+        assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert {r["store_id"]: r["payments_1m"] for r in found.collect()} == {"a": 1, "b": -1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
