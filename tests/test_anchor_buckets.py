@@ -154,3 +154,20 @@ def test_rows_of_one_date_are_evaluated_in_many_tasks_after_sorted_joins(spark):
         assert {r["store_id"]: r["payments_1m"] for r in found.collect()} == {"a": 1, "b": -1}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rows_of_an_anchor_lie_together_before_their_aggregates(spark):
+    """Made-up stores with a payment on each of 40 days, seen from one date and from two."""
+    start = ts("2024-02-01 10:00:00")
+    rows = [payment(f"{s}{i}", s, str(start + dt.timedelta(i)), 10) for s in ("s1", "s2", "s3") for i in range(40)]
+    src = empty_sources(spark, stores=[store("s1"), store("s2"), store("s3")], payments=rows)
+    anchors = spark.createDataFrame([(s, d) for s in ("s1", "s2", "s3") for d in DATES], ["store_id", AS_OF])
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for ctx in (Context.at(src, DATES[0], materialize=True), Context.at_anchors(src, anchors, materialize=True)):
+            for days in (ctx.payment_days, ctx.net_days):
+                parts = days.select(*K, F.spark_partition_id().alias("part")).distinct().groupBy(*K).count()
+                assert [r["count"] for r in parts.collect()] == [1] * ctx.anchors.frame.count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
