@@ -69,6 +69,15 @@ def only_stores(sources: Sources, stores: DataFrame) -> Sources:
     return sources
 
 
+def rows_for(sources: Sources, stores: DataFrame) -> Sources:
+    """Enough of ``sources`` for features of the distinct ``stores``.
+
+    Looking up the store of every row only pays while that leaves out most rows, so all are kept for most stores.
+    """
+    most = 2 * stores.count() > sources["stores"].select(KEY).distinct().count()
+    return sources if most else only_stores(sources, stores)
+
+
 def _unclamp(df: DataFrame, columns) -> DataFrame:
     """Stored +/-LIMIT back to +/-infinity before peers are recomputed."""
     return df.select(*[
@@ -80,10 +89,10 @@ def incremental_refresh(sources: Sources, target: str, as_of, run_date=None, sli
     """Restartable nightly run.
 
     Only stores missing from the day's partition and from the partial results
-    of a stopped run are computed, from their own rows alone.  They are
-    computed in ``slices``, each saved when done, so a run that is stopped
-    loses one slice at most.  The new rows are merged with the saved ones,
-    peer deviations are recomputed over the whole day because every store's
+    of a stopped run are computed, from their own rows alone unless most
+    stores are missing.  They are computed in ``slices``, each saved when
+    done, so a run that is stopped loses one slice at most.  The new rows are
+    merged with the saved ones, peer deviations are recomputed over the whole day because every store's
     peers may have changed, and the day's partition is replaced.  With no
     store missing nothing is computed.  The merged rows are staged in the
     shared work folder first, so the partition is never read and overwritten
@@ -101,7 +110,7 @@ def incremental_refresh(sources: Sources, target: str, as_of, run_date=None, sli
         if own.isEmpty():
             continue
         anchors = Anchors(own.withColumn(AS_OF, F.lit(_day(as_of))), KEY, (_day(as_of),))
-        fresh = matrix.base_matrix(Context(only_stores(sources, own), anchors, materialize=True))
+        fresh = matrix.base_matrix(Context(rows_for(sources, own), anchors, materialize=True))
         stamp(fresh, run_date).write.mode("append").partitionBy(SNAPSHOT_DATE).parquet(partial)
     fresh = read_partition(spark, partial, run_date)
     if fresh is not None and saved is not None:

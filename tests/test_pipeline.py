@@ -14,6 +14,7 @@ from riskloom.plans import matrix, pipeline
 from riskloom.sinks.snapshots import write_snapshot
 from riskloom.sources.tables import Sources
 from tests.conftest import sf_dir
+from tests.fixtures import empty_sources, payment, store
 
 RUN = dt.date(2025, 1, 1)
 
@@ -60,3 +61,14 @@ def test_pending_stores_are_those_missing_from_the_day(spark):
                    target, RUN - dt.timedelta(days=1))
     got = {r.store_id for r in jobs.pending_stores(spark, path, target, RUN).collect()}
     assert got == stores - set(done)
+
+
+def test_rows_are_looked_up_by_store_only_for_few_stores(spark):
+    """Made-up payments of four stores."""
+    stores = [store(f"s{i}") for i in range(4)]
+    src = empty_sources(spark, stores=stores + stores[:1], payments=[
+        payment(f"o{i}", f"s{i}", "2024-09-01 10:00:00", 5) for i in range(4)])
+    ids = src["stores"].select("store_id").distinct()
+    assert pipeline.rows_for(src, ids) is src
+    few = pipeline.rows_for(src, ids.where("store_id = 's2'"))
+    assert [r.order_no for r in few["payments"].collect()] == ["o2"]
