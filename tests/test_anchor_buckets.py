@@ -1,12 +1,15 @@
 """Daily payment buckets attached to several anchors equal the raw rows cut at each anchor."""
 
 import datetime as dt
+import re
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from riskloom.functions.arith import split_amount, sum_split
 from riskloom.operators.asof import AS_OF
-from riskloom.operators.rollups import day_buckets
-from riskloom.plans import applications, payments
+from riskloom.operators.rollups import day_buckets, entity_flags, packed_flags
+from riskloom.plans import applications, loans, payments
 from riskloom.plans.context import K, Context
 from riskloom.plans.parts import run
 from riskloom.sources.tables import SCHEMAS
@@ -171,3 +174,31 @@ def test_rows_of_an_anchor_lie_together_before_their_aggregates(spark):
                 assert [r["count"] for r in parts.collect()] == [1] * ctx.anchors.frame.count()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
+def test_sums_of_split_amounts_are_exact(spark):
+    top = Decimal("9999999999999999.99")
+    groups = {"large": [top] * 3, "mixed": [top, -top, Decimal("-0.01"), None], "low": [-top, Decimal("0.98")],
+              "plain": [Decimal("12345678.90"), Decimal("-10000000.00")], "none": [None, None]}
+    rows = spark.createDataFrame([(g, a) for g, own in groups.items() for a in own], "name string, amount decimal(18,2)")
+    high, low = split_amount(F.col("amount"))
+    found = {r["name"]: r["total"] for r in rows.groupBy("name").agg(sum_split(high, low).alias("total")).collect()}
+    assert found == {g: sum(a for a in own if a is not None) if any(own) else None for g, own in groups.items()}
+
+
+def test_many_flags_share_a_few_columns(spark):
+    """40 flags, each set by the rows of its own number; a NULL condition sets none."""
+    rows = spark.createDataFrame([("s", "a", 0), ("s", "a", 17), ("s", "b", 39), ("s", "b", None), ("s", None, 3)],
+                                 "store string, customer string, n int")
+    flags, most = {f"f{i}": F.col("n") == i for i in range(40)}, {"most": F.col("n")}
+    assert len(packed_flags(rows, ["store"], "customer", flags, most).columns) == 6
+    found = {r["customer"]: r for r in entity_flags(rows, ["store"], "customer", flags, most).collect()}
+    assert {c: [i for i in range(40) if r[f"f{i}"]] for c, r in found.items()} == {"a": [0, 17], "b": [39]}
+    assert {c: r["most"] for c, r in found.items()} == {"a": 17, "b": 39}
+
+
+def test_schedules_are_not_copied_to_each_date(spark):
+    src = empty_sources(spark, stores=[store("s1")])
+    anchors = spark.createDataFrame([("s1", d) for d in DATES], ["store_id", AS_OF])
+    plan = loans._vintage_frame(Context.at_anchors(src, anchors))._jdf.queryExecution().optimizedPlan().toString()
+    assert "tenor" in plan and not re.search(r"Aggregate \[[^\]]*as_of[^\]]*tenor", plan)
