@@ -13,7 +13,7 @@ from riskloom.operators.sketches import add_load, distinct_in_windows
 from riskloom.plans import matrix, screening
 from riskloom.plans.context import Context
 from riskloom.sinks.dictionary import compare_ids
-from tests.fixtures import empty_sources, store, ts
+from tests.fixtures import empty_sources, payment, store, ts
 
 FIELDS = "store_id string, as_of date, label int, bad_rate double, " + ", ".join(f"{c} double" for c in screening.INDICATORS)
 
@@ -43,6 +43,18 @@ def test_drift_is_zero_between_equal_snapshots_only(spark):
     assert moved.psi > 0.2
 
 
+def test_indicators_of_two_snapshots_come_from_one_set_of_features(spark):
+    """Made-up stores, one with a payment between the dates, one without any row."""
+    src = empty_sources(spark, stores=[store("a"), store("b")], payments=[payment("o1", "a", "2024-08-01 10:00:00", 50)])
+    ctx = Context.at_dates(src, ("2024-06-30", "2024-09-30"))
+    wide = matrix.ungated(ctx)
+    for gated in (False, True):
+        found = screening.indicators(ctx, gated, wide)
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, screening.indicators(ctx, gated).collect()), key=str)
+    assert {(r.store_id, str(r.as_of)): r.net_inflow_3m for r in screening.indicators(ctx, False, wide).collect()} == {
+        ("a", "2024-06-30"): -1, ("a", "2024-09-30"): 50, ("b", "2024-06-30"): -1, ("b", "2024-09-30"): -1}
+
+
 def test_forecast_without_two_labels(spark):
     def run(*rows):
         df = spark.createDataFrame([(s, dt.date.fromisoformat(d), y, 0.1, *[None] * 5) for s, d, y in rows], FIELDS)
